@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import reports
+from marketlens.plans import estimates, insights, market, merchants, quality, reports, windows
 from marketlens.sources.readers import load_tables
 
 
@@ -77,3 +77,219 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def installment_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit with and without installment plans."""
     return reports.installment_profitability(load_tables(spark, data_dir).purchases)
+
+
+def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and period of the purchases."""
+    t = load_tables(spark, data_dir)
+    return market.dataset_overview(t.purchases)
+
+
+def city_dominant_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's dominant category and its share."""
+    t = load_tables(spark, data_dir)
+    return market.city_dominant_category(t.purchases)
+
+
+def city_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs per city and category with the category's share."""
+    t = load_tables(spark, data_dir)
+    return market.city_category_matrix(t.purchases)
+
+
+def city_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs per city and calendar month."""
+    t = load_tables(spark, data_dir)
+    return market.city_month_kpis(t.purchases)
+
+
+def category_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs per category and calendar month."""
+    t = load_tables(spark, data_dir)
+    return market.category_month_kpis(t.purchases)
+
+
+def state_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs, active cities and merchants per state."""
+    t = load_tables(spark, data_dir)
+    return market.state_performance(t.purchases)
+
+
+def city_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants, revenue per merchant and leader share per city."""
+    t = load_tables(spark, data_dir)
+    return market.city_competition(t.purchases)
+
+
+def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month revenue growth."""
+    t = load_tables(spark, data_dir)
+    return market.monthly_growth(t.purchases)
+
+
+def hourly_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share and running share of revenue per hour."""
+    t = load_tables(spark, data_dir)
+    return market.hourly_revenue_share(t.purchases)
+
+
+def top_hours_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 3 hours by revenue per city."""
+    t = load_tables(spark, data_dir)
+    return market.top_hours_by_city(t.purchases)
+
+
+def installment_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split of each category over installment counts."""
+    t = load_tables(spark, data_dir)
+    return market.installment_mix_by_category(t.purchases)
+
+
+def category_share_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category mix per city as one wide row."""
+    t = load_tables(spark, data_dir)
+    return market.category_share_by_city(t.purchases)
+
+
+def installment_profit_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installment profit over a grid of assumptions."""
+    t = load_tables(spark, data_dir)
+    return market.installment_profit_scenarios(t.purchases)
+
+
+def month_city_merchant_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every merchant's sales and rank per month and city."""
+    t = load_tables(spark, data_dir)
+    return market.month_city_merchant_ranking(t.purchases, t.merchants)
+
+
+def merchant_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's main category."""
+    t = load_tables(spark, data_dir)
+    return merchants.merchant_top_category(t.purchases)
+
+
+def merchant_top_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's main city."""
+    t = load_tables(spark, data_dir)
+    return merchants.merchant_top_city(t.purchases)
+
+
+def top_k_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 merchant ids with most purchases."""
+    t = load_tables(spark, data_dir)
+    return merchants.top_k_merchants(t.purchases, t.merchants)
+
+
+def merchant_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant revenue per month and to date."""
+    t = load_tables(spark, data_dir)
+    return merchants.merchant_monthly_revenue(t.purchases)
+
+
+def new_merchants_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and newly seen merchants per month."""
+    t = load_tables(spark, data_dir)
+    return merchants.new_merchants_by_month(t.purchases)
+
+
+def merchant_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant against its main city's market."""
+    t = load_tables(spark, data_dir)
+    return merchants.merchant_vs_market(t.purchases)
+
+
+def operating_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue captured by each candidate opening window."""
+    t = load_tables(spark, data_dir)
+    return windows.operating_windows(t.purchases, t.hour_windows)
+
+
+def city_operating_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate opening windows ranked within each city."""
+    t = load_tables(spark, data_dir)
+    return windows.city_operating_windows(t.purchases, t.hour_windows)
+
+
+def best_operating_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best block of consecutive hours for every opening length."""
+    t = load_tables(spark, data_dir)
+    return windows.best_operating_window(t.purchases)
+
+
+def seasonal_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak and slowest month and the uplift between them."""
+    t = load_tables(spark, data_dir)
+    return insights.seasonal_extremes(t.purchases)
+
+
+def affinity_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of busiest merchants matching their city's category."""
+    t = load_tables(spark, data_dir)
+    return insights.busiest_merchant_affinity_rate(t.purchases)
+
+
+def installment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decision summary on accepting installments."""
+    t = load_tables(spark, data_dir)
+    return insights.installment_summary(t.purchases)
+
+
+def market_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities and categories to enter, by revenue."""
+    t = load_tables(spark, data_dir)
+    return insights.market_shortlist(t.purchases)
+
+
+def city_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities whose rows name several states."""
+    t = load_tables(spark, data_dir)
+    return quality.city_state_conflicts(t.purchases)
+
+
+def late_batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rows that repeat rows already delivered."""
+    t = load_tables(spark, data_dir)
+    return quality.late_batch_overlap(t.purchases, t.late_purchases)
+
+
+def unmatched_merchant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase ids missing from the merchant list."""
+    t = load_tables(spark, data_dir)
+    return quality.unmatched_merchant_ids(t.purchases, t.merchants)
+
+
+def shared_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names chosen for several merchant ids."""
+    t = load_tables(spark, data_dir)
+    return quality.shared_merchant_names(t.purchases, t.merchants)
+
+
+def duplicate_merchant_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant ids listed more than once."""
+    t = load_tables(spark, data_dir)
+    return quality.duplicate_merchant_listings(t.merchants)
+
+
+def duplicate_purchase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase rows occurring more than once."""
+    t = load_tables(spark, data_dir)
+    return quality.duplicate_purchase_rows(t.purchases)
+
+
+def approx_city_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct merchants per city."""
+    t = load_tables(spark, data_dir)
+    return estimates.approx_city_competition(t.purchases)
+
+
+def ticket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated ticket-size quantiles per category."""
+    t = load_tables(spark, data_dir)
+    return estimates.ticket_size_quantiles(t.purchases)
+
+
+def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants holding at least 1% of purchases."""
+    t = load_tables(spark, data_dir)
+    return estimates.approx_top_merchants(t.purchases)
