@@ -10,8 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import estimates, insights, market, merchants, quality, reports, windows
-from marketlens.sources.readers import load_tables
+from marketlens.plans import (
+    estimates,
+    incremental,
+    insights,
+    market,
+    merchants,
+    publish,
+    quality,
+    reports,
+    windows,
+)
+from marketlens.sources.readers import load_tables, read_merchants_csv
+from marketlens.sources.sinks import new_work_dir, write_merchants_csv
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,3 +304,82 @@ def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants holding at least 1% of purchases."""
     t = load_tables(spark, data_dir)
     return estimates.approx_top_merchants(t.purchases)
+
+
+def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and enrich every purchase and store it as the clean fact."""
+    t = load_tables(spark, data_dir)
+    return publish.store_clean_fact(
+        t.purchases, t.merchants, new_work_dir(spark, "clean_transactions") + "/clean_fact"
+    )
+
+
+def merchant_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicate the merchant list and store it as the merchant dimension."""
+    t = load_tables(spark, data_dir)
+    return publish.store_merchant_dimension(
+        t.merchants, new_work_dir(spark, "merchant_dimension") + "/merchants"
+    )
+
+
+def published_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the city report as one headed CSV and return it as written."""
+    t = load_tables(spark, data_dir)
+    return publish.publish_city_report(
+        t.purchases, new_work_dir(spark, "published_city_report") + "/q5_cities_analysis"
+    )
+
+
+def csv_report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the category report twice to one folder and read it back."""
+    t = load_tables(spark, data_dir)
+    return publish.category_report_roundtrip(
+        t.purchases, new_work_dir(spark, "csv_report_roundtrip") + "/q5_recommended_categories"
+    )
+
+
+def scan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read raw purchases with the declared schema."""
+    return load_tables(spark, data_dir).purchases
+
+
+def scan_merchants_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the merchant list as headed CSV and read it back as text."""
+    t = load_tables(spark, data_dir)
+    path = new_work_dir(spark, "scan_merchants_csv") + "/merchants_csv"
+    write_merchants_csv(t.merchants, path)
+    return read_merchants_csv(spark, path)
+
+
+def purchase_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count failures per input check and quarantine unusable rows."""
+    t = load_tables(spark, data_dir)
+    return publish.validate_purchases(
+        t.purchases, t.merchants, new_work_dir(spark, "purchase_validation") + "/quarantine"
+    )
+
+
+def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the nine advisory reports under one run folder."""
+    t = load_tables(spark, data_dir)
+    return publish.publish_reports(t.purchases, t.merchants, new_work_dir(spark, "report_run"))
+
+
+def late_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the month, city and merchant sales table from purchases, then
+    upsert the late delivery into the months it touches."""
+    t = load_tables(spark, data_dir)
+    path = new_work_dir(spark, "late_batch_merge") + "/sales"
+    incremental.merge_sales(spark, path, t.purchases, t.merchants, "purchases")
+    incremental.merge_sales(spark, path, t.late_purchases, t.merchants, "late_purchases")
+    return incremental.read_sales(spark, path)
+
+
+def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the five KPI tables from purchases, then refresh them with the
+    late delivery, touching only the values it carries."""
+    t = load_tables(spark, data_dir)
+    root = new_work_dir(spark, "incremental_kpi_refresh")
+    incremental.refresh_kpis(spark, root, t.purchases, "purchases")
+    incremental.refresh_kpis(spark, root, t.late_purchases, "late_purchases")
+    return incremental.read_kpis(spark, root)

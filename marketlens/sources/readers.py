@@ -25,6 +25,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Reading adds a null marker that never occurs in text, so only an unquoted
+# empty field reads as null while a quoted "" stays an empty string.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
+
 
 def read_purchases(spark: SparkSession, path: str) -> DataFrame:
     """Read purchase Parquet files into the declared typed columns.
@@ -47,7 +51,7 @@ def read_merchants_csv(spark: SparkSession, path: str) -> DataFrame:
     No type inference runs, so an id such as ``007`` keeps its zeros.  An
     empty name reads back as null, like a missing one.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    raw = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true").csv(path)
     merchants = conform(raw, MERCHANTS_SCHEMA, "merchants")
     name = F.col("merchant_name")
     return merchants.withColumn("merchant_name", F.when(name != "", name))
