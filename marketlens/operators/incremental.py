@@ -68,18 +68,24 @@ def _log_batch(spark: SparkSession, table: AdditiveTable, batch_id: str) -> None
     )
 
 
-def _merge(existing: DataFrame, delta: DataFrame, table: AdditiveTable) -> DataFrame:
-    """Null-safe full outer join of stored rows and new rows on the keys;
-    measures are added, other columns keep the stored value when present."""
+def _merge(existing: DataFrame, delta: DataFrame, table: AdditiveTable, replace: bool) -> DataFrame:
+    """Null-safe full outer join of stored rows and new rows on the keys.
+
+    When adding, measures are summed and other columns keep the stored value
+    when present; when replacing, a new row supersedes the stored one.
+    """
     old = existing.withColumn("_stored", F.lit(True)).alias("o")
-    new = delta.alias("n")
+    new = delta.withColumn("_fresh", F.lit(True)).alias("n")
     condition = reduce(lambda a, b: a & b, [old[k].eqNullSafe(new[k]) for k in table.keys])
     joined = old.join(new, condition, "full_outer")
     stored = F.col("o._stored").isNotNull()
+    fresh = F.col("n._fresh").isNotNull()
     columns = []
     for field in table.schema:
         before, after = F.col(f"o.{field.name}"), F.col(f"n.{field.name}")
-        if field.name in table.measures:
+        if replace:
+            value = F.when(fresh, after).otherwise(before)
+        elif field.name in table.measures:
             value = add_nullable(before, after)
         else:
             value = F.when(stored, before).otherwise(after)
@@ -106,9 +112,15 @@ def upsert(
     table: AdditiveTable,
     delta: DataFrame,
     batch_id: str,
+    replace: bool = False,
 ) -> bool:
     """Merge the aggregated ``delta`` (table schema, one row per key) into
-    ``table``; returns False when ``batch_id`` was already applied."""
+    ``table``; returns False when ``batch_id`` was already applied.
+
+    By default the delta's measures are added to the stored ones; with
+    ``replace`` its rows carry new absolute values, as a streaming
+    aggregate in update mode emits them.
+    """
     if batch_id in applied_batches(spark, table):
         return False
     delta = delta.select(table.schema.fieldNames())
@@ -117,7 +129,7 @@ def upsert(
     if not path_exists(spark, staged_marker):
         if path_exists(spark, table.path):
             current = table.read(spark).filter(touched_partitions(delta, table.partition))
-            merged = _merge(current, delta, table)
+            merged = _merge(current, delta, table, replace)
         else:
             merged = delta
         merged.write.mode("overwrite").partitionBy(table.partition).parquet(staging)
