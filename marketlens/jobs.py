@@ -383,3 +383,17 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.refresh_kpis(spark, root, t.purchases, "purchases")
     incremental.refresh_kpis(spark, root, t.late_purchases, "late_purchases")
     return incremental.read_kpis(spark, root)
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue forecast for the next three months per city."""
+    from marketlens.plans import models
+
+    return models.monthly_revenue_forecast(load_tables(spark, data_dir).purchases)
+
+
+def merchant_hour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant segments by the shape of their sales over the day."""
+    from marketlens.plans import models
+
+    return models.merchant_hour_segments(load_tables(spark, data_dir).purchases)

@@ -218,9 +218,11 @@ def publish_reports(
     root: str,
     run_id: str | None = None,
     resume: bool = False,
+    only: list[str] | None = None,
 ) -> DataFrame:
     """Publish the nine reports under ``<root>/run_<run_id>`` and return the
-    manifest (report, row_count).
+    manifest (report, row_count).  ``only`` restricts the run to some of the
+    report names.
 
     The clean fact is stored once under ``<root>/_progress`` and every
     report reads it.  With ``resume``, reports already marked complete are
@@ -238,6 +240,8 @@ def publish_reports(
         write_marker(spark, clean_marker, {"rows": 0})
     manifest = []
     for report, display in REPORTS.items():
+        if only is not None and report not in only:
+            continue
         marker = _marker(root, run_id, report)
         done = read_marker(spark, marker) if resume else None
         if done is None:
