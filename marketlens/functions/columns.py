@@ -31,9 +31,16 @@ def month_start(ts: str | Column = "purchase_date") -> Column:
     return F.trunc(_col(ts).cast("date"), "month")
 
 
+# English month abbreviations, January to December.
+MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
+
 def month_label(month: str | Column = "month") -> Column:
-    """English ``Mon yyyy`` label of a month, e.g. ``Mar 2017``."""
-    return F.date_format(_col(month), "MMM yyyy")
+    """English ``Mon yyyy`` label of a date, e.g. ``Mar 2017``; null stays
+    null.  An array lookup costs far less per row than a date formatter."""
+    m = _col(month)
+    names = F.array(*[F.lit(n) for n in MONTH_ABBREVIATIONS])
+    return F.concat(F.element_at(names, F.month(m)), F.lit(" "), F.lpad(F.year(m).cast("string"), 4, "0"))
 
 
 def hour_of_day(ts: str | Column = "purchase_date") -> Column:

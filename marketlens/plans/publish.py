@@ -4,8 +4,8 @@ the batch report run.
 The report run reads purchases and the merchant list, builds the clean fact
 once and stores it, then writes the nine advisory reports from that stored
 table, each as one headed CSV under ``<root>/run_<id>/<report>/``.  A report
-is marked complete only after its write succeeds, so a stopped run can be
-resumed under the same id: complete reports are kept, incomplete or missing
+counts as complete only once its write job has committed, so a stopped run
+can be resumed under the same id: complete reports are kept, incomplete or missing
 ones are rewritten (an overwrite also clears any partial files).
 """
 
@@ -23,7 +23,7 @@ from marketlens.operators.cleaning import CLEAN_COLUMNS, clean_purchases, mercha
 from marketlens.plans import reports
 from marketlens.sources.readers import CSV_OPTIONS, CSV_READ_OPTIONS
 from marketlens.sources.sinks import write_csv_report, write_table
-from marketlens.sources.storage import path_exists, read_marker, write_marker
+from marketlens.sources.storage import path_exists
 
 CLEAN_SCHEMA = T.StructType(
     [
@@ -42,11 +42,21 @@ CLEAN_SCHEMA = T.StructType(
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the input yields fewer partitions
+    than there are cores (a few large files); inputs with enough files are
+    left as they are, so large inputs never pay an extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def store_clean_fact(purchases: DataFrame, merchants: DataFrame, path: str) -> DataFrame:
     """Write the clean fact as Parquet partitioned by month and return the
     stored table.  Purchases arrive roughly in date order, so each task
-    writes few month folders and no shuffle is needed."""
-    write_table(clean_purchases(purchases, merchants), path, partition_by=["month"])
+    writes few month folders and no shuffle is needed for a large input."""
+    write_table(clean_purchases(spread(purchases), merchants), path, partition_by=["month"])
     return read_clean_fact(purchases.sparkSession, path)
 
 
@@ -208,8 +218,17 @@ def run_folder(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/run_{run_id}"
 
 
-def _marker(root: str, run_id: str, report: str) -> str:
-    return f"{root.rstrip('/')}/_progress/run_{run_id}/{report}"
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    """A folder is complete when its write job committed: the output
+    committer writes ``_SUCCESS`` only after every task succeeded."""
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
+def _publish_one(fact: DataFrame, report: str, path: str, resume: bool) -> tuple[str, int]:
+    spark = fact.sparkSession
+    if not (resume and _is_complete(spark, path)):
+        write_csv_report(REPORTS[report](fact), path)
+    return report, read_csv_report(spark, path).count()
 
 
 def publish_reports(
@@ -219,38 +238,32 @@ def publish_reports(
     run_id: str | None = None,
     resume: bool = False,
     only: list[str] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Publish the nine reports under ``<root>/run_<run_id>`` and return the
     manifest (report, row_count).  ``only`` restricts the run to some of the
     report names.
 
     The clean fact is stored once under ``<root>/_progress`` and every
-    report reads it.  With ``resume``, reports already marked complete are
-    kept; every other report is (re)written with overwrite, never append.
+    report reads it.  Reports are independent Spark jobs, submitted from
+    ``parallelism`` threads so that small final stages share the cluster.
+    With ``resume``, reports whose write committed are kept and every other
+    report is (re)written with overwrite, never append.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = purchases.sparkSession
     run_id = run_id or default_run_id()
     folder = run_folder(root, run_id)
-    clean_path = f"{root.rstrip('/')}/_progress/run_{run_id}/_clean_fact"
-    clean_marker = clean_path + "_done"
-    if resume and read_marker(spark, clean_marker):
+    clean_path = f"{root.rstrip('/')}/_progress/run_{run_id}/clean_fact"
+    if resume and _is_complete(spark, clean_path):
         fact = read_clean_fact(spark, clean_path)
     else:
         fact = store_clean_fact(purchases, merchants, clean_path)
-        write_marker(spark, clean_marker, {"rows": 0})
-    manifest = []
-    for report, display in REPORTS.items():
-        if only is not None and report not in only:
-            continue
-        marker = _marker(root, run_id, report)
-        done = read_marker(spark, marker) if resume else None
-        if done is None:
-            path = f"{folder}/{report}"
-            write_csv_report(display(fact), path)
-            count = read_csv_report(spark, path).count()
-            write_marker(spark, marker, {"report": report, "row_count": count})
-            done = {"report": report, "row_count": count}
-        manifest.append((report, int(done["row_count"])))
+    names = [r for r in REPORTS if only is None or r in only]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(_publish_one, fact, r, f"{folder}/{r}", resume) for r in names]
+        manifest = [f.result() for f in futures]
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
