@@ -6,11 +6,12 @@ back with dynamic partition overwrite, so untouched partitions are never
 rewritten and history is never rescanned.
 
 Exactly once: the merged partitions are first written to a staging folder
-named after the batch, then copied over the table, and only then is the
-batch id appended to the table's batch log.  A rerun of a logged batch does
-nothing; a rerun after a stop between staging and logging re-applies the
-staged absolute values, which is idempotent.  One writer per table is
-assumed.
+named after the batch (complete once its write commits), then copied over
+the table, and only then is the batch id appended to the table's batch log.
+A rerun of a logged batch does nothing; a rerun after a stop between
+staging and logging re-applies the staged absolute values, which is
+idempotent.  The first batch of a table defines it and is written directly;
+rerunning it rewrites the whole table.  One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.sources.storage import path_exists, write_marker
+from marketlens.sources.storage import path_exists
 
 
 def add_nullable(left: Column, right: Column) -> Column:
@@ -119,27 +120,31 @@ def upsert(
 
     By default the delta's measures are added to the stored ones; with
     ``replace`` its rows carry new absolute values, as a streaming
-    aggregate in update mode emits them.
+    aggregate in update mode emits them.  The first batch of a table (none
+    logged yet) defines it, so it is written directly; later batches go
+    through staging.
     """
-    if batch_id in applied_batches(spark, table):
+    applied = applied_batches(spark, table)
+    if batch_id in applied:
         return False
-    delta = delta.select(table.schema.fieldNames())
-    staging = table.staging_path(batch_id)
-    staged_marker = staging + "_done"
-    if not path_exists(spark, staged_marker):
-        if path_exists(spark, table.path):
-            current = table.read(spark).filter(touched_partitions(delta, table.partition))
-            merged = _merge(current, delta, table, replace)
+    delta = delta.select(table.schema.fieldNames()).persist()
+    try:
+        if not applied:
+            delta.write.mode("overwrite").partitionBy(table.partition).parquet(table.path)
         else:
-            merged = delta
-        merged.write.mode("overwrite").partitionBy(table.partition).parquet(staging)
-        write_marker(spark, staged_marker, {"batch_id": batch_id})
-    staged = spark.read.schema(table.schema).parquet(staging).select(table.schema.fieldNames())
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(table.partition)
-        .parquet(table.path)
-    )
-    _log_batch(spark, table, batch_id)
+            staging = table.staging_path(batch_id)
+            if not path_exists(spark, f"{staging}/_SUCCESS"):
+                current = table.read(spark).filter(touched_partitions(delta, table.partition))
+                merged = _merge(current, delta, table, replace)
+                merged.write.mode("overwrite").partitionBy(table.partition).parquet(staging)
+            staged = spark.read.schema(table.schema).parquet(staging).select(table.schema.fieldNames())
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(table.partition)
+                .parquet(table.path)
+            )
+        _log_batch(spark, table, batch_id)
+    finally:
+        delta.unpersist()
     return True

@@ -16,17 +16,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
             return False
         raise
     return True
-
-
-def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
-    """Write a one-row JSON marker; its presence means a step completed."""
-    row = spark.createDataFrame([payload])
-    row.coalesce(1).write.mode("overwrite").json(path)
-
-
-def read_marker(spark: SparkSession, path: str) -> dict | None:
-    """The payload of a marker written by :func:`write_marker`, or None."""
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.json(path).collect()
-    return rows[0].asDict() if rows else None

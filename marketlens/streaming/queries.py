@@ -34,13 +34,21 @@ from marketlens.sources.schemas import PURCHASES_SCHEMA
 from marketlens.sources.storage import path_exists
 
 
-def purchase_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Purchase files under ``source`` as an unbounded table with the
-    declared schema; each micro-batch takes at most
+def purchase_stream(
+    spark: SparkSession,
+    source: str,
+    max_files_per_trigger: int | None = None,
+    pattern: str | None = None,
+) -> DataFrame:
+    """Purchase files arriving in the folder ``source`` as an unbounded
+    table with the declared schema.  ``pattern`` keeps only file names
+    matching a glob; each micro-batch takes at most
     ``max_files_per_trigger`` new files."""
     reader = spark.readStream.schema(PURCHASES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(source)
 
 
@@ -62,6 +70,7 @@ def run_ingest(
     checkpoint: str,
     output: str,
     max_files_per_trigger: int | None = None,
+    pattern: str | None = None,
 ) -> DataFrame:
     """Clean each arriving purchase and append it to the clean fact at
     ``output``.
@@ -70,7 +79,7 @@ def run_ingest(
     Parquet file sink commits each batch in its own log, so a batch replayed
     after a stop is never appended twice.
     """
-    stream = purchase_stream(spark, source, max_files_per_trigger)
+    stream = purchase_stream(spark, source, max_files_per_trigger, pattern)
     dimension = merchant_dimension(merchants)
     clean = with_buckets(
         attach_names(stream, dimension, broadcast_max_rows=BROADCAST_DIMENSION_ROWS)
@@ -111,31 +120,34 @@ def _kpis(batch: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def run_city_kpis(
-    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None,
+    pattern: str | None = None,
 ) -> DataFrame:
     """Running revenue, transactions and average ticket per non-null city."""
-    stream = purchase_stream(spark, source, max_files_per_trigger)
+    stream = purchase_stream(spark, source, max_files_per_trigger, pattern)
     aggregate = stream.filter(F.col("city_id").isNotNull()).groupBy("city_id").agg(*sales_measures())
     _publish_complete(aggregate, checkpoint, output, lambda b: _kpis(b, ["city_id"]))
     return spark.read.parquet(output)
 
 
 def run_hourly_profile(
-    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None,
+    pattern: str | None = None,
 ) -> DataFrame:
     """Running KPIs per hour of the day, null hour included."""
-    stream = with_buckets(purchase_stream(spark, source, max_files_per_trigger))
+    stream = with_buckets(purchase_stream(spark, source, max_files_per_trigger, pattern))
     aggregate = stream.groupBy("hour").agg(*sales_measures())
     _publish_complete(aggregate, checkpoint, output, lambda b: _kpis(b, ["hour"]))
     return spark.read.parquet(output)
 
 
 def run_monthly_seasonality(
-    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None,
+    pattern: str | None = None,
 ) -> DataFrame:
     """Running KPIs per purchase month; a row arriving months late still
     updates its own month because no watermark evicts month state."""
-    stream = with_buckets(purchase_stream(spark, source, max_files_per_trigger))
+    stream = with_buckets(purchase_stream(spark, source, max_files_per_trigger, pattern))
     aggregate = stream.groupBy("month").agg(*sales_measures())
 
     def finish(batch: DataFrame) -> DataFrame:
@@ -148,10 +160,11 @@ def run_monthly_seasonality(
 
 
 def run_installment_profitability(
-    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None,
+    pattern: str | None = None,
 ) -> DataFrame:
     """Running installment profit comparison."""
-    stream = purchase_stream(spark, source, max_files_per_trigger)
+    stream = purchase_stream(spark, source, max_files_per_trigger, pattern)
     aggregate = (
         stream.withColumn("installment_type", installment_type("installments"))
         .groupBy("installment_type")
@@ -174,14 +187,15 @@ def run_installment_profitability(
 
 
 def run_hourly_revenue_windows(
-    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None,
+    pattern: str | None = None,
 ) -> DataFrame:
     """Revenue and rows in one-hour event-time windows of the purchase date.
 
     No watermark: a late row still lands in its window.  State holds one row
     per hour of the covered period, bounded by its length, not by volume.
     """
-    stream = purchase_stream(spark, source, max_files_per_trigger).filter(
+    stream = purchase_stream(spark, source, max_files_per_trigger, pattern).filter(
         F.col("purchase_date").isNotNull()
     )
     aggregate = stream.groupBy(F.window("purchase_date", "1 hour")).agg(
@@ -228,6 +242,7 @@ def run_top_merchants(
     output: str,
     n: int = 5,
     max_files_per_trigger: int | None = None,
+    pattern: str | None = None,
 ) -> DataFrame:
     """Maintain the top ``n`` merchants by revenue per month and city.
 
@@ -246,7 +261,7 @@ def run_top_merchants(
         partition="month",
     )
     dimension = merchant_dimension(merchants)
-    stream = with_buckets(purchase_stream(spark, source, max_files_per_trigger))
+    stream = with_buckets(purchase_stream(spark, source, max_files_per_trigger, pattern))
     aggregate = stream.groupBy("month", "city_id", "merchant_id").agg(
         F.sum("purchase_amount").alias("total_sales"), F.count(F.lit(1)).alias("no_of_sales")
     )
@@ -298,6 +313,7 @@ def run_late_data_watermark(
     output: str,
     delay: str = "15 days",
     max_files_per_trigger: int | None = None,
+    pattern: str | None = None,
 ) -> DataFrame:
     """Monthly revenue in event time, finalised by a watermark.
 
@@ -307,7 +323,7 @@ def run_late_data_watermark(
     delay shorter than a month, a month is final once rows of the next month
     arrive.
     """
-    stream = purchase_stream(spark, source, max_files_per_trigger).filter(
+    stream = purchase_stream(spark, source, max_files_per_trigger, pattern).filter(
         F.col("purchase_date").isNotNull()
     )
     months = stream.withColumn("month_start", F.date_trunc("month", "purchase_date")).withWatermark(
