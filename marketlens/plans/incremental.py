@@ -114,13 +114,23 @@ def kpi_delta(purchases: DataFrame, dimension: str, buckets: int = KPI_BUCKETS)
     return grouped.withColumn("bucket", F.pmod(F.xxhash64("value"), F.lit(buckets)).cast("int"))
 
 
-def refresh_kpis(spark: SparkSession, root: str, purchases: DataFrame, batch_id: str) -> dict[str, bool]:
+def refresh_kpis(
+    spark: SparkSession, root: str, purchases: DataFrame, batch_id: str, parallelism: int = 5
+) -> dict[str, bool]:
     """Upsert a delivery into the five KPI tables under ``root``; returns
-    per dimension whether the batch was applied (False if already merged)."""
-    return {
-        dimension: upsert(spark, kpi_table(root, dimension), kpi_delta(purchases, dimension), batch_id)
-        for dimension in KPI_DIMENSIONS
-    }
+    per dimension whether the batch was applied (False if already merged).
+
+    The tables are independent, so their merges are submitted as concurrent
+    Spark jobs from ``parallelism`` threads.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def refresh(dimension: str) -> bool:
+        return upsert(spark, kpi_table(root, dimension), kpi_delta(purchases, dimension), batch_id)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        applied = list(pool.map(refresh, KPI_DIMENSIONS))
+    return dict(zip(KPI_DIMENSIONS, applied))
 
 
 def read_kpis(spark: SparkSession, root: str) -> DataFrame:
