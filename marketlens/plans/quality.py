@@ -33,11 +33,30 @@ def _null_safe_equal(left: DataFrame, right: DataFrame, columns: list[str]) -> C
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+def _fingerprint(columns: list[str]) -> Column:
+    return F.xxhash64(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in columns])
+
+
+def repeated_candidates(rows: DataFrame, columns: list[str] = PURCHASE_COLUMNS) -> DataFrame:
+    """Rows whose 64-bit fingerprint of ``columns`` occurs at least twice.
+
+    Only fingerprints and counts are shuffled in this first pass, a fraction
+    of the full rows; every true repeat is kept, and a second, exact
+    grouping on the real values removes any hash collision.
+    """
+    fingerprinted = rows.withColumn("_fp", _fingerprint(columns))
+    repeated = (
+        fingerprinted.groupBy("_fp").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") >= 2).select("_fp")
+    )
+    return fingerprinted.join(repeated, "_fp", "left_semi").drop("_fp")
+
+
 def duplicate_purchase_rows(purchases: DataFrame) -> DataFrame:
     """Each combination of the seven columns occurring two or more times,
     nulls equal to nulls, with its number of copies."""
     return (
-        purchases.groupBy(*PURCHASE_COLUMNS)
+        repeated_candidates(purchases)
+        .groupBy(*PURCHASE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
@@ -45,11 +64,18 @@ def duplicate_purchase_rows(purchases: DataFrame) -> DataFrame:
 
 def late_batch_overlap(purchases: DataFrame, late: DataFrame) -> DataFrame:
     """Seven-column combinations present in both deliveries, with their
-    copies in each; both sides are reduced to distinct combinations before
-    the null-safe join."""
-    left = purchases.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("purchases_copies"))
+    copies in each.
+
+    The late batch is small next to the history, so the history is first
+    cut down to rows whose fingerprint occurs in the batch; only those are
+    grouped exactly and matched with a null-safe join.
+    """
+    late_prints = late.select(_fingerprint(PURCHASE_COLUMNS).alias("_fp")).distinct()
+    history = purchases.withColumn("_fp", _fingerprint(PURCHASE_COLUMNS)).join(
+        late_prints, "_fp", "left_semi"
+    )
+    left = history.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("purchases_copies")).alias("l")
     right = late.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("late_copies")).alias("r")
-    left = left.alias("l")
     joined = left.join(right, _null_safe_equal(left, right, PURCHASE_COLUMNS))
     return joined.select(
         *[F.col(f"l.{c}") for c in PURCHASE_COLUMNS], "purchases_copies", "late_copies"
@@ -91,18 +117,22 @@ def unmatched_merchant_ids(purchases: DataFrame, merchants: DataFrame) -> DataFr
 
 def shared_merchant_names(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """Display names chosen for two or more ids, with the purchase volume of
-    those ids; purchases are reduced per id before the join."""
+    those ids.
+
+    Purchases are reduced per id, joined to the one-row-per-id dimension and
+    re-aggregated per name; a name shared by very many ids is summed by
+    partial aggregation instead of being gathered in one task.
+    """
     dimension = merchant_dimension(merchants).filter(F.col("merchant_name").isNotNull())
-    owners = F.count(F.lit(1)).over(Window.partitionBy("merchant_name"))
-    shared = dimension.withColumn("id_count", owners).filter(F.col("id_count") >= 2)
     per_id = purchases.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("purchase_amount").alias("rev")
     )
-    joined = shared.join(per_id, "merchant_id", "left")
-    return joined.groupBy("merchant_name", "id_count").agg(
+    per_name = dimension.join(per_id, "merchant_id", "left").groupBy("merchant_name").agg(
+        F.count(F.lit(1)).alias("id_count"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("transactions"),
         F.sum("rev").alias("revenue"),
     )
+    return per_name.filter(F.col("id_count") >= 2)
 
 
 def duplicate_merchant_listings(merchants: DataFrame) -> DataFrame:

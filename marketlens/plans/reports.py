@@ -17,7 +17,7 @@ rather than purchases, and a hot merchant never skews a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import (
@@ -223,8 +223,9 @@ def city_performance(purchases: DataFrame) -> DataFrame:
     """Revenue, transactions and avg_ticket per non-null city, with the
     city's most frequent category and that category's count and revenue.
 
-    One aggregate by (city, category) feeds both the city totals and the
-    dominant category, so purchases are scanned and shuffled once.
+    One aggregate by (city, category) feeds one window per city that both
+    totals the city and picks its top category, so purchases are scanned
+    and shuffled once and no join is needed.
     """
     by_pair = (
         with_buckets(purchases)
@@ -232,23 +233,24 @@ def city_performance(purchases: DataFrame) -> DataFrame:
         .groupBy("city_id", "category")
         .agg(*sales_measures())
     )
-    cities = with_avg_ticket(by_pair.groupBy("city_id").agg(*rollup_measures()))
-    top = dominant_value(
-        by_pair, ["city_id"], "category", "transactions", carry=("revenue",)
-    ).select(
+    city = Window.partitionBy("city_id")
+    ranked = by_pair.select(
+        "*",
+        F.sum("revenue").over(city).alias("_city_revenue"),
+        F.sum("transactions").over(city).alias("_city_transactions"),
+        F.sum("amounts").over(city).alias("_city_amounts"),
+        F.row_number()
+        .over(city.orderBy(F.col("transactions").desc(), F.col("category").asc()))
+        .alias("_pick"),
+    )
+    return ranked.filter(F.col("_pick") == 1).select(
         "city_id",
+        F.col("_city_revenue").alias("revenue"),
+        F.col("_city_transactions").alias("transactions"),
+        ratio("_city_revenue", "_city_amounts").alias("avg_ticket"),
         F.col("category").alias("top_category"),
         F.col("transactions").alias("top_category_transactions"),
         F.col("revenue").alias("top_category_revenue"),
-    )
-    return cities.join(top, "city_id").select(
-        "city_id",
-        "revenue",
-        "transactions",
-        "avg_ticket",
-        "top_category",
-        "top_category_transactions",
-        "top_category_revenue",
     ).orderBy(F.col("revenue").desc_nulls_last(), "city_id")
 
 
