@@ -37,10 +37,17 @@ def merchant_dimension(merchants: DataFrame) -> DataFrame:
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most
-    ``max_rows`` rows; the check reads at most ``max_rows + 1`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def bounded_broadcast(df: DataFrame, max_rows: int, bound: DataFrame | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when ``bound`` (``df`` itself by
+    default) provably has at most ``max_rows`` rows.
+
+    ``bound`` is a cheaper frame whose row count caps that of ``df``, such
+    as the raw table an aggregate reduces; the check stops after reading
+    ``max_rows + 1`` of its rows.  Beyond the bound ``df`` is left to a
+    shuffle join.
+    """
+    source = df if bound is None else bound
+    if source.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -50,6 +57,7 @@ def attach_names(
     dimension: DataFrame,
     name_col: str = "merchant_name",
     broadcast_max_rows: int | None = None,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join display names on ``merchant_id``.
 
@@ -57,11 +65,12 @@ def attach_names(
     shown as the id itself; a null id keeps a null name.  No row of ``df`` is
     added or lost because the dimension is unique on its key.  Join names
     after aggregating wherever possible so the lookup runs on groups, not on
-    purchases.
+    purchases.  With ``broadcast_max_rows`` the names are broadcast when
+    ``bound`` (for example the raw merchant list) has at most that many rows.
     """
     names = dimension.select("merchant_id", F.col("merchant_name").alias("_name"))
     if broadcast_max_rows is not None:
-        names = bounded_broadcast(names, broadcast_max_rows)
+        names = bounded_broadcast(names, broadcast_max_rows, bound)
     return df.join(names, "merchant_id", "left").withColumn(
         name_col, F.coalesce(F.col("_name"), F.col("merchant_id"))
     ).drop("_name")
@@ -108,6 +117,9 @@ def clean_purchases(
     category filled, the merchant name attached and month and hour buckets.
     """
     enriched = attach_names(
-        purchases, merchant_dimension(merchants), broadcast_max_rows=broadcast_max_rows
+        purchases,
+        merchant_dimension(merchants),
+        broadcast_max_rows=broadcast_max_rows,
+        bound=merchants if broadcast_max_rows is not None else None,
     )
     return with_buckets(enriched).select(CLEAN_COLUMNS)

@@ -47,5 +47,6 @@ def window_hours(windows: DataFrame) -> DataFrame:
 
 
 def broadcast_window_hours(windows: DataFrame) -> DataFrame:
-    """:func:`window_hours`, broadcast when the window table is small."""
-    return bounded_broadcast(window_hours(windows), 24 * BROADCAST_WINDOW_ROWS)
+    """:func:`window_hours`, broadcast when the window table has at most
+    ``BROADCAST_WINDOW_ROWS`` rows (so at most 24 times as many hours)."""
+    return bounded_broadcast(window_hours(windows), BROADCAST_WINDOW_ROWS, bound=windows)

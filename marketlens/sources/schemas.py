@@ -1,4 +1,4 @@
-"""Declared table contracts.
+"""Declared table schemas.
 
 Every input is read schema-on-read and then conformed to one of these flat
 schemas: required columns must exist, extra columns are dropped, and values

@@ -82,7 +82,7 @@ def run_ingest(
     stream = purchase_stream(spark, source, max_files_per_trigger, pattern)
     dimension = merchant_dimension(merchants)
     clean = with_buckets(
-        attach_names(stream, dimension, broadcast_max_rows=BROADCAST_DIMENSION_ROWS)
+        attach_names(stream, dimension, broadcast_max_rows=BROADCAST_DIMENSION_ROWS, bound=merchants)
     ).select(CLEAN_COLUMNS)
     _run(
         clean.writeStream.format("parquet")
