@@ -397,3 +397,20 @@ def merchant_hour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.plans import models
 
     return models.merchant_hour_segments(load_tables(spark, data_dir).purchases)
+
+
+def monthly_revenue_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the revenue forecast on the last three months held out."""
+    from marketlens.plans import models
+
+    return models.forecast_backtest(load_tables(spark, data_dir).purchases)
+
+
+def merchant_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active merchants per month and those gone the following month."""
+    return merchants.merchant_churn_by_month(load_tables(spark, data_dir).purchases)
+
+
+def state_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs per state and calendar month."""
+    return market.state_month_kpis(load_tables(spark, data_dir).purchases)

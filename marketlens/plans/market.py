@@ -296,3 +296,11 @@ def month_city_merchant_ranking(purchases: DataFrame, merchants: DataFrame | Non
         "month", "city_id", "merchant_id", "merchant", "total_sales", "no_of_sales", "rank"
     )
 
+
+
+def state_month_kpis(purchases: DataFrame) -> DataFrame:
+    """KPIs per (state, calendar month); null state or month form groups."""
+    kpis = kpi_summary(with_buckets(purchases), ["state_id", "month"])
+    return kpis.select(
+        "state_id", "month", month_label("month").alias("month_label"), "revenue", "transactions", "avg_ticket"
+    )

@@ -136,3 +136,27 @@ def merchant_vs_market(purchases: DataFrame) -> DataFrame:
         ratio(merchant_ticket, "city_avg_ticket").alias("ticket_ratio"),
         percent("revenue", "city_revenue", None).alias("revenue_share_pct"),
     )
+
+
+def merchant_churn_by_month(purchases: DataFrame) -> DataFrame:
+    """Per month with dated, identified purchases: active merchant ids and
+    those of them with no purchase in the following calendar month.  The
+    last month has a null churn count, since its next month is not seen."""
+    active = (
+        with_buckets(purchases)
+        .filter(F.col("merchant_id").isNotNull() & F.col("month").isNotNull())
+        .select("merchant_id", "month")
+        .distinct()
+    )
+    next_month = active.select("merchant_id", F.add_months("month", -1).alias("month"))
+    stayed = active.join(next_month.withColumn("_stays", F.lit(True)), ["merchant_id", "month"], "left")
+    last = active.agg(F.max("month")).scalar()
+    per_month = stayed.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_merchants"),
+        F.count_if(F.col("_stays").isNull()).alias("_gone"),
+    )
+    return per_month.select(
+        "month",
+        "active_merchants",
+        F.when(F.col("month") < last, F.col("_gone")).alias("churned_merchants"),
+    )

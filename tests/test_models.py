@@ -31,3 +31,20 @@ def test_segments_separate_morning_and_evening_merchants(spark):
     pm = {got[f"PM{i}"].segment for i in range(6)}
     assert len(am) == 1 and len(pm) == 1 and am != pm
     assert got["AM0"].peak_hour == 8 and got["PM0"].segment_peak_hour == 20
+
+
+def test_backtest_scores_held_out_months(spark):
+    # A city whose revenue grows by 10 a month is forecast exactly.
+    rows = [purchase(city_id=7, when=(2017, m, 3), amount=f"{100 + 10 * m}.00") for m in range(1, 13)]
+    got = models.forecast_backtest(purchases(spark, rows), holdout=3).orderBy("month").collect()
+    assert [r.month for r in got] == [dt.date(2017, 10, 1), dt.date(2017, 11, 1), dt.date(2017, 12, 1)]
+    assert [r.actual_revenue for r in got] == [200.0, 210.0, 220.0]
+    assert all(r.abs_error == pytest.approx(0.0, abs=1e-6) for r in got)
+
+
+def test_backtest_on_real_tables_is_better_than_nothing(spark, medium_dir):
+    from marketlens import jobs
+
+    scored = jobs.monthly_revenue_forecast_backtest(spark, medium_dir)
+    totals = scored.agg({"abs_error": "sum", "actual_revenue": "sum"}).collect()[0]
+    assert totals["sum(abs_error)"] < totals["sum(actual_revenue)"]
