@@ -23,8 +23,15 @@ from marketlens.operators.aggregates import (
     with_avg_ticket,
 )
 from marketlens.operators.cleaning import with_buckets
-from marketlens.operators.ranking import top_n_per_group
-from marketlens.plans.reports import MARGIN, UNPAID_SHARE, installment_segments, with_profit
+from marketlens.operators.ranking import rank_within, top_n_per_group
+from marketlens.plans.reports import (
+    UNPAID_SHARE,
+    installment_segments,
+    month_city_merchant_sales,
+    named_groups,
+    sales_order,
+    with_profit,
+)
 
 # Scenario grid of installment_profit_scenarios: margins and default rates.
 SCENARIO_MARGINS = (0.20, 0.25, 0.30)
@@ -288,11 +295,8 @@ def installment_profit_scenarios(
 def month_city_merchant_ranking(purchases: DataFrame, merchants: DataFrame | None) -> DataFrame:
     """Every (month, city, merchant) group with its name, sales and rank
     within the month and city; the full table behind top_merchants."""
-    from marketlens.plans.reports import _named, _sales_order, month_city_merchant_sales
-    from marketlens.operators.ranking import rank_within
-
-    ranked = rank_within(month_city_merchant_sales(purchases), ["month", "city_id"], _sales_order())
-    return _named(ranked, purchases, merchants).select(
+    ranked = rank_within(month_city_merchant_sales(purchases), ["month", "city_id"], sales_order())
+    return named_groups(ranked, purchases, merchants).select(
         "month", "city_id", "merchant_id", "merchant", "total_sales", "no_of_sales", "rank"
     )
 

@@ -17,7 +17,7 @@ rather than purchases, and a hot merchant never skews a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import (
@@ -34,7 +34,7 @@ from marketlens.operators.aggregates import (
     with_avg_ticket,
 )
 from marketlens.operators.cleaning import attach_names, merchant_dimension, with_buckets
-from marketlens.operators.ranking import dominant_value, top_k, top_n_per_group
+from marketlens.operators.ranking import dominant_value, rank_within, top_k, top_n_per_group
 
 # Profit model of installment sales: share of revenue kept as gross profit,
 # expected default rate and the share of a defaulted sale left unpaid.
@@ -46,7 +46,7 @@ AFFINITY_MATCH = "YES - Same category"
 AFFINITY_MISMATCH = "NO - Different category"
 
 
-def _named(grouped: DataFrame, purchases: DataFrame, merchants: DataFrame | None) -> DataFrame:
+def named_groups(grouped: DataFrame, purchases: DataFrame, merchants: DataFrame | None) -> DataFrame:
     """Attach ``merchant`` to aggregated rows keyed by ``merchant_id``."""
     if "merchant_name" in grouped.columns:
         return grouped.withColumnRenamed("merchant_name", "merchant")
@@ -71,7 +71,7 @@ def month_city_merchant_sales(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _sales_order():
+def sales_order():
     return [F.col("total_sales").desc_nulls_last(), F.col("merchant_id").asc_nulls_last()]
 
 
@@ -82,8 +82,8 @@ def top_merchants(purchases: DataFrame, merchants: DataFrame | None = None, n: i
     descending then id ascending, nulls last, and one name may appear twice
     in a month and city because ranking is by id.
     """
-    ranked = top_n_per_group(month_city_merchant_sales(purchases), ["month", "city_id"], _sales_order(), n)
-    named = _named(ranked, purchases, merchants)
+    ranked = top_n_per_group(month_city_merchant_sales(purchases), ["month", "city_id"], sales_order(), n)
+    named = named_groups(ranked, purchases, merchants)
     return named.select(
         "month",
         month_label("month").alias("month_label"),
@@ -107,7 +107,7 @@ def merchant_state_average(
     per_id = purchases.groupBy(*_merchant_keys(purchases), "state_id").agg(
         F.sum("purchase_amount").alias("_sum"), F.count("purchase_amount").alias("_n")
     )
-    named = _named(per_id, purchases, merchants)
+    named = named_groups(per_id, purchases, merchants)
     if by_id:
         out = named.select(
             "merchant_id", "merchant", "state_id", ratio("_sum", "_n").alias("average_amount")
@@ -122,8 +122,6 @@ def merchant_state_average(
 def category_hour_sales(purchases: DataFrame) -> DataFrame:
     """Revenue, transactions and avg_ticket per (category, hour) with the
     hour's rank inside its category by revenue."""
-    from marketlens.operators.ranking import rank_within
-
     kpis = kpi_summary(with_buckets(purchases), ["category", "hour"])
     ranked = rank_within(
         kpis,
@@ -280,27 +278,27 @@ def hourly_profile(purchases: DataFrame) -> DataFrame:
     )
 
 
-def profit_columns(
-    revenue: str, segment: str, margin, default_rate, unpaid_share
-) -> dict:
-    """gross_profit, default_loss, net_profit and profit_margin_pct of a
-    segment's revenue; the loss applies to installment sales only."""
-    gross = F.col(revenue).cast("double") * margin
-    loss = F.when(F.col(segment) == WITH_INSTALLMENTS, gross * default_rate * unpaid_share).otherwise(
-        F.lit(0.0)
-    )
-    return {"gross_profit": gross, "default_loss": loss}
-
+def with_profit(
+    df: DataFrame,
+    margin: float | Column = MARGIN,
+    default_rate: float | Column = DEFAULT_RATE,
+    unpaid_share: float | Column = UNPAID_SHARE,
+) -> DataFrame:
+    """Add gross_profit, default_loss, net_profit and profit_margin_pct to
+    rows carrying ``total_revenue`` and ``installment_type``.
 
-def with_profit(df: DataFrame, margin=MARGIN, default_rate=DEFAULT_RATE, unpaid_share=UNPAID_SHARE) -> DataFrame:
-    """Add the profit model to rows with ``total_revenue`` and
-    ``installment_type``; the three constants may be columns or numbers."""
+    Gross profit is revenue times the margin; the expected default loss,
+    gross profit times the default rate times the unpaid share, is charged
+    to installment sales only.  The three parameters may be numbers or
+    columns (for a grid of scenarios).
+    """
     margin, default_rate, unpaid_share = (
-        F.lit(v) if isinstance(v, (int, float)) else v for v in (margin, default_rate, unpaid_share)
-    )
-    out = df.withColumns(
-        profit_columns("total_revenue", "installment_type", margin, default_rate, unpaid_share)
+        v if isinstance(v, Column) else F.lit(float(v)) for v in (margin, default_rate, unpaid_share)
     )
+    gross = F.col("total_revenue").cast("double") * margin
+    installment_sale = F.col("installment_type") == WITH_INSTALLMENTS
+    loss = F.when(installment_sale, gross * default_rate * unpaid_share).otherwise(F.lit(0.0))
+    out = df.withColumns({"gross_profit": gross, "default_loss": loss})
     out = out.withColumn("net_profit", F.col("gross_profit") - F.col("default_loss"))
     return out.withColumn(
         "profit_margin_pct",
