@@ -56,11 +56,17 @@ class AdditiveTable:
         return spark.read.schema(self.schema).parquet(self.path).select(self.schema.fieldNames())
 
 
-def applied_batches(spark: SparkSession, table: AdditiveTable) -> set[str]:
-    """Batch ids already merged into ``table``; the log is a small table."""
-    if not path_exists(spark, table.log_path):
-        return set()
-    return {r.batch_id for r in spark.read.parquet(table.log_path).select("batch_id").collect()}
+def has_batches(spark: SparkSession, table: AdditiveTable) -> bool:
+    """True once any batch has been merged into ``table``."""
+    return path_exists(spark, table.log_path)
+
+
+def is_applied(spark: SparkSession, table: AdditiveTable, batch_id: str) -> bool:
+    """True when ``batch_id`` is in the table's batch log."""
+    if not has_batches(spark, table):
+        return False
+    log = spark.read.parquet(table.log_path)
+    return log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
 def _log_batch(spark: SparkSession, table: AdditiveTable, batch_id: str) -> None:
@@ -118,22 +124,23 @@ def upsert(
     """Merge the aggregated ``delta`` (table schema, one row per key) into
     ``table``; returns False when ``batch_id`` was already applied.
 
-    By default the delta's measures are added to the stored ones; with
-    ``replace`` its rows carry new absolute values, as a streaming
-    aggregate in update mode emits them.  The first batch of a table (none
-    logged yet) defines it, so it is written directly; later batches go
-    through staging.
+    By default the delta's measures are added to the stored ones, exactly
+    once per ``batch_id``: the first batch of a table (none logged yet)
+    defines it and is written directly, later batches go through a staging
+    folder of their own and the batch log.  With ``replace`` the delta rows
+    carry new absolute values, as a streaming aggregate in update mode emits
+    them; applying them again changes nothing, so no log is kept and one
+    staging folder is reused.
     """
-    applied = applied_batches(spark, table)
-    if batch_id in applied:
+    if not replace and is_applied(spark, table, batch_id):
         return False
     delta = delta.select(table.schema.fieldNames()).persist()
     try:
-        if not applied:
+        if not path_exists(spark, table.path) or (not replace and not has_batches(spark, table)):
             delta.write.mode("overwrite").partitionBy(table.partition).parquet(table.path)
         else:
-            staging = table.staging_path(batch_id)
-            if not path_exists(spark, f"{staging}/_SUCCESS"):
+            staging = table.staging_path("current" if replace else batch_id)
+            if replace or not path_exists(spark, f"{staging}/_SUCCESS"):
                 current = table.read(spark).filter(touched_partitions(delta, table.partition))
                 merged = _merge(current, delta, table, replace)
                 merged.write.mode("overwrite").partitionBy(table.partition).parquet(staging)
@@ -144,7 +151,8 @@ def upsert(
                 .partitionBy(table.partition)
                 .parquet(table.path)
             )
-        _log_batch(spark, table, batch_id)
+        if not replace:
+            _log_batch(spark, table, batch_id)
     finally:
         delta.unpersist()
     return True

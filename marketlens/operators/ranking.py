@@ -67,3 +67,50 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return head.withColumn(
         rank_col, F.row_number().over(Window.orderBy(*order))
     )
+
+
+def rank_within_split(
+    df: DataFrame,
+    group: list[str],
+    order: list[Column],
+    rank_col: str = "rank",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Same result as :func:`rank_within`, without sending a large group to
+    one task.
+
+    Rows are range-partitioned on (group, order), so a group with very many
+    rows spans several tasks, and sorted inside each task.  A row's place
+    inside its task follows from ``monotonically_increasing_id`` (stable for
+    sorted input); a small aggregate gives, per task and group, the first
+    place and the row count, and a window over that small table adds the
+    rows of the same group held by earlier tasks.  ``order`` must break all
+    ties within a group.
+    """
+    from marketlens.sources.sinks import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
+    placed = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    slices = placed.groupBy("_part", *group).agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows")
+    )
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    slices = slices.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    left, right = placed.alias("_r"), slices.alias("_s")
+    condition = F.col("_r._part") == F.col("_s._part")
+    for g in group:
+        condition = condition & F.col(f"_r.{g}").eqNullSafe(F.col(f"_s.{g}"))
+    joined = left.join(right, condition)
+    position = F.col("_r._pos") - F.col("_s._first") + F.col("_s._before") + 1
+    return joined.select("_r.*", position.cast("int").alias(rank_col)).drop("_part", "_pos")

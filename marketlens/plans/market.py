@@ -23,7 +23,7 @@ from marketlens.operators.aggregates import (
     with_avg_ticket,
 )
 from marketlens.operators.cleaning import with_buckets
-from marketlens.operators.ranking import rank_within, top_n_per_group
+from marketlens.operators.ranking import rank_within_split, top_n_per_group
 from marketlens.plans.reports import (
     UNPAID_SHARE,
     installment_segments,
@@ -294,8 +294,13 @@ def installment_profit_scenarios(
 
 def month_city_merchant_ranking(purchases: DataFrame, merchants: DataFrame | None) -> DataFrame:
     """Every (month, city, merchant) group with its name, sales and rank
-    within the month and city; the full table behind top_merchants."""
-    ranked = rank_within(month_city_merchant_sales(purchases), ["month", "city_id"], sales_order())
+    within the month and city; the full table behind top_merchants.
+
+    Every group is ranked, so a city holding a large share of all merchants
+    would put a very long window partition in one task; the split ranking
+    spreads such a month and city over several tasks instead.
+    """
+    ranked = rank_within_split(month_city_merchant_sales(purchases), ["month", "city_id"], sales_order())
     return named_groups(ranked, purchases, merchants).select(
         "month", "city_id", "merchant_id", "merchant", "total_sales", "no_of_sales", "rank"
     )

@@ -33,6 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` writes below the shared folder."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_dir(spark)}/marketlens/checkpoints")
+    return context.getCheckpointDir()
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/marketlens/{job}/{uuid.uuid4().hex}"
