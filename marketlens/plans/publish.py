@@ -295,8 +295,3 @@ def validate_purchases(purchases: DataFrame, merchants: DataFrame, quarantine_pa
 
     write_table(quarantine_rows(purchases), quarantine_path)
     return validation_counts(purchases, merchants)
-
-
-def has_partial_files(spark: SparkSession, folder: str) -> bool:
-    """True when a report folder holds an unfinished write."""
-    return path_exists(spark, f"{folder}/_temporary")

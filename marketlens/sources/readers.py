@@ -45,13 +45,16 @@ def read_merchants(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path), MERCHANTS_SCHEMA, "merchants")
 
 
-def read_merchants_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_merchants_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
     """Read the merchant list from a headed CSV export, keeping ids as text.
 
-    No type inference runs, so an id such as ``007`` keeps its zeros.  An
-    empty name reads back as null, like a missing one.
+    By default no type inference runs, so an id such as ``007`` keeps its
+    zeros.  ``infer_types`` lets Spark infer column types first, as a plain
+    CSV read would (numeric-looking ids then lose leading zeros).  An empty
+    name reads back as null, like a missing one.
     """
-    raw = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true").csv(path)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true")
+    raw = reader.option("inferSchema", str(infer_types).lower()).csv(path)
     merchants = conform(raw, MERCHANTS_SCHEMA, "merchants")
     name = F.col("merchant_name")
     return merchants.withColumn("merchant_name", F.when(name != "", name))
