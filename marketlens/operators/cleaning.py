@@ -18,9 +18,14 @@ from marketlens.functions.columns import (
     month_start,
 )
 
-# Largest merchant dimension, in rows, that a row-level name lookup
-# broadcasts; a larger one is joined by shuffle with adaptive skew handling.
+# Largest merchant list, in rows, whose names a row-level lookup broadcasts;
+# a larger one is joined by shuffle with hot merchants salted.
 BROADCAST_DIMENSION_ROWS = 2_000_000
+# A merchant holding at least this share of all purchases is hot; there are
+# at most 1 / HOT_MERCHANT_SHARE of them.
+HOT_MERCHANT_SHARE = 0.001
+# Number of join partitions a hot merchant's purchases are spread over.
+HOT_MERCHANT_SALTS = 64
 
 
 def merchant_dimension(merchants: DataFrame) -> DataFrame:
@@ -76,6 +81,45 @@ def attach_names(
     ).drop("_name")
 
 
+def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
+    """Non-null values of ``key`` holding at least ``min_share`` of the rows
+    of ``df``; there are at most ``1 / min_share`` of them, so the list
+    returned to the driver is bounded whatever the data size."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    hot = counts.filter(F.col(key).isNotNull() & (F.col("_n") >= total * F.lit(min_share)))
+    return [row[0] for row in hot.select(key).collect()]
+
+
+def attach_names_salted(
+    df: DataFrame,
+    dimension: DataFrame,
+    hot_ids: list,
+    salts: int = HOT_MERCHANT_SALTS,
+    name_col: str = "merchant_name",
+    seed: int = 17,
+) -> DataFrame:
+    """:func:`attach_names` by shuffle join, with hot merchants salted.
+
+    Rows of the ``hot_ids`` get a random salt in ``[0, salts)`` and the
+    dimension rows of those ids are repeated once per salt, so a merchant
+    holding a large share of all rows is joined in ``salts`` tasks instead
+    of one.  Other ids keep salt 0 and join as usual.
+    """
+    is_hot = F.col("merchant_id").isin(hot_ids) if hot_ids else F.lit(False)
+    fact = df.withColumn(
+        "_salt", F.when(is_hot, F.floor(F.rand(seed) * salts).cast("int")).otherwise(F.lit(0))
+    )
+    spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    names = dimension.select(
+        "merchant_id", F.col("merchant_name").alias("_name"), F.explode(spread).alias("_salt")
+    )
+    joined = fact.join(names, ["merchant_id", "_salt"], "left")
+    return joined.withColumn(name_col, F.coalesce(F.col("_name"), F.col("merchant_id"))).drop(
+        "_name", "_salt"
+    )
+
+
 def with_buckets(df: DataFrame) -> DataFrame:
     """Fill the category and add ``month``, ``month_label`` and ``hour``.
 
@@ -111,15 +155,22 @@ CLEAN_COLUMNS = [
 def clean_purchases(
     purchases: DataFrame,
     merchants: DataFrame,
-    broadcast_max_rows: int | None = BROADCAST_DIMENSION_ROWS,
+    broadcast_max_rows: int = BROADCAST_DIMENSION_ROWS,
+    hot_share: float = HOT_MERCHANT_SHARE,
+    salts: int = HOT_MERCHANT_SALTS,
 ) -> DataFrame:
     """The clean fact shared by all reports: one row per purchase with the
     category filled, the merchant name attached and month and hour buckets.
+
+    Names are broadcast when the merchant list has at most
+    ``broadcast_max_rows`` rows.  Otherwise the lookup is a shuffle join in
+    which merchants holding at least ``hot_share`` of all purchases are
+    salted over ``salts`` tasks.
     """
-    enriched = attach_names(
-        purchases,
-        merchant_dimension(merchants),
-        broadcast_max_rows=broadcast_max_rows,
-        bound=merchants if broadcast_max_rows is not None else None,
-    )
+    dimension = merchant_dimension(merchants)
+    if merchants.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
+        enriched = attach_names(purchases, F.broadcast(dimension))
+    else:
+        hot = hot_keys(purchases.select("merchant_id"), "merchant_id", hot_share)
+        enriched = attach_names_salted(purchases, dimension, hot, salts)
     return with_buckets(enriched).select(CLEAN_COLUMNS)

@@ -177,3 +177,14 @@ def test_empty_report_still_has_header(spark, tmp_path):
     back = publish.read_csv_report(spark, str(tmp_path / "r"))
     assert back.columns == ["Category", "Revenue", "Transactions", "Avg_Ticket"]
     assert back.count() == 0
+
+
+def test_salted_lookup_equals_broadcast_lookup(spark):
+    rows = [purchase(merchant_id="HOT")] * 300 + [purchase(merchant_id=f"M{i}") for i in range(40)]
+    rows += [purchase(merchant_id=None), purchase(merchant_id="UNLISTED")]
+    listing = merchants(spark, [("HOT", "Hot shop"), ("HOT", "Another"), ("M1", "One"), ("M2", None)])
+    df = purchases(spark, rows)
+    broadcast = clean_purchases(df, listing)
+    salted = clean_purchases(df, listing, broadcast_max_rows=0, hot_share=0.1, salts=8)
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, broadcast.collect()), key=str)
+    assert salted.filter("merchant_name = 'Another'").count() == 300
