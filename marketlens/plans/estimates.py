@@ -1,6 +1,7 @@
 """Fast estimates for very large inputs.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``), which
+count small sets exactly and keep large ones within about 1%, and quantiles
 use Greenwald-Khanna summaries (``percentile_approx``); both are mergeable
 partial aggregates, so their cost does not depend on how keys are skewed.
 """
@@ -13,24 +14,25 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import percent
 from marketlens.operators.cleaning import with_buckets
 
-# Relative standard deviation of the distinct-merchant sketch: 1% keeps the
-# estimate within 5% with a wide margin (about 16k registers per city).
-DISTINCT_RSD = 0.01
+# Log2 of the HLL sketch size: 2^14 slots give a relative standard error of
+# about 0.8%, so estimates stay within 5% with a wide margin (8 KiB per city).
+DISTINCT_LG_K = 14
 # Quantile summary accuracy: rank error at most 1/10000 of the values.
 QUANTILE_ACCURACY = 10_000
 # Share of all rows, in percent, from which a merchant is a heavy hitter.
 HEAVY_HITTER_PCT = 1.0
 
 
-def approx_city_competition(purchases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_city_competition(purchases: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Per non-null city: exact rows and an estimate of distinct non-null
-    merchant ids."""
+    merchant ids (0 when the city has none)."""
+    sketch = F.hll_sketch_agg("merchant_id", lg_k)
     return (
         purchases.filter(F.col("city_id").isNotNull())
         .groupBy("city_id")
         .agg(
             F.count(F.lit(1)).alias("transactions"),
-            F.approx_count_distinct("merchant_id", rsd).cast("double").alias("merchants_estimate"),
+            F.hll_sketch_estimate(sketch).cast("double").alias("merchants_estimate"),
         )
     )
 

@@ -1,13 +1,24 @@
 """Estimates against exact answers computed by brute force in Spark."""
 
+import os
+
+import pytest
+
 from pyspark.sql import functions as F
 
 from marketlens import jobs
 from marketlens.functions.columns import filled_category
 from marketlens.sources.readers import load_tables
+from tests.conftest import data_root
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request):
+    return os.path.join(data_root(), request.param)
 
 
-def test_distinct_merchants_within_five_percent(spark, medium_dir):
+def test_distinct_merchants_within_five_percent(spark, folder):
+    medium_dir = folder
     got = {r.city_id: r for r in jobs.approx_city_competition(spark, medium_dir).collect()}
     p = load_tables(spark, medium_dir).purchases.filter(F.col("city_id").isNotNull())
     exact = p.groupBy("city_id").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("merchant_id").alias("d"))
@@ -21,7 +32,8 @@ def test_distinct_merchants_within_five_percent(spark, medium_dir):
             assert abs(got[r.city_id].merchants_estimate - r.d) <= 0.05 * r.d
 
 
-def test_quantiles_within_tolerance(spark, medium_dir):
+def test_quantiles_within_tolerance(spark, folder):
+    medium_dir = folder
     got = {r.category: r for r in jobs.ticket_size_quantiles(spark, medium_dir).collect()}
     p = load_tables(spark, medium_dir).purchases.withColumn("category", filled_category())
     values = p.filter(F.col("purchase_amount").isNotNull()).select("category", F.col("purchase_amount").cast("double").alias("v")).toPandas()
@@ -37,7 +49,8 @@ def test_quantiles_within_tolerance(spark, medium_dir):
             assert abs(est - exact) <= 0.05 * abs(exact) or abs(share - q) <= 0.01
 
 
-def test_heavy_hitters_cover_every_one_percent_merchant(spark, medium_dir):
+def test_heavy_hitters_cover_every_one_percent_merchant(spark, folder):
+    medium_dir = folder
     got = {r.merchant_id: r.share_pct for r in jobs.approx_top_merchants(spark, medium_dir).collect()}
     p = load_tables(spark, medium_dir).purchases
     total = p.count()
