@@ -10,6 +10,7 @@ from marketlens.functions.columns import (
     hour_label,
     hour_of_day,
     installment_type,
+    money,
     month_label,
     month_start,
     percent,
@@ -26,6 +27,7 @@ __all__ = [
     "hour_label",
     "hour_of_day",
     "installment_type",
+    "money",
     "month_label",
     "month_start",
     "percent",

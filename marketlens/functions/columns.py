@@ -17,6 +17,16 @@ WITH_INSTALLMENTS = "With Installments"
 WITHOUT_INSTALLMENTS = "Without Installments"
 
 
+# Type of summed amounts: a sum of decimal(18,2) values, as Spark types it.
+MONEY = "decimal(28,2)"
+
+
+def money(c: str | Column) -> Column:
+    """A re-aggregated revenue (a sum of partial sums) in the type of a
+    direct sum of amounts; it cannot exceed the direct total."""
+    return _col(c).cast(MONEY)
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import avg_ticket
+from marketlens.functions.columns import avg_ticket, money
 
 
 def sales_measures(amount: str = "purchase_amount") -> list[Column]:
@@ -28,7 +28,7 @@ def sales_measures(amount: str = "purchase_amount") -> list[Column]:
 def rollup_measures() -> list[Column]:
     """Combine rows produced by :func:`sales_measures` into coarser groups."""
     return [
-        F.sum("revenue").alias("revenue"),
+        money(F.sum("revenue")).alias("revenue"),
         F.sum("transactions").alias("transactions"),
         F.sum("amounts").alias("amounts"),
     ]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import (
     installment_type,
+    money,
     month_label,
     percent,
     ratio,
@@ -126,7 +127,7 @@ def city_competition(purchases: DataFrame) -> DataFrame:
     )
     cities = pairs.groupBy("city_id").agg(
         F.sum("n").alias("transactions"),
-        F.sum("revenue").alias("revenue"),
+        money(F.sum("revenue")).alias("revenue"),
         F.count("merchant_id").alias("merchants"),
         F.max(F.when(F.col("merchant_id").isNotNull(), F.col("n"))).alias("_top"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import percent, ratio
+from marketlens.functions.columns import money, percent, ratio
 from marketlens.operators.aggregates import rollup_measures, sales_measures
 from marketlens.operators.cleaning import attach_names, merchant_dimension, with_buckets
 from marketlens.operators.ranking import dominant_value, top_k
@@ -82,7 +82,7 @@ def merchant_monthly_revenue(purchases: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     dated = F.when(F.col("month").isNotNull(), F.col("revenue"))
-    running = F.when(F.col("month").isNotNull(), F.sum(dated).over(to_date))
+    running = F.when(F.col("month").isNotNull(), money(F.sum(dated).over(to_date)))
     return monthly.select(
         "merchant_id", "month", "revenue", "transactions", running.alias("revenue_to_date")
     )
@@ -100,7 +100,7 @@ def new_merchants_by_month(purchases: DataFrame) -> DataFrame:
     return flagged.groupBy("month").agg(
         F.count(F.lit(1)).alias("active_merchants"),
         F.count_if("_new").alias("new_merchants"),
-        F.sum(F.when(F.col("_new"), F.col("revenue"))).alias("new_merchant_revenue"),
+        money(F.sum(F.when(F.col("_new"), F.col("revenue")))).alias("new_merchant_revenue"),
     )
 
 

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import percent
+from marketlens.functions.columns import money, percent
 from marketlens.operators.cleaning import merchant_dimension
 from marketlens.sources.schemas import PURCHASE_COLUMNS
 
@@ -130,7 +130,7 @@ def shared_merchant_names(purchases: DataFrame, merchants: DataFrame) -> DataFra
     per_name = dimension.join(per_id, "merchant_id", "left").groupBy("merchant_name").agg(
         F.count(F.lit(1)).alias("id_count"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("transactions"),
-        F.sum("rev").alias("revenue"),
+        money(F.sum("rev")).alias("revenue"),
     )
     return per_name.filter(F.col("id_count") >= 2)
 

@@ -24,6 +24,7 @@ from marketlens.functions.columns import (
     WITH_INSTALLMENTS,
     hour_label,
     installment_type,
+    money,
     month_label,
     ratio,
 )
@@ -234,7 +235,7 @@ def city_performance(purchases: DataFrame) -> DataFrame:
     city = Window.partitionBy("city_id")
     ranked = by_pair.select(
         "*",
-        F.sum("revenue").over(city).alias("_city_revenue"),
+        money(F.sum("revenue").over(city)).alias("_city_revenue"),
         F.sum("transactions").over(city).alias("_city_transactions"),
         F.sum("amounts").over(city).alias("_city_amounts"),
         F.row_number()
