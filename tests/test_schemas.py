@@ -9,7 +9,6 @@ from marketlens import jobs
 
 MONEY_COLUMNS = {
     "revenue",
-    "total_sales",
     "total_revenue",
     "top_category_revenue",
     "revenue_to_date",
@@ -32,3 +31,8 @@ def test_money_columns_are_decimal_28_2(spark, small_dir, name):
     for column, kind in df.dtypes:
         if column in MONEY_COLUMNS:
             assert kind == "decimal(28,2)", (column, kind)
+
+
+def test_merchant_sales_are_decimal_but_affinity_sales_are_counts(spark, small_dir):
+    assert dict(jobs.top_merchants(spark, small_dir).dtypes)["total_sales"] == "decimal(28,2)"
+    assert dict(jobs.city_category_affinity(spark, small_dir).dtypes)["total_sales"] == "bigint"
