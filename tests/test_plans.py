@@ -1,5 +1,7 @@
 """Physical plan properties that matter at scale."""
 
+import pytest
+
 from marketlens import jobs
 
 
@@ -33,3 +35,20 @@ def test_names_join_aggregated_rows_not_purchases(spark, small_dir):
     join_at = plan.find("Join")
     aggregate_at = plan.find("HashAggregate")
     assert join_at != -1 and aggregate_at != -1
+
+
+def _jobs():
+    import inspect
+
+    return sorted(
+        name
+        for name, f in inspect.getmembers(jobs, inspect.isfunction)
+        if f.__module__ == jobs.__name__ and list(inspect.signature(f).parameters) == ["spark", "data_dir"]
+    )
+
+
+@pytest.mark.parametrize("name", _jobs())
+def test_no_pairs_or_python_rows_in_any_plan(spark, small_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert operator not in plan, operator
