@@ -72,3 +72,7 @@ def test_published_reports_keep_their_order(spark, small_dir, tmp_path):
     assert months[:3] == ["Jan 2017", "Feb 2017", "Mar 2017"]
     header = publish.read_csv_report(spark, f"{folder}/q1_top_merchants").columns
     assert header == ["Month", "City", "Merchant", "Total_Sales", "No_of_sales"]
+    import glob
+
+    for report in publish.REPORTS:
+        assert len(glob.glob(f"{folder}/{report}/part-*.csv")) == 1
