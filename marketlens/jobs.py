@@ -414,3 +414,8 @@ def merchant_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPIs per state and calendar month."""
     return market.state_month_kpis(load_tables(spark, data_dir).purchases)
+
+
+def merchant_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new merchants still buying 1, 3 and 6 months later."""
+    return merchants.merchant_retention_cohorts(load_tables(spark, data_dir).purchases)

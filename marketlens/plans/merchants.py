@@ -160,3 +160,42 @@ def merchant_churn_by_month(purchases: DataFrame) -> DataFrame:
         "active_merchants",
         F.when(F.col("month") < last, F.col("_gone")).alias("churned_merchants"),
     )
+
+
+# Months after the first purchase at which retention is measured.
+RETENTION_OFFSETS = (1, 3, 6)
+
+
+def merchant_retention_cohorts(purchases: DataFrame, offsets=RETENTION_OFFSETS) -> DataFrame:
+    """Merchants grouped by the month of their first purchase (cohort), with
+    how many of them buy again exactly ``k`` months later for each offset
+    ``k`` and that share; null when the month ``k`` after the cohort lies
+    beyond the last month with sales.
+
+    Purchases are reduced to distinct (merchant, month) pairs first; each
+    pair is tagged with its distance from the merchant's first month by a
+    window over that merchant's few months.
+    """
+    active = (
+        with_buckets(purchases)
+        .filter(F.col("merchant_id").isNotNull() & F.col("month").isNotNull())
+        .select("merchant_id", "month")
+        .distinct()
+    )
+    first = F.min("month").over(Window.partitionBy("merchant_id"))
+    aged = active.select(
+        F.col("merchant_id"),
+        first.alias("cohort_month"),
+        F.months_between("month", first).cast("int").alias("_age"),
+    )
+    last = active.agg(F.max("month")).scalar()
+    counts = aged.groupBy("cohort_month").agg(
+        F.count_if(F.col("_age") == 0).alias("merchants"),
+        *[F.count_if(F.col("_age") == k).alias(f"_n{k}") for k in offsets],
+    )
+    columns = ["cohort_month", "merchants"]
+    for k in offsets:
+        seen = F.add_months("cohort_month", k) <= last
+        columns.append(F.when(seen, F.col(f"_n{k}")).alias(f"active_after_{k}"))
+        columns.append(F.when(seen, percent(f"_n{k}", "merchants", 1)).alias(f"retention_{k}_pct"))
+    return counts.select(*columns)
