@@ -30,9 +30,7 @@ from marketlens.functions.columns import (
 )
 from marketlens.operators.aggregates import (
     kpi_summary,
-    rollup_measures,
     sales_measures,
-    with_avg_ticket,
 )
 from marketlens.operators.cleaning import attach_names, merchant_dimension, with_buckets
 from marketlens.operators.ranking import dominant_value, rank_within, top_k, top_n_per_group
