@@ -31,6 +31,7 @@ def test_segments_separate_morning_and_evening_merchants(spark):
     pm = {got[f"PM{i}"].segment for i in range(6)}
     assert len(am) == 1 and len(pm) == 1 and am != pm
     assert got["AM0"].peak_hour == 8 and got["PM0"].segment_peak_hour == 20
+    assert (got["AM0"].segment_label, got["PM0"].segment_label) == ("morning", "evening")
 
 
 def test_backtest_scores_held_out_months(spark):

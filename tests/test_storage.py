@@ -18,6 +18,7 @@ STORED = [
     "csv_report_roundtrip",
     "scan_purchases",
     "scan_merchants_csv",
+    "report_run",
 ]
 
 
