@@ -126,7 +126,9 @@ def with_buckets(df: DataFrame) -> DataFrame:
     Idempotent: a frame that already carries the buckets (such as the stored
     clean fact) is returned with the category fill only.
     """
-    columns = {"category": filled_category("category")}
+    columns = {}
+    if "category" in df.columns:
+        columns["category"] = filled_category("category")
     if "month" not in df.columns:
         columns["month"] = month_start("purchase_date")
     if "hour" not in df.columns:

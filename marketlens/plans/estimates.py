@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import percent
 from marketlens.operators.cleaning import with_buckets
+from marketlens.sources.sinks import materialize
 
 # Log2 of the HLL sketch size: 2^14 slots give a relative standard error of
 # about 0.8%, so estimates stay within 5% with a wide margin (8 KiB per city).
@@ -59,11 +60,11 @@ def approx_top_merchants(purchases: DataFrame, min_share_pct: float = HEAVY_HITT
     """Merchant ids (null id included) holding at least ``min_share_pct`` of
     all rows, with their share.
 
-    Per-id counts come from one partial aggregate; the total is the sum of
-    those counts (a scalar subquery over the same aggregate), so the shares
-    are exact, which is within any estimate's error bound.
+    Per-id counts come from one partial aggregate, checkpointed once; the
+    total is the sum of those counts, so the shares are exact, which is
+    within any estimate's error bound.
     """
-    counts = purchases.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(purchases.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("n")))
     total = counts.agg(F.sum("n")).scalar()
     shares = counts.select("merchant_id", percent("n", total, None).alias("share_pct"))
     return shares.filter(F.col("share_pct") >= min_share_pct)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import month_label, percent
 from marketlens.operators.cleaning import with_buckets
 from marketlens.operators.ranking import top_k
+from marketlens.sources.sinks import materialize
 from marketlens.plans.reports import (
     AFFINITY_MATCH,
     DEFAULT_RATE,
@@ -89,11 +90,21 @@ def installment_summary(
 
 def market_shortlist(purchases: DataFrame, n_cities: int = 3, n_categories: int = 2) -> DataFrame:
     """The ``n_cities`` cities and ``n_categories`` categories with most
-    revenue, ranked within their kind; ties by value ascending."""
+    revenue, ranked within their kind; ties by value ascending.
+
+    Both rankings come from one grouping-sets aggregate (by city and by
+    category), so purchases are scanned once.
+    """
     fact = with_buckets(purchases)
-    measures = [F.sum("purchase_amount").alias("revenue"), F.count(F.lit(1)).alias("transactions")]
-    cities = fact.filter(F.col("city_id").isNotNull()).groupBy("city_id").agg(*measures)
-    categories = fact.groupBy("category").agg(*measures)
+    totals = materialize(
+        fact.groupingSets([["city_id"], ["category"]], "city_id", "category").agg(
+            F.sum("purchase_amount").alias("revenue"),
+            F.count(F.lit(1)).alias("transactions"),
+            F.grouping_id().alias("_set"),
+        )
+    )
+    cities = totals.filter((F.col("_set") == 1) & F.col("city_id").isNotNull())
+    categories = totals.filter(F.col("_set") == 2)
     city_picks = top_k(
         cities, [F.col("revenue").desc_nulls_last(), F.col("city_id").asc()], n_cities
     ).select(

@@ -24,6 +24,7 @@ from marketlens.operators.aggregates import (
 )
 from marketlens.operators.cleaning import with_buckets
 from marketlens.operators.ranking import rank_within_split, top_n_per_group
+from marketlens.sources.sinks import materialize
 from marketlens.plans.reports import (
     UNPAID_SHARE,
     installment_segments,
@@ -146,7 +147,7 @@ def monthly_growth(purchases: DataFrame) -> DataFrame:
     The previous month is found by joining the monthly series to itself
     shifted one month, so a gap month yields a null previous revenue.
     """
-    months = (
+    months = materialize(
         with_buckets(purchases)
         .filter(F.col("month").isNotNull())
         .groupBy("month")
@@ -180,7 +181,7 @@ def hourly_revenue_share(purchases: DataFrame) -> DataFrame:
     The total, null-hour rows included, is a one-row scalar subquery; the
     running share is a window over the 24 hourly rows.
     """
-    hourly = hourly_revenue(purchases)
+    hourly = materialize(hourly_revenue(purchases))
     total = hourly.agg(F.sum("revenue")).scalar()
     zero = F.lit(0).cast("decimal(28,2)")
     full = hours_of_day(purchases.sparkSession).join(

@@ -15,6 +15,7 @@ from marketlens.functions.columns import money, percent, ratio
 from marketlens.operators.aggregates import rollup_measures, sales_measures
 from marketlens.operators.cleaning import attach_names, merchant_dimension, with_buckets
 from marketlens.operators.ranking import dominant_value, top_k
+from marketlens.sources.sinks import materialize
 
 
 def merchant_top_category(purchases: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def new_merchants_by_month(purchases: DataFrame) -> DataFrame:
 def merchant_vs_market(purchases: DataFrame) -> DataFrame:
     """Each identified merchant against its main city: its revenue, average
     ticket and share there versus the city's average ticket."""
-    pairs = purchases.groupBy("merchant_id", "city_id").agg(*sales_measures())
+    pairs = materialize(purchases.groupBy("merchant_id", "city_id").agg(*sales_measures()))
     main = dominant_value(
         pairs.filter(F.col("merchant_id").isNotNull()),
         ["merchant_id"],
@@ -142,7 +143,7 @@ def merchant_churn_by_month(purchases: DataFrame) -> DataFrame:
     """Per month with dated, identified purchases: active merchant ids and
     those of them with no purchase in the following calendar month.  The
     last month has a null churn count, since its next month is not seen."""
-    active = (
+    active = materialize(
         with_buckets(purchases)
         .filter(F.col("merchant_id").isNotNull() & F.col("month").isNotNull())
         .select("merchant_id", "month")
@@ -176,7 +177,7 @@ def merchant_retention_cohorts(purchases: DataFrame, offsets=RETENTION_OFFSETS)
     pair is tagged with its distance from the merchant's first month by a
     window over that merchant's few months.
     """
-    active = (
+    active = materialize(
         with_buckets(purchases)
         .filter(F.col("merchant_id").isNotNull() & F.col("month").isNotNull())
         .select("merchant_id", "month")

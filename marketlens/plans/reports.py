@@ -34,6 +34,7 @@ from marketlens.operators.aggregates import (
 )
 from marketlens.operators.cleaning import attach_names, merchant_dimension, with_buckets
 from marketlens.operators.ranking import dominant_value, rank_within, top_k, top_n_per_group
+from marketlens.sources.sinks import materialize
 
 # Profit model of installment sales: share of revenue kept as gross profit,
 # expected default rate and the share of a defaulted sale left unpaid.
@@ -154,14 +155,16 @@ def city_category_affinity(
     dominant category of their main city.
 
     All ``*_sales`` columns are row counts.  One aggregate by (merchant,
-    city, category) feeds every branch; only the ``k`` chosen ids (a
+    city, category), computed once and checkpointed, feeds every branch; only the ``k`` chosen ids (a
     broadcast of at most ``k`` rows) are ranked for city and category, while
     the city's dominant category counts every row, null ids included.  The
     null id competes for a slot unless ``exclude_null_merchant``; it and any
     merchant whose main city is null get no row.
     """
-    counts = with_buckets(purchases).groupBy("merchant_id", "city_id", "category").agg(
-        F.count(F.lit(1)).alias("n")
+    counts = materialize(
+        with_buckets(purchases)
+        .groupBy("merchant_id", "city_id", "category")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     totals = counts.groupBy("merchant_id").agg(F.sum("n").alias("total_sales"))
     if exclude_null_merchant:

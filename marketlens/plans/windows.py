@@ -14,6 +14,7 @@ from marketlens.functions.columns import percent, ratio
 from marketlens.operators.cleaning import with_buckets
 from marketlens.operators.hours import broadcast_window_hours
 from marketlens.plans.market import hourly_revenue, hours_of_day
+from marketlens.sources.sinks import materialize
 
 
 def _zero():
@@ -31,7 +32,7 @@ def _full_day(hourly: DataFrame) -> DataFrame:
 def operating_windows(purchases: DataFrame, windows: DataFrame) -> DataFrame:
     """Per candidate window: covered hours, revenue, share of all revenue
     (null-hour rows in the total), revenue per open hour and both ranks."""
-    hourly = hourly_revenue(purchases)
+    hourly = materialize(hourly_revenue(purchases))
     total = hourly.agg(F.sum("revenue")).scalar()
     covered = broadcast_window_hours(windows).join(_full_day(hourly), "hour")
     per_window = covered.groupBy("window_name", "open_hour", "close_hour", "hours").agg(
@@ -63,7 +64,7 @@ def city_operating_windows(purchases: DataFrame, windows: DataFrame) -> DataFram
     Every city gets all 24 hours (generated per city with ``explode``, 0
     revenue when none), so every (city, window) pair has a row.
     """
-    per_hour = (
+    per_hour = materialize(
         with_buckets(purchases)
         .filter(F.col("city_id").isNotNull())
         .groupBy("city_id", "hour")
@@ -102,7 +103,7 @@ def best_operating_window(purchases: DataFrame) -> DataFrame:
     (start, length) blocks are generated from it and summed with array
     functions, independent of the data size.
     """
-    hourly = hourly_revenue(purchases)
+    hourly = materialize(hourly_revenue(purchases))
     total = hourly.agg(F.sum("revenue")).scalar()
     day = _full_day(hourly).agg(
         F.transform(

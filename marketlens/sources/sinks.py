@@ -41,6 +41,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    Used for an aggregate that a plan reads several times (in joins, windows
+    or scalar subqueries): the purchases behind it are scanned once, and the
+    lineage is cut, so a lost executor never forces the scan again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/marketlens/{job}/{uuid.uuid4().hex}"

@@ -52,3 +52,29 @@ def test_no_pairs_or_python_rows_in_any_plan(spark, small_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert operator not in plan, operator
+
+
+# Jobs allowed a second read of purchases: the fingerprint pass before the
+# exact grouping, and the overlap check that reads the small late batch twice.
+SECOND_READ = {"duplicate_purchase_rows", "late_batch_overlap"}
+# Jobs that store or publish tables run several Spark jobs by design.
+STORING = {
+    "report_run",
+    "clean_transactions",
+    "late_batch_merge",
+    "incremental_kpi_refresh",
+    "purchase_validation",
+    "published_city_report",
+    "csv_report_roundtrip",
+    "scan_merchants_csv",
+    "merchant_dimension",
+}
+
+
+@pytest.mark.parametrize("name", [n for n in _jobs() if n not in SECOND_READ | STORING])
+def test_purchases_are_read_once(spark, small_dir, name):
+    df = getattr(jobs, name)(spark, small_dir)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan()
+    final = plan.executedPlan() if "AdaptiveSparkPlan" in plan.getClass().getName() else plan
+    assert final.toString().count("purchases.parquet") <= 1
