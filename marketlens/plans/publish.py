@@ -43,11 +43,12 @@ CLEAN_SCHEMA = T.StructType(
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the input yields fewer partitions
-    than there are cores (a few large files); inputs with enough files are
-    left as they are, so large inputs never pay an extra shuffle."""
+    """Spread rows over the cluster when the input has fewer files than
+    there are cores (a few large files, possibly of one row group each);
+    inputs with enough files are left as they are, so large inputs never pay
+    an extra shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 
