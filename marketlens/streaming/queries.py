@@ -20,7 +20,6 @@ from marketlens.functions.columns import (
 )
 from marketlens.operators.aggregates import avg_ticket, sales_measures
 from marketlens.operators.cleaning import (
-    BROADCAST_DIMENSION_ROWS,
     CLEAN_COLUMNS,
     attach_names,
     merchant_dimension,
@@ -28,9 +27,10 @@ from marketlens.operators.cleaning import (
 )
 from marketlens.operators.incremental import AdditiveTable, upsert
 from marketlens.operators.ranking import top_n_per_group
-from marketlens.plans.publish import read_clean_fact
+from marketlens.plans.publish import CLEAN_SCHEMA, read_clean_fact
 from marketlens.plans.reports import with_profit
 from marketlens.sources.schemas import PURCHASES_SCHEMA
+from marketlens.sources.sinks import materialize
 from marketlens.sources.storage import path_exists
 
 
@@ -75,21 +75,33 @@ def run_ingest(
     """Clean each arriving purchase and append it to the clean fact at
     ``output``.
 
-    The merchant dimension is a static table joined to the stream; the
-    Parquet file sink commits each batch in its own log, so a batch replayed
-    after a stop is never appended twice.
+    The deduplicated merchant dimension is computed once per start and
+    checkpointed.  Each micro-batch then looks up names only for its own
+    merchant ids (a semi-join that adaptive execution broadcasts when the
+    batch is small), so the dimension is never shuffled whole, and hot
+    merchants are split by adaptive skew handling.  Every batch is written
+    to its own ``batch_id=<n>`` folder by dynamic partition overwrite: a
+    batch replayed after a stop rewrites the same folder, so no row is lost
+    or doubled.
     """
     stream = purchase_stream(spark, source, max_files_per_trigger, pattern)
-    dimension = merchant_dimension(merchants)
-    clean = with_buckets(
-        attach_names(stream, dimension, broadcast_max_rows=BROADCAST_DIMENSION_ROWS, bound=merchants)
-    ).select(CLEAN_COLUMNS)
-    _run(
-        clean.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", output)
-        .outputMode("append")
-    )
+    dimension = materialize(merchant_dimension(merchants))
+
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        ids = batch.select("merchant_id").distinct()
+        names = dimension.join(ids, "merchant_id", "left_semi")
+        clean = with_buckets(attach_names(batch, names)).select(CLEAN_COLUMNS)
+        (
+            clean.withColumn("batch_id", F.lit(epoch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(output)
+        )
+
+    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append))
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], CLEAN_SCHEMA)
     return read_clean_fact(spark, output)
 
 

@@ -78,3 +78,27 @@ def test_watermark_drops_rows_behind_it(spark, tmp_path):
     months = {r.month.isoformat(): float(r.revenue) for r in result.collect()}
     assert months["2017-01-01"] == 10.0
     assert months["2017-02-01"] == 5.0
+
+
+REPLAYED = ["streaming_purchase_ingest", "streaming_city_kpis", "streaming_top_merchants"]
+
+
+@pytest.mark.parametrize("name", REPLAYED)
+def test_replayed_batch_is_not_counted_twice(spark, small_dir, arrivals, name):
+    first, second = arrivals
+    root = tempfile.mkdtemp(prefix=f"replay-{name}-")
+    source, checkpoint, output = f"{root}/source", f"{root}/checkpoint", f"{root}/output"
+    merchants = load_tables(spark, small_dir).merchants
+    run = CASES[name]
+    _deliver(first + second, source)
+    run(spark, source, merchants, checkpoint, output)
+    # Forget that the last batch committed, as after a crash between the
+    # sink's write and the commit record; the restart replays that batch.
+    commits = sorted(glob.glob(f"{checkpoint}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    last = os.path.basename(commits[-1])
+    os.remove(commits[-1])
+    checksum = f"{checkpoint}/commits/.{last}.crc"
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    result = run(spark, source, merchants, checkpoint, output)
+    assert_same_rows(result, sql.statement(name), small_dir)
