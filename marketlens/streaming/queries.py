@@ -1,8 +1,9 @@
 """Streaming queries over purchase files.
 
-Every ``run_*`` function starts a query on ``source`` (a purchase file or a
-folder that receives them), processes everything available, stops, and
-returns the published table as a batch DataFrame.  Calling it again with the
+Every ``run_*`` function starts a query on ``source`` (a folder that
+receives purchase files, optionally filtered by a file-name ``pattern``),
+processes everything available, stops, and returns the published table as
+a batch DataFrame.  Calling it again with the
 same checkpoint resumes from the last committed batch.
 """
 
