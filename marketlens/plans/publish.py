@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -226,10 +226,15 @@ def _is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def _publish_one(fact: DataFrame, report: str, path: str, resume: bool) -> tuple[str, int]:
+    """Write one report and return its row count.  A fresh write counts its
+    rows while writing (an observed metric, no second job); a report kept
+    from a stopped run is counted from its file."""
     spark = fact.sparkSession
-    if not (resume and _is_complete(spark, path)):
-        write_csv_report(REPORTS[report](fact), path)
-    return report, read_csv_report(spark, path).count()
+    if resume and _is_complete(spark, path):
+        return report, read_csv_report(spark, path).count()
+    written = Observation(f"rows_{report}")
+    write_csv_report(REPORTS[report](fact).observe(written, F.count(F.lit(1)).alias("rows")), path)
+    return report, int(written.get["rows"])
 
 
 def publish_reports(
