@@ -1,4 +1,7 @@
-"""Builders of small hand-made purchase and merchant frames."""
+"""Builders of small hand-made purchase and merchant frames.
+
+Every row built here is made up for the tests.
+"""
 
 from __future__ import annotations
 
