@@ -84,7 +84,7 @@ def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
 # --- display forms of the nine reports -------------------------------------
 
 
-def _top_merchants_display(fact: DataFrame) -> DataFrame:
+def _top_merchants_display(fact: DataFrame, sets: dict) -> DataFrame:
     ranked = reports.top_merchants(fact).orderBy(
         F.col("month").asc_nulls_last(), F.col("city_id").asc_nulls_last(), "rank"
     )
@@ -98,7 +98,7 @@ def _top_merchants_display(fact: DataFrame) -> DataFrame:
     return format_thousands(out, "Total_Sales", "No_of_sales")
 
 
-def _state_average_display(fact: DataFrame) -> DataFrame:
+def _state_average_display(fact: DataFrame, sets: dict) -> DataFrame:
     out = reports.merchant_state_average(fact).select(
         F.col("merchant").alias("Merchant"),
         F.col("state_id").alias("State_ID"),
@@ -107,13 +107,13 @@ def _state_average_display(fact: DataFrame) -> DataFrame:
     return format_thousands(out, "Average_Amount")
 
 
-def _top_hours_display(fact: DataFrame) -> DataFrame:
+def _top_hours_display(fact: DataFrame, sets: dict) -> DataFrame:
     return reports.top_hours(fact).select(
         F.col("product_category").alias("Product_Category"), F.col("hour").alias("Hour")
     )
 
 
-def _affinity_display(fact: DataFrame) -> DataFrame:
+def _affinity_display(fact: DataFrame, sets: dict) -> DataFrame:
     return format_thousands(
         reports.city_category_affinity(fact),
         "total_sales",
@@ -123,8 +123,9 @@ def _affinity_display(fact: DataFrame) -> DataFrame:
     )
 
 
-def _cities_display(fact: DataFrame) -> DataFrame:
-    return city_report_display(reports.city_performance(fact))
+def _cities_display(fact: DataFrame, sets: dict) -> DataFrame:
+    pairs = sets["city_category"].filter(F.col("city_id").isNotNull())
+    return city_report_display(reports.city_performance_from(pairs))
 
 
 def city_report_display(cities: DataFrame) -> DataFrame:
@@ -154,12 +155,12 @@ def category_report_display(categories: DataFrame) -> DataFrame:
     return format_thousands(out, "Revenue", "Transactions", "Avg_Ticket")
 
 
-def _categories_display(fact: DataFrame) -> DataFrame:
-    return category_report_display(reports.category_performance(fact))
+def _categories_display(fact: DataFrame, sets: dict) -> DataFrame:
+    return category_report_display(reports.category_performance_from(sets["category"]))
 
 
-def _seasonality_display(fact: DataFrame) -> DataFrame:
-    out = reports.monthly_seasonality(fact).select(
+def _seasonality_display(fact: DataFrame, sets: dict) -> DataFrame:
+    out = reports.monthly_seasonality_from(sets["month"]).select(
         F.col("month_label").alias("Month"),
         F.col("revenue").alias("Revenue"),
         F.col("transactions").alias("Transactions"),
@@ -168,8 +169,8 @@ def _seasonality_display(fact: DataFrame) -> DataFrame:
     return format_thousands(out, "Revenue", "Transactions", "Avg_Ticket")
 
 
-def _hours_display(fact: DataFrame) -> DataFrame:
-    out = reports.hourly_profile(fact).select(
+def _hours_display(fact: DataFrame, sets: dict) -> DataFrame:
+    out = reports.hourly_profile_from(sets["hour"]).select(
         F.col("hour").alias("Hour"),
         F.col("revenue").alias("Revenue"),
         F.col("transactions").alias("Transactions"),
@@ -178,8 +179,8 @@ def _hours_display(fact: DataFrame) -> DataFrame:
     return format_thousands(out, "Revenue", "Transactions", "Avg_Ticket")
 
 
-def _installments_display(fact: DataFrame) -> DataFrame:
-    out = reports.installment_profitability(fact).select(
+def _installments_display(fact: DataFrame, sets: dict) -> DataFrame:
+    out = reports.installment_profitability_from(sets["installment_type"]).select(
         F.col("installment_type").alias("Installment_Type"),
         F.col("transactions").alias("Transactions"),
         F.col("total_revenue").alias("Total_Revenue"),
@@ -195,7 +196,8 @@ def _installments_display(fact: DataFrame) -> DataFrame:
 
 
 # Report folder names and the display plan of each, in publishing order.
-REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+# Each plan takes the clean fact and the shared KPI aggregates.
+REPORTS: dict[str, Callable[[DataFrame, dict], DataFrame]] = {
     "q1_top_merchants": _top_merchants_display,
     "q2_avg_by_state": _state_average_display,
     "q3_top_hours": _top_hours_display,
@@ -209,6 +211,15 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 MANIFEST_SCHEMA = "report string, row_count bigint"
 
+# Reports built from the shared grouping-sets aggregate of the KPI groupings.
+KPI_REPORTS = {
+    "q5_cities_analysis",
+    "q5_recommended_categories",
+    "q5_seasonality",
+    "q5_recommended_hours",
+    "q5_installment_analysis",
+}
+
 
 def default_run_id(now: dt.datetime | None = None) -> str:
     """``YYYYMMDD_HHMMSS`` of the start time."""
@@ -225,15 +236,12 @@ def _is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/_SUCCESS")
 
 
-def _publish_one(fact: DataFrame, report: str, path: str, resume: bool) -> tuple[str, int]:
-    """Write one report and return its row count.  A fresh write counts its
-    rows while writing (an observed metric, no second job); a report kept
-    from a stopped run is counted from its file."""
-    spark = fact.sparkSession
-    if resume and _is_complete(spark, path):
-        return report, read_csv_report(spark, path).count()
+def _publish_one(fact: DataFrame, sets: dict, report: str, path: str) -> tuple[str, int]:
+    """Write one report, counting its rows while writing (an observed
+    metric, no second job)."""
     written = Observation(f"rows_{report}")
-    write_csv_report(REPORTS[report](fact).observe(written, F.count(F.lit(1)).alias("rows")), path)
+    plan = REPORTS[report](fact, sets).observe(written, F.count(F.lit(1)).alias("rows"))
+    write_csv_report(plan, path)
     return report, int(written.get["rows"])
 
 
@@ -251,10 +259,12 @@ def publish_reports(
     report names.
 
     The clean fact is stored once under ``<root>/_progress`` and every
-    report reads it.  Reports are independent Spark jobs, submitted from
+    report reads it; the five KPI reports share one grouping-sets aggregate
+    of it.  Reports are independent Spark jobs, submitted from
     ``parallelism`` threads so that small final stages share the cluster.
-    With ``resume``, reports whose write committed are kept and every other
-    report is (re)written with overwrite, never append.
+    With ``resume``, reports whose write committed are kept (and counted
+    from their files) and every other report is (re)written with overwrite,
+    never append.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -267,10 +277,14 @@ def publish_reports(
     else:
         fact = store_clean_fact(purchases, merchants, clean_path)
     names = [r for r in REPORTS if only is None or r in only]
+    kept = {r for r in names if resume and _is_complete(spark, f"{folder}/{r}")}
+    todo = [r for r in names if r not in kept]
+    sets = reports.kpi_sets(fact) if KPI_REPORTS.intersection(todo) else {}
+    counts = {r: read_csv_report(spark, f"{folder}/{r}").count() for r in kept}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(_publish_one, fact, r, f"{folder}/{r}", resume) for r in names]
-        manifest = [f.result() for f in futures]
-    return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
+        futures = [pool.submit(_publish_one, fact, sets, r, f"{folder}/{r}") for r in todo]
+        counts.update(f.result() for f in futures)
+    return spark.createDataFrame([(r, counts[r]) for r in names], MANIFEST_SCHEMA)
 
 
 def resume_reports(purchases: DataFrame, merchants: DataFrame, root: str, run_id: str) -> DataFrame:

@@ -30,7 +30,9 @@ from marketlens.functions.columns import (
 )
 from marketlens.operators.aggregates import (
     kpi_summary,
+    sales_by,
     sales_measures,
+    with_avg_ticket,
 )
 from marketlens.operators.cleaning import attach_names, merchant_dimension, with_buckets
 from marketlens.operators.ranking import dominant_value, rank_within, top_k, top_n_per_group
@@ -221,18 +223,22 @@ def city_category_affinity(
 
 def city_performance(purchases: DataFrame) -> DataFrame:
     """Revenue, transactions and avg_ticket per non-null city, with the
-    city's most frequent category and that category's count and revenue.
-
-    One aggregate by (city, category) feeds one window per city that both
-    totals the city and picks its top category, so purchases are scanned
-    and shuffled once and no join is needed.
-    """
+    city's most frequent category and that category's count and revenue."""
     by_pair = (
         with_buckets(purchases)
         .filter(F.col("city_id").isNotNull())
         .groupBy("city_id", "category")
         .agg(*sales_measures())
     )
+    return city_performance_from(by_pair)
+
+
+def city_performance_from(by_pair: DataFrame) -> DataFrame:
+    """City performance from sales measures per (non-null city, category).
+
+    One window per city both totals the city and picks its top category, so
+    the aggregate is shuffled once and no join is needed.
+    """
     city = Window.partitionBy("city_id")
     ranked = by_pair.select(
         "*",
@@ -256,8 +262,13 @@ def city_performance(purchases: DataFrame) -> DataFrame:
 
 def category_performance(purchases: DataFrame) -> DataFrame:
     """Revenue, transactions and avg_ticket per filled category."""
+    return category_performance_from(sales_by(with_buckets(purchases), ["category"]))
+
+
+def category_performance_from(by_category: DataFrame) -> DataFrame:
+    """Category performance from sales measures per category."""
     return (
-        kpi_summary(with_buckets(purchases), ["category"])
+        with_avg_ticket(by_category)
         .select("category", "revenue", "transactions", "avg_ticket")
         .orderBy(F.col("revenue").desc_nulls_last(), "category")
     )
@@ -266,20 +277,62 @@ def category_performance(purchases: DataFrame) -> DataFrame:
 def monthly_seasonality(purchases: DataFrame) -> DataFrame:
     """Revenue, transactions and avg_ticket per calendar month, ordered by
     month (not by label); null dates form a null-month row."""
-    kpis = kpi_summary(with_buckets(purchases), ["month"])
-    return kpis.select(
+    return monthly_seasonality_from(sales_by(with_buckets(purchases), ["month"]))
+
+
+def monthly_seasonality_from(by_month: DataFrame) -> DataFrame:
+    """Monthly seasonality from sales measures per month."""
+    return with_avg_ticket(by_month).select(
         "month", month_label("month").alias("month_label"), "revenue", "transactions", "avg_ticket"
     ).orderBy(F.col("month").asc_nulls_last())
 
 
 def hourly_profile(purchases: DataFrame) -> DataFrame:
     """Revenue, transactions and avg_ticket per hour of the day."""
-    kpis = kpi_summary(with_buckets(purchases), ["hour"])
-    return kpis.select("hour", "revenue", "transactions", "avg_ticket").orderBy(
+    return hourly_profile_from(sales_by(with_buckets(purchases), ["hour"]))
+
+
+def hourly_profile_from(by_hour: DataFrame) -> DataFrame:
+    """Hourly profile from sales measures per hour."""
+    return with_avg_ticket(by_hour).select("hour", "revenue", "transactions", "avg_ticket").orderBy(
         F.col("hour").asc_nulls_last()
     )
 
 
+# Groupings behind the five KPI reports, computed together by kpi_sets.
+KPI_SETS = {
+    "city_category": ("city_id", "category"),
+    "category": ("category",),
+    "month": ("month",),
+    "hour": ("hour",),
+    "installment_type": ("installment_type",),
+}
+_KPI_KEYS = ("city_id", "category", "month", "hour", "installment_type")
+
+
+def kpi_sets(purchases: DataFrame) -> dict[str, DataFrame]:
+    """Sales measures for every grouping in ``KPI_SETS`` from one
+    grouping-sets aggregate, computed once and checkpointed.
+
+    The five KPI reports of a report run then share a single scan of the
+    clean fact instead of scanning it once each; ``grouping_id`` tells the
+    groupings apart, so null keys stay ordinary group values.
+    """
+    fact = with_buckets(purchases).withColumn("installment_type", installment_type("installments"))
+    combined = materialize(
+        fact.groupingSets([list(keys) for keys in KPI_SETS.values()], *_KPI_KEYS).agg(
+            *sales_measures(), F.grouping_id().alias("_set")
+        )
+    )
+    sets = {}
+    for name, keys in KPI_SETS.items():
+        rolled_up = sum(1 << (len(_KPI_KEYS) - 1 - i) for i, key in enumerate(_KPI_KEYS) if key not in keys)
+        sets[name] = combined.filter(F.col("_set") == rolled_up).select(
+            *keys, "revenue", "transactions", "amounts"
+        )
+    return sets
+
+
 def with_profit(
     df: DataFrame,
     margin: float | Column = MARGIN,
@@ -329,7 +382,18 @@ def installment_profitability(
     The default loss is charged once on gross profit, whatever the number
     of installments.
     """
-    segments = installment_segments(purchases).withColumn(
+    segments = installment_segments(purchases).withColumnRenamed("total_revenue", "revenue")
+    return installment_profitability_from(segments, margin, default_rate, unpaid_share)
+
+
+def installment_profitability_from(
+    by_type: DataFrame,
+    margin: float = MARGIN,
+    default_rate: float = DEFAULT_RATE,
+    unpaid_share: float = UNPAID_SHARE,
+) -> DataFrame:
+    """Installment profitability from sales measures per installment type."""
+    segments = by_type.withColumnRenamed("revenue", "total_revenue").withColumn(
         "avg_ticket", ratio("total_revenue", "amounts")
     )
     return with_profit(segments, margin, default_rate, unpaid_share).select(

@@ -76,3 +76,23 @@ def test_published_reports_keep_their_order(spark, small_dir, tmp_path):
 
     for report in publish.REPORTS:
         assert len(glob.glob(f"{folder}/{report}/part-*.csv")) == 1
+
+
+def test_shared_kpi_sets_give_the_standalone_reports(spark):
+    import os
+
+    from tests.conftest import data_root
+
+    p = load_tables(spark, os.path.join(data_root(), "odd")).purchases
+    sets = reports.kpi_sets(p)
+    pairs = sets["city_category"].filter(F.col("city_id").isNotNull())
+    cases = [
+        (reports.city_performance(p), reports.city_performance_from(pairs)),
+        (reports.category_performance(p), reports.category_performance_from(sets["category"])),
+        (reports.monthly_seasonality(p), reports.monthly_seasonality_from(sets["month"])),
+        (reports.hourly_profile(p), reports.hourly_profile_from(sets["hour"])),
+        (reports.installment_profitability(p), reports.installment_profitability_from(sets["installment_type"])),
+    ]
+    for alone, shared in cases:
+        assert shared.dtypes == alone.dtypes
+        assert shared.collect() == alone.collect()
