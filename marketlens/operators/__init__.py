@@ -1,2 +1,45 @@
 """Reusable DataFrame operators: cleaning, aggregation, ranking, hour windows
 and partition-wise merges of stored tables."""
+
+from marketlens.operators.aggregates import kpi_summary, rollup_measures, sales_by, sales_measures
+from marketlens.operators.cleaning import (
+    attach_names,
+    attach_names_salted,
+    bounded_broadcast,
+    clean_purchases,
+    hot_keys,
+    merchant_dimension,
+    with_buckets,
+)
+from marketlens.operators.hours import covers, window_hours
+from marketlens.operators.incremental import AdditiveTable, upsert
+from marketlens.operators.ranking import (
+    dominant_value,
+    rank_within,
+    rank_within_split,
+    top_k,
+    top_n_per_group,
+)
+
+__all__ = [
+    "AdditiveTable",
+    "attach_names",
+    "attach_names_salted",
+    "bounded_broadcast",
+    "clean_purchases",
+    "covers",
+    "dominant_value",
+    "hot_keys",
+    "kpi_summary",
+    "merchant_dimension",
+    "rank_within",
+    "rank_within_split",
+    "rollup_measures",
+    "sales_by",
+    "sales_measures",
+    "top_k",
+    "top_n_per_group",
+    "upsert",
+    "window_hours",
+    "with_buckets",
+]

@@ -188,3 +188,13 @@ def test_salted_lookup_equals_broadcast_lookup(spark):
     salted = clean_purchases(df, listing, broadcast_max_rows=0, hot_share=0.1, salts=8)
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, broadcast.collect()), key=str)
     assert salted.filter("merchant_name = 'Another'").count() == 300
+
+
+def test_hot_keys_are_bounded_by_their_share(spark):
+    from marketlens.operators.cleaning import hot_keys
+
+    rows = [purchase(merchant_id="HOT")] * 50 + [purchase(merchant_id=f"M{i}") for i in range(50)]
+    rows += [purchase(merchant_id=None)] * 60
+    df = purchases(spark, rows)
+    assert hot_keys(df, "merchant_id", 0.2) == ["HOT"]
+    assert len(hot_keys(df, "merchant_id", 0.001)) <= 1000
