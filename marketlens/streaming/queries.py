@@ -112,12 +112,26 @@ def run_ingest(
 def _publish_complete(
     aggregate: DataFrame, checkpoint: str, output: str, finish: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Keep ``aggregate`` in the checkpoint's state store and overwrite the
-    published table with its full, finished result after every batch.  A
-    replayed batch rewrites the same table, so publishing is idempotent."""
+    """Keep ``aggregate`` in the checkpoint's state store and publish its
+    full, finished result after every batch.
+
+    Versions alternate between two slot folders (``slot=<epoch % 2>``) and
+    carry their epoch; each is written by dynamic partition overwrite, which
+    swaps in the slot folder at commit, so readers of
+    :func:`read_published` always see the last complete version while the
+    next one is written.  A replayed batch rewrites its own slot.
+    """
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(output)
+        version = finish(batch).withColumns(
+            {"_epoch": F.lit(epoch_id).cast("long"), "_slot": F.lit(epoch_id % 2).cast("int")}
+        )
+        (
+            version.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_slot")
+            .parquet(output)
+        )
 
     _run(
         aggregate.writeStream.outputMode("complete")
@@ -126,6 +140,14 @@ def _publish_complete(
     )
 
 
+def read_published(spark: SparkSession, output: str) -> DataFrame:
+    """The latest complete version of a table published by a streaming
+    query (the rows of the highest epoch)."""
+    stored = spark.read.parquet(output)
+    latest = stored.agg(F.max("_epoch")).scalar()
+    return stored.filter(F.col("_epoch") == latest).drop("_epoch", "_slot")
+
+
 def _kpis(batch: DataFrame, keys: list[str]) -> DataFrame:
     return batch.select(
         *keys, "revenue", "transactions", avg_ticket("revenue", "amounts").alias("avg_ticket")
@@ -140,7 +162,7 @@ def run_city_kpis(
     stream = purchase_stream(spark, source, max_files_per_trigger, pattern)
     aggregate = stream.filter(F.col("city_id").isNotNull()).groupBy("city_id").agg(*sales_measures())
     _publish_complete(aggregate, checkpoint, output, lambda b: _kpis(b, ["city_id"]))
-    return spark.read.parquet(output)
+    return read_published(spark, output)
 
 
 def run_hourly_profile(
@@ -151,7 +173,7 @@ def run_hourly_profile(
     stream = with_buckets(purchase_stream(spark, source, max_files_per_trigger, pattern))
     aggregate = stream.groupBy("hour").agg(*sales_measures())
     _publish_complete(aggregate, checkpoint, output, lambda b: _kpis(b, ["hour"]))
-    return spark.read.parquet(output)
+    return read_published(spark, output)
 
 
 def run_monthly_seasonality(
@@ -169,7 +191,7 @@ def run_monthly_seasonality(
         )
 
     _publish_complete(aggregate, checkpoint, output, finish)
-    return spark.read.parquet(output)
+    return read_published(spark, output)
 
 
 def run_installment_profitability(
@@ -196,7 +218,7 @@ def run_installment_profitability(
         )
 
     _publish_complete(aggregate, checkpoint, output, finish)
-    return spark.read.parquet(output)
+    return read_published(spark, output)
 
 
 def run_hourly_revenue_windows(
@@ -219,7 +241,7 @@ def run_hourly_revenue_windows(
         return batch.select(F.col("window.start").alias("window_start"), "revenue", "transactions")
 
     _publish_complete(aggregate, checkpoint, output, finish)
-    return spark.read.parquet(output)
+    return read_published(spark, output)
 
 
 # --- top merchants ----------------------------------------------------------------

@@ -102,3 +102,13 @@ def test_replayed_batch_is_not_counted_twice(spark, small_dir, arrivals, name):
         os.remove(checksum)
     result = run(spark, source, merchants, checkpoint, output)
     assert_same_rows(result, sql.statement(name), small_dir)
+
+
+def test_published_versions_stay_bounded(spark, small_dir, arrivals):
+    first, second = arrivals
+    root = tempfile.mkdtemp(prefix="versions-")
+    source, checkpoint, output = f"{root}/source", f"{root}/checkpoint", f"{root}/output"
+    _deliver(first + second, source)
+    result = queries.run_city_kpis(spark, source, checkpoint, output, 2)
+    assert len(glob.glob(f"{output}/_slot=*")) == 2
+    assert_same_rows(result, sql.statement("streaming_city_kpis"), small_dir)
