@@ -140,6 +140,15 @@ def _publish_complete(
     )
 
 
+def _published(aggregate: DataFrame, output: str, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The published table, or an empty one with its columns when no batch
+    has run yet (no files have arrived)."""
+    spark = aggregate.sparkSession
+    if path_exists(spark, output):
+        return read_published(spark, output)
+    return finish(spark.createDataFrame([], aggregate.schema))
+
+
 def read_published(spark: SparkSession, output: str) -> DataFrame:
     """The latest complete version of a table published by a streaming
     query (the rows of the highest epoch)."""
@@ -161,8 +170,12 @@ def run_city_kpis(
     """Running revenue, transactions and average ticket per non-null city."""
     stream = purchase_stream(spark, source, max_files_per_trigger, pattern)
     aggregate = stream.filter(F.col("city_id").isNotNull()).groupBy("city_id").agg(*sales_measures())
-    _publish_complete(aggregate, checkpoint, output, lambda b: _kpis(b, ["city_id"]))
-    return read_published(spark, output)
+
+    def finish(batch: DataFrame) -> DataFrame:
+        return _kpis(batch, ["city_id"])
+
+    _publish_complete(aggregate, checkpoint, output, finish)
+    return _published(aggregate, output, finish)
 
 
 def run_hourly_profile(
@@ -172,8 +185,12 @@ def run_hourly_profile(
     """Running KPIs per hour of the day, null hour included."""
     stream = with_buckets(purchase_stream(spark, source, max_files_per_trigger, pattern))
     aggregate = stream.groupBy("hour").agg(*sales_measures())
-    _publish_complete(aggregate, checkpoint, output, lambda b: _kpis(b, ["hour"]))
-    return read_published(spark, output)
+
+    def finish(batch: DataFrame) -> DataFrame:
+        return _kpis(batch, ["hour"])
+
+    _publish_complete(aggregate, checkpoint, output, finish)
+    return _published(aggregate, output, finish)
 
 
 def run_monthly_seasonality(
@@ -191,7 +208,7 @@ def run_monthly_seasonality(
         )
 
     _publish_complete(aggregate, checkpoint, output, finish)
-    return read_published(spark, output)
+    return _published(aggregate, output, finish)
 
 
 def run_installment_profitability(
@@ -218,7 +235,7 @@ def run_installment_profitability(
         )
 
     _publish_complete(aggregate, checkpoint, output, finish)
-    return read_published(spark, output)
+    return _published(aggregate, output, finish)
 
 
 def run_hourly_revenue_windows(
@@ -241,7 +258,7 @@ def run_hourly_revenue_windows(
         return batch.select(F.col("window.start").alias("window_start"), "revenue", "transactions")
 
     _publish_complete(aggregate, checkpoint, output, finish)
-    return read_published(spark, output)
+    return _published(aggregate, output, finish)
 
 
 # --- top merchants ----------------------------------------------------------------

@@ -112,3 +112,11 @@ def test_published_versions_stay_bounded(spark, small_dir, arrivals):
     result = queries.run_city_kpis(spark, source, checkpoint, output, 2)
     assert len(glob.glob(f"{output}/_slot=*")) == 2
     assert_same_rows(result, sql.statement("streaming_city_kpis"), small_dir)
+
+
+def test_empty_source_publishes_an_empty_table(spark, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    result = queries.run_city_kpis(spark, str(source), str(tmp_path / "ck"), str(tmp_path / "out"))
+    assert result.columns == ["city_id", "revenue", "transactions", "avg_ticket"]
+    assert result.count() == 0
