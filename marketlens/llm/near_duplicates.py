@@ -30,6 +30,9 @@ BANDS, ROWS = 25, 5
 #: not compared exactly; with 125 registers it is more than five standard errors.
 MARGIN = 0.2
 
+#: Bytes of text that are signed at once; arrivals take many times their size.
+SIGNED_BYTES = 1 << 20
+
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -76,7 +79,7 @@ def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def signature(texts: pa.Array) -> pa.Array:
     """Band keys and one byte of each register; both null for a text without words."""
     bands, sketches = [], []
-    for part in text_slices(texts):
+    for part in text_slices(texts, SIGNED_BYTES):
         row, key, weight = weighted_shingles(part)
         found = prob_min_hash(row, key, weight, len(part), BANDS * ROWS)
         band = np.zeros((len(part), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
