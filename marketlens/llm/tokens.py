@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from marketlens.llm.words import SPACE, prefix_hashes, span_hashes, text_bytes
 VOCABULARY = "byte_bpe_50k.json"
 
 #: Pieces whose ids a task keeps; beyond it starts afresh.
-KEPT_PIECES = 300_000
+KEPT_PIECES = 1_000_000
 
 #: Texts with white space outside ASCII or with a special token are tokenized whole.
 _WHOLE = "[\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]|<\\|endoftext\\|>"
@@ -29,7 +29,7 @@ _WHOLE = "[\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}
 _LETTER = np.array([i < 128 and chr(i).isalpha() for i in range(256)])
 _MARK = np.array([32 < i < 127 and not chr(i).isalnum() for i in range(256)])
 
-_kept: dict[bytes, list[int]] = {}
+_kept: dict[bytes, bytes] = {}
 
 
 @functools.lru_cache(1)
@@ -82,10 +82,10 @@ def encode(texts: pa.Array, folder: str) -> tuple[np.ndarray, np.ndarray]:
         _kept.clear()
     new = [p for p in pieces if p not in _kept]
     for piece, found in zip(new, tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
-        _kept[piece] = found.ids
+        _kept[piece] = array("I", found.ids).tobytes()
     ids = [_kept[p] for p in pieces]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    flat = np.frombuffer(b"".join(ids), np.uint32)
     size = sizes[which]
     at = np.repeat((np.cumsum(sizes) - sizes)[which] - (np.cumsum(size) - size), size) + np.arange(size.sum())
     return flat[at], np.bincount(row, size, len(texts)).astype(np.int64)
