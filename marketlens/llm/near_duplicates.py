@@ -31,7 +31,7 @@ BANDS, ROWS = 25, 5
 MARGIN = 0.2
 
 #: Bytes of text that are signed at once; arrivals take many times their size.
-SIGNED_BYTES = 1 << 20
+SIGNED_BYTES = 1 << 19
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 

@@ -21,7 +21,7 @@ from marketlens.llm.words import SPACE, prefix_hashes, span_hashes, text_bytes
 VOCABULARY = "byte_bpe_50k.json"
 
 #: Pieces whose ids a task keeps; beyond it starts afresh.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 500_000
 
 #: Texts with white space outside ASCII or with a special token are tokenized whole.
 _WHOLE = "[\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]|<\\|endoftext\\|>"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 TABLES, PROJECTIONS, CELLS = 2, 5, 3
 #: Chance of success after which a query visits no more buckets of a table.
-TARGET = 0.75
+TARGET = 0.9
 #: Vectors that expected distances are measured on.
 SAMPLE = 4000
 #: Vectors and queries that meet in one task.
