@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
     estimates,
+    growth,
     incremental,
     insights,
     market,
@@ -365,9 +366,14 @@ def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_reports(t.purchases, t.merchants, new_work_dir(spark, "report_run"))
 
 
+def city_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue growth per city and category between the first and last full quarter."""
+    return growth.city_category_growth(load_tables(spark, data_dir).purchases)
+
+
 def late_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the month, city and merchant sales table from purchases, then
-    upsert the late delivery into the months it touches."""
+    add the late delivery as a batch of its own."""
     t = load_tables(spark, data_dir)
     path = new_work_dir(spark, "late_batch_merge") + "/sales"
     incremental.merge_sales(spark, path, t.purchases, t.merchants, "purchases")

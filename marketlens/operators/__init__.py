@@ -4,15 +4,12 @@ and partition-wise merges of stored tables."""
 from marketlens.operators.aggregates import kpi_summary, rollup_measures, sales_by, sales_measures
 from marketlens.operators.cleaning import (
     attach_names,
-    attach_names_salted,
-    bounded_broadcast,
     clean_purchases,
-    hot_keys,
     merchant_dimension,
     with_buckets,
 )
 from marketlens.operators.hours import covers, window_hours
-from marketlens.operators.incremental import AdditiveTable, upsert
+from marketlens.operators.incremental import BatchedTable, GroupTable, replace_groups
 from marketlens.operators.ranking import (
     dominant_value,
     rank_within,
@@ -22,14 +19,12 @@ from marketlens.operators.ranking import (
 )
 
 __all__ = [
-    "AdditiveTable",
+    "BatchedTable",
+    "GroupTable",
     "attach_names",
-    "attach_names_salted",
-    "bounded_broadcast",
     "clean_purchases",
     "covers",
     "dominant_value",
-    "hot_keys",
     "kpi_summary",
     "merchant_dimension",
     "rank_within",
@@ -39,7 +34,7 @@ __all__ = [
     "sales_measures",
     "top_k",
     "top_n_per_group",
-    "upsert",
+    "replace_groups",
     "window_hours",
     "with_buckets",
 ]

@@ -18,14 +18,8 @@ from marketlens.functions.columns import (
     month_start,
 )
 
-# Largest merchant list, in rows, whose names a row-level lookup broadcasts;
-# a larger one is joined by shuffle with hot merchants salted.
-BROADCAST_DIMENSION_ROWS = 2_000_000
-# A merchant holding at least this share of all purchases is hot; there are
-# at most 1 / HOT_MERCHANT_SHARE of them.
-HOT_MERCHANT_SHARE = 0.001
-# Number of join partitions a hot merchant's purchases are spread over.
-HOT_MERCHANT_SALTS = 64
+# Rows without a merchant id are spread over this many join keys.
+NULL_KEYS = 100_000
 
 
 def merchant_dimension(merchants: DataFrame) -> DataFrame:
@@ -42,81 +36,28 @@ def merchant_dimension(merchants: DataFrame) -> DataFrame:
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int, bound: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when ``bound`` (``df`` itself by
-    default) provably has at most ``max_rows`` rows.
-
-    ``bound`` is a cheaper frame whose row count caps that of ``df``, such
-    as the raw table an aggregate reduces; the check stops after reading
-    ``max_rows + 1`` of its rows.  Beyond the bound ``df`` is left to a
-    shuffle join.
-    """
-    source = df if bound is None else bound
-    if source.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def attach_names(
-    df: DataFrame,
-    dimension: DataFrame,
-    name_col: str = "merchant_name",
-    broadcast_max_rows: int | None = None,
-    bound: DataFrame | None = None,
-) -> DataFrame:
+def attach_names(df: DataFrame, dimension: DataFrame, name_col: str = "merchant_name") -> DataFrame:
     """Left-join display names on ``merchant_id``.
 
     An id missing from the dimension, or listed without a usable name, is
     shown as the id itself; a null id keeps a null name.  No row of ``df`` is
     added or lost because the dimension is unique on its key.  Join names
     after aggregating wherever possible so the lookup runs on groups, not on
-    purchases.  With ``broadcast_max_rows`` the names are broadcast when
-    ``bound`` (for example the raw merchant list) has at most that many rows.
-    """
-    names = dimension.select("merchant_id", F.col("merchant_name").alias("_name"))
-    if broadcast_max_rows is not None:
-        names = bounded_broadcast(names, broadcast_max_rows, bound)
-    return df.join(names, "merchant_id", "left").withColumn(
-        name_col, F.coalesce(F.col("_name"), F.col("merchant_id"))
-    ).drop("_name")
-
-
-def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
-    """Non-null values of ``key`` holding at least ``min_share`` of the rows
-    of ``df``; there are at most ``1 / min_share`` of them, so the list
-    returned to the driver is bounded whatever the data size."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    hot = counts.filter(F.col(key).isNotNull() & (F.col("_n") >= total * F.lit(min_share)))
-    return [row[0] for row in hot.select(key).collect()]
-
-
-def attach_names_salted(
-    df: DataFrame,
-    dimension: DataFrame,
-    hot_ids: list,
-    salts: int = HOT_MERCHANT_SALTS,
-    name_col: str = "merchant_name",
-    seed: int = 17,
-) -> DataFrame:
-    """:func:`attach_names` by shuffle join, with hot merchants salted.
-
-    Rows of the ``hot_ids`` get a random salt in ``[0, salts)`` and the
-    dimension rows of those ids are repeated once per salt, so a merchant
-    holding a large share of all rows is joined in ``salts`` tasks instead
-    of one.  Other ids keep salt 0 and join as usual.
+    purchases.
+
+    The join has no hint: Spark broadcasts the names or splits the partitions
+    of hot merchants by the bytes it measures.  Rows without an id get join
+    keys of their own that match nothing, so they do not meet in one task.
     """
-    is_hot = F.col("merchant_id").isin(hot_ids) if hot_ids else F.lit(False)
-    fact = df.withColumn(
-        "_salt", F.when(is_hot, F.floor(F.rand(seed) * salts).cast("int")).otherwise(F.lit(0))
-    )
-    spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    spread = F.concat(F.lit("\0"), F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEYS)).cast("string"))
     names = dimension.select(
-        "merchant_id", F.col("merchant_name").alias("_name"), F.explode(spread).alias("_salt")
-    )
-    joined = fact.join(names, ["merchant_id", "_salt"], "left")
-    return joined.withColumn(name_col, F.coalesce(F.col("_name"), F.col("merchant_id"))).drop(
-        "_name", "_salt"
+        F.col("merchant_id").alias("_key"), F.col("merchant_name").alias("_name")
+    ).filter(F.col("_key").isNotNull())
+    return (
+        df.withColumn("_lookup", F.coalesce("merchant_id", spread))
+        .join(names, F.col("_lookup") == F.col("_key"), "left")
+        .withColumn(name_col, F.coalesce(F.col("_name"), F.col("merchant_id")))
+        .drop("_lookup", "_key", "_name")
     )
 
 
@@ -154,25 +95,7 @@ CLEAN_COLUMNS = [
 ]
 
 
-def clean_purchases(
-    purchases: DataFrame,
-    merchants: DataFrame,
-    broadcast_max_rows: int = BROADCAST_DIMENSION_ROWS,
-    hot_share: float = HOT_MERCHANT_SHARE,
-    salts: int = HOT_MERCHANT_SALTS,
-) -> DataFrame:
+def clean_purchases(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """The clean fact shared by all reports: one row per purchase with the
-    category filled, the merchant name attached and month and hour buckets.
-
-    Names are broadcast when the merchant list has at most
-    ``broadcast_max_rows`` rows.  Otherwise the lookup is a shuffle join in
-    which merchants holding at least ``hot_share`` of all purchases are
-    salted over ``salts`` tasks.
-    """
-    dimension = merchant_dimension(merchants)
-    if merchants.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
-        enriched = attach_names(purchases, F.broadcast(dimension))
-    else:
-        hot = hot_keys(purchases.select("merchant_id"), "merchant_id", hot_share)
-        enriched = attach_names_salted(purchases, dimension, hot, salts)
-    return with_buckets(enriched).select(CLEAN_COLUMNS)
+    category filled, the merchant name attached and month and hour buckets."""
+    return with_buckets(attach_names(purchases, merchant_dimension(merchants))).select(CLEAN_COLUMNS)

@@ -13,11 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.cleaning import bounded_broadcast
-
-# Largest candidate window table broadcast to the hourly sales.
-BROADCAST_WINDOW_ROWS = 100_000
-
 
 def covers(open_hour: Column, close_hour: Column, hour: Column) -> Column:
     """True when ``hour`` lies in the half-open window."""
@@ -44,9 +39,3 @@ def window_hours(windows: DataFrame) -> DataFrame:
         F.size("_covered").alias("hours"),
         F.explode("_covered").alias("hour"),
     )
-
-
-def broadcast_window_hours(windows: DataFrame) -> DataFrame:
-    """:func:`window_hours`, broadcast when the window table has at most
-    ``BROADCAST_WINDOW_ROWS`` rows (so at most 24 times as many hours)."""
-    return bounded_broadcast(window_hours(windows), BROADCAST_WINDOW_ROWS, bound=windows)

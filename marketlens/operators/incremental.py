@@ -1,23 +1,21 @@
-"""Partition-wise upsert of additive aggregates into a stored Parquet table.
-
-A late delivery is aggregated to the table's grain; only the partitions its
-groups fall in are read, merged with a null-safe full outer join and written
-back with dynamic partition overwrite, so untouched partitions are never
-rewritten and history is never rescanned.
-
-Exactly once: the merged partitions are first written to a staging folder
-named after the batch (complete once its write commits), then copied over
-the table, and only then is the batch id appended to the table's batch log.
-A rerun of a logged batch does nothing; a rerun after a stop between
-staging and logging re-applies the staged absolute values, which is
-idempotent.  The first batch of a table defines it and is written directly;
-rerunning it rewrites the whole table.  One writer per table is assumed.
+"""Stored aggregates that grow by batches or take over changed groups.
+
+A :class:`BatchedTable` keeps the aggregate of every delivery in a folder of
+its own, named after the batch, and adds them up when it is read.  A batch
+writes its own groups and nothing else; running it again replaces its folder,
+so no order of stops and reruns loses or doubles it.  :meth:`BatchedTable.fold`
+combines the folders of many batches.
+
+:func:`replace_groups` serves streaming aggregates in update mode, whose
+batches carry new absolute values: only the partitions they fall in are read,
+merged and written back by dynamic partition overwrite.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,78 +24,63 @@ from pyspark.sql import types as T
 from marketlens.sources.storage import path_exists
 
 
-def add_nullable(left: Column, right: Column) -> Column:
-    """Sum of two partial sums where null means 'no value': null only when
-    both are null."""
-    both_null = left.isNull() & right.isNull()
-    return F.when(~both_null, F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
-
-
 @dataclass(frozen=True)
-class AdditiveTable:
-    """A stored aggregate: ``keys`` identify a group, ``measures`` are
-    additive, and ``partition`` (one of the keys or a column derived from
-    them) splits the table into independently rewritable folders."""
+class BatchedTable:
+    """Additive ``measures`` per ``keys``, stored as one folder per batch."""
 
     path: str
     schema: T.StructType
     keys: tuple[str, ...]
     measures: tuple[str, ...]
-    partition: str
 
-    @property
-    def log_path(self) -> str:
-        return self.path.rstrip("/") + "_batches"
+    def folder(self, batch_id: str) -> str:
+        return f"{self.path.rstrip('/')}/batch={quote(batch_id, safe='')}"
 
-    def staging_path(self, batch_id: str) -> str:
-        return f"{self.path.rstrip('/')}_staging/{batch_id}"
+    def is_applied(self, spark: SparkSession, batch_id: str) -> bool:
+        """True once the batch's folder is complete."""
+        return path_exists(spark, f"{self.folder(batch_id)}/_SUCCESS")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path).select(self.schema.fieldNames())
+    def add(self, delta: DataFrame, batch_id: str) -> bool:
+        """Store the aggregated ``delta`` of a batch; False if it is complete already."""
+        if self.is_applied(delta.sparkSession, batch_id):
+            return False
+        delta.select(self.schema.fieldNames()).write.mode("overwrite").parquet(self.folder(batch_id))
+        return True
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The sums over all batches; a measure is null only where every batch has null."""
+        stored = spark.read.schema(self.schema).parquet(f"{self.path.rstrip('/')}/batch=*")
+        sums = stored.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+        return sums.select([F.col(f.name).cast(f.dataType) for f in self.schema])
 
-def has_batches(spark: SparkSession, table: AdditiveTable) -> bool:
-    """True once any batch has been merged into ``table``."""
-    return path_exists(spark, table.log_path)
+    def fold(self, spark: SparkSession, path: str) -> BatchedTable:
+        """The same table at a new ``path`` with all batches in one folder."""
+        folded = BatchedTable(path, self.schema, self.keys, self.measures)
+        folded.add(self.read(spark), "folded")
+        return folded
 
 
-def is_applied(spark: SparkSession, table: AdditiveTable, batch_id: str) -> bool:
-    """True when ``batch_id`` is in the table's batch log."""
-    if not has_batches(spark, table):
-        return False
-    log = spark.read.parquet(table.log_path)
-    return log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+@dataclass(frozen=True)
+class GroupTable:
+    """Groups identified by ``keys``, in folders by ``partition``, which is one of the keys."""
 
+    path: str
+    schema: T.StructType
+    keys: tuple[str, ...]
+    partition: str
 
-def _log_batch(spark: SparkSession, table: AdditiveTable, batch_id: str) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id string").coalesce(1).write.mode("append").parquet(
-        table.log_path
-    )
+    def staging_path(self, batch_id: str) -> str:
+        return f"{self.path.rstrip('/')}_staging/{batch_id}"
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path).select(self.schema.fieldNames())
 
-def _merge(existing: DataFrame, delta: DataFrame, table: AdditiveTable, replace: bool) -> DataFrame:
-    """Null-safe full outer join of stored rows and new rows on the keys.
 
-    When adding, measures are summed and other columns keep the stored value
-    when present; when replacing, a new row supersedes the stored one.
-    """
-    old = existing.withColumn("_stored", F.lit(True)).alias("o")
-    new = delta.withColumn("_fresh", F.lit(True)).alias("n")
-    condition = reduce(lambda a, b: a & b, [old[k].eqNullSafe(new[k]) for k in table.keys])
-    joined = old.join(new, condition, "full_outer")
-    stored = F.col("o._stored").isNotNull()
-    fresh = F.col("n._fresh").isNotNull()
-    columns = []
-    for field in table.schema:
-        before, after = F.col(f"o.{field.name}"), F.col(f"n.{field.name}")
-        if replace:
-            value = F.when(fresh, after).otherwise(before)
-        elif field.name in table.measures:
-            value = add_nullable(before, after)
-        else:
-            value = F.when(stored, before).otherwise(after)
-        columns.append(value.cast(field.dataType).alias(field.name))
-    return joined.select(columns)
+def _merge(existing: DataFrame, changed: DataFrame, table: GroupTable) -> DataFrame:
+    """Stored groups with the changed ones in place of their old values."""
+    condition = reduce(lambda a, b: a & b, [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in table.keys])
+    kept = existing.alias("o").join(changed.alias("n"), condition, "left_anti")
+    return kept.select(table.schema.fieldNames()).unionByName(changed.select(table.schema.fieldNames()))
 
 
 def touched_partitions(delta: DataFrame, partition: str) -> Column:
@@ -114,45 +97,25 @@ def touched_partitions(delta: DataFrame, partition: str) -> Column:
     return condition
 
 
-def upsert(
-    spark: SparkSession,
-    table: AdditiveTable,
-    delta: DataFrame,
-    batch_id: str,
-    replace: bool = False,
-) -> bool:
-    """Merge the aggregated ``delta`` (table schema, one row per key) into
-    ``table``; returns False when ``batch_id`` was already applied.
-
-    By default the delta's measures are added to the stored ones, exactly
-    once per ``batch_id``: the first batch of a table (none logged yet)
-    defines it and is written directly, later batches go through a staging
-    folder of their own and the batch log.  With ``replace`` the delta rows
-    carry new absolute values, as a streaming aggregate in update mode emits
-    them; applying them again changes nothing, so no log is kept and one
-    staging folder is reused.
+def replace_groups(spark: SparkSession, table: GroupTable, changed: DataFrame, batch_id: str) -> None:
+    """Put the ``changed`` groups in place of the stored ones.
+
+    The merged partitions are first written to a staging folder named after
+    the batch and then copied over the table.  A batch replayed after a stop
+    uses its own complete staging folder, so a partition that was being
+    swapped at the stop is whole again.
     """
-    if not replace and is_applied(spark, table, batch_id):
-        return False
-    delta = delta.select(table.schema.fieldNames()).persist()
-    try:
-        if not path_exists(spark, table.path) or (not replace and not has_batches(spark, table)):
-            delta.write.mode("overwrite").partitionBy(table.partition).parquet(table.path)
-        else:
-            staging = table.staging_path("current" if replace else batch_id)
-            if replace or not path_exists(spark, f"{staging}/_SUCCESS"):
-                current = table.read(spark).filter(touched_partitions(delta, table.partition))
-                merged = _merge(current, delta, table, replace)
-                merged.write.mode("overwrite").partitionBy(table.partition).parquet(staging)
-            staged = spark.read.schema(table.schema).parquet(staging).select(table.schema.fieldNames())
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(table.partition)
-                .parquet(table.path)
-            )
-        if not replace:
-            _log_batch(spark, table, batch_id)
-    finally:
-        delta.unpersist()
-    return True
+    if not path_exists(spark, table.path):
+        changed.select(table.schema.fieldNames()).write.partitionBy(table.partition).parquet(table.path)
+        return
+    staging = table.staging_path(batch_id)
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        current = table.read(spark).filter(touched_partitions(changed, table.partition))
+        _merge(current, changed, table).write.mode("overwrite").partitionBy(table.partition).parquet(staging)
+    staged = spark.read.schema(table.schema).parquet(staging).select(table.schema.fieldNames())
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(table.partition)
+        .parquet(table.path)
+    )

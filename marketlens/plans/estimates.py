@@ -21,6 +21,8 @@ DISTINCT_LG_K = 14
 # Quantile summary accuracy: rank error at most 1/10000 of the values.
 QUANTILE_ACCURACY = 10_000
 # Share of all rows, in percent, from which a merchant is a heavy hitter.
+# Merchant ids that the sketch of frequent ids follows at once.
+SKETCHED_IDS = 100_000
 HEAVY_HITTER_PCT = 1.0
 
 
@@ -58,13 +60,21 @@ def ticket_size_quantiles(purchases: DataFrame, accuracy: int = QUANTILE_ACCURAC
 
 def approx_top_merchants(purchases: DataFrame, min_share_pct: float = HEAVY_HITTER_PCT) -> DataFrame:
     """Merchant ids (null id included) holding at least ``min_share_pct`` of
-    all rows, with their share.
+    all rows, with their estimated share.
 
-    Per-id counts come from one partial aggregate, checkpointed once; the
-    total is the sum of those counts, so the shares are exact, which is
-    within any estimate's error bound.
+    One pass: a sketch of bounded size follows the most frequent ids while
+    the same aggregate counts all rows and those without an id, which the
+    sketch leaves out.
     """
-    counts = materialize(purchases.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("n")))
-    total = counts.agg(F.sum("n")).scalar()
-    shares = counts.select("merchant_id", percent("n", total, None).alias("share_pct"))
-    return shares.filter(F.col("share_pct") >= min_share_pct)
+    most = int(100 / min_share_pct) + 1
+    summary = purchases.agg(
+        F.expr(f"approx_top_k(merchant_id, {most}, {SKETCHED_IDS})").alias("top"),
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("merchant_id").isNull()).alias("unknown"),
+    )
+    unknown = F.struct(F.lit(None).cast("string").alias("item"), F.col("unknown").alias("count"))
+    ids = summary.select("total", F.inline(F.concat("top", F.array(unknown))))
+    share = percent("count", F.col("total"), None).alias("share_pct")
+    return ids.select(F.col("item").alias("merchant_id"), share).filter(
+        F.col("share_pct") >= min_share_pct
+    )

@@ -1,14 +1,13 @@
 """Incremental maintenance after a late delivery of purchases.
 
-* late_batch_merge keeps the (month, city, merchant) sales table, stored
-  partitioned by month, and upserts a batch into the months it touches.
-* kpi refresh keeps five additive KPI tables (city, category, month, hour,
-  installment type), each split into hash buckets of its value, and
-  rewrites only the buckets holding values present in the batch.
-
-Both store revenue, row count and the count of non-null amounts, so every
-measure, the average ticket included, stays exact after any number of
-merges, and neither rescans history.
+* The (month, city, merchant) sales table keeps merchant ids; names are
+  attached when it is read.
+* The KPI table holds the totals per city, category, month, hour and
+  installment type, from one aggregate over each delivery.
+
+Both store revenue, row count and the count of non-null amounts or rows per
+batch, so every measure stays exact after any number of merges, and neither
+rescans history.
 """
 
 from __future__ import annotations
@@ -20,14 +19,14 @@ from pyspark.sql import types as T
 from marketlens.functions.columns import installment_type
 from marketlens.operators.aggregates import avg_ticket
 from marketlens.operators.cleaning import attach_names, merchant_dimension, with_buckets
-from marketlens.operators.incremental import AdditiveTable, upsert
+from marketlens.operators.incremental import BatchedTable
+from marketlens.sources.sinks import write_table
 
 SALES_SCHEMA = T.StructType(
     [
         T.StructField("month", T.DateType()),
         T.StructField("city_id", T.IntegerType()),
         T.StructField("merchant_id", T.StringType()),
-        T.StructField("merchant_name", T.StringType()),
         T.StructField("total_sales", T.DecimalType(28, 2)),
         T.StructField("no_of_sales", T.LongType()),
     ]
@@ -35,120 +34,84 @@ SALES_SCHEMA = T.StructType(
 
 KPI_SCHEMA = T.StructType(
     [
+        T.StructField("dimension", T.StringType()),
         T.StructField("value", T.StringType()),
         T.StructField("revenue", T.DecimalType(28, 2)),
         T.StructField("transactions", T.LongType()),
         T.StructField("amounts", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
-# Hash buckets per KPI table: a batch rewrites only the buckets it touches.
-KPI_BUCKETS = 16
 
-# Value of each KPI dimension as text; rows where it is null are kept
-# except for the city, whose null value has no row.
-KPI_DIMENSIONS = ("city", "category", "month", "hour", "installment_type")
+def sales_table(path: str) -> BatchedTable:
+    return BatchedTable(path, SALES_SCHEMA, ("month", "city_id", "merchant_id"), ("total_sales", "no_of_sales"))
 
 
-def sales_table(path: str) -> AdditiveTable:
-    return AdditiveTable(
-        path=path,
-        schema=SALES_SCHEMA,
-        keys=("month", "city_id", "merchant_id"),
-        measures=("total_sales", "no_of_sales"),
-        partition="month",
+def merge_sales(
+    spark: SparkSession, path: str, purchases: DataFrame, merchants: DataFrame, batch_id: str
+) -> bool:
+    """Add a delivery to the sales table at ``path``; False when the batch
+    was merged before.  The merchant list of the latest merge gives the names."""
+    table = sales_table(path)
+    if table.is_applied(spark, batch_id):
+        return False
+    write_table(merchant_dimension(merchants), f"{path.rstrip('/')}_merchants")
+    groups = with_buckets(purchases).groupBy("month", "city_id", "merchant_id").agg(
+        F.sum("purchase_amount").alias("total_sales"), F.count(F.lit(1)).alias("no_of_sales")
     )
+    return table.add(groups, batch_id)
 
 
-def sales_delta(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Purchases aggregated to the sales table's grain, names attached."""
-    grouped = with_buckets(purchases).groupBy("month", "city_id", "merchant_id").agg(
-        F.sum("purchase_amount").alias("total_sales"), F.count(F.lit(1)).alias("no_of_sales")
+def read_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The sales table over all merged deliveries, with merchant names."""
+    names = spark.read.parquet(f"{path.rstrip('/')}_merchants")
+    return attach_names(sales_table(path).read(spark), names).select(
+        "month", "city_id", "merchant_id", "merchant_name", "total_sales", "no_of_sales"
     )
-    return attach_names(grouped, merchant_dimension(merchants))
 
 
-def merge_sales(
-    spark: SparkSession, path: str, purchases: DataFrame, merchants: DataFrame, batch_id: str
-) -> bool:
-    """Upsert a delivery into the sales table at ``path`` (created on first
-    use); False when the batch was already merged."""
-    return upsert(spark, sales_table(path), sales_delta(purchases, merchants), batch_id)
+def kpi_table(root: str) -> BatchedTable:
+    return BatchedTable(root, KPI_SCHEMA, ("dimension", "value"), ("revenue", "transactions", "amounts"))
 
 
-def read_sales(spark: SparkSession, path: str) -> DataFrame:
-    return sales_table(path).read(spark)
-
+def kpi_delta(purchases: DataFrame) -> DataFrame:
+    """A delivery aggregated per value of all five KPI dimensions in one pass.
 
-def _kpi_value(dimension: str):
-    return {
+    Values are text; rows where one is null are kept except for the city.
+    """
+    values = {
         "city": F.col("city_id").cast("string"),
         "category": F.col("category"),
         "month": F.date_format("month", "yyyy-MM-dd"),
         "hour": F.col("hour").cast("string"),
         "installment_type": installment_type("installments"),
-    }[dimension]
-
-
-def kpi_table(root: str, dimension: str) -> AdditiveTable:
-    return AdditiveTable(
-        path=f"{root.rstrip('/')}/{dimension}",
-        schema=KPI_SCHEMA,
-        keys=("value",),
-        measures=("revenue", "transactions", "amounts"),
-        partition="bucket",
-    )
-
-
-def kpi_delta(purchases: DataFrame, dimension: str, buckets: int = KPI_BUCKETS) -> DataFrame:
-    """A delivery aggregated per value of one KPI dimension."""
-    fact = with_buckets(purchases)
-    if dimension == "city":
-        fact = fact.filter(F.col("city_id").isNotNull())
-    grouped = fact.groupBy(_kpi_value(dimension).alias("value")).agg(
+    }
+    fact = with_buckets(purchases).select("purchase_amount", *[c.alias(f"_{n}") for n, c in values.items()])
+    grouped = fact.groupingSets([[F.col(f"_{n}")] for n in values], *[F.col(f"_{n}") for n in values]).agg(
+        F.grouping_id().alias("_set"),
         F.sum("purchase_amount").alias("revenue"),
         F.count(F.lit(1)).alias("transactions"),
         F.count("purchase_amount").alias("amounts"),
     )
-    return grouped.withColumn("bucket", F.pmod(F.xxhash64("value"), F.lit(buckets)).cast("int"))
+    # A set's id has a zero bit for the one column that it groups by.
+    ids = {n: (1 << len(values)) - 1 - (1 << (len(values) - 1 - i)) for i, n in enumerate(values)}
+    dimension, value = F.lit(None), F.lit(None)
+    for n, i in ids.items():
+        dimension = F.when(F.col("_set") == i, n).otherwise(dimension)
+        value = F.when(F.col("_set") == i, F.col(f"_{n}")).otherwise(value)
+    return grouped.select(
+        dimension.alias("dimension"), value.alias("value"), "revenue", "transactions", "amounts"
+    ).filter((F.col("dimension") != "city") | F.col("value").isNotNull())
 
 
-def refresh_kpis(
-    spark: SparkSession, root: str, purchases: DataFrame, batch_id: str, parallelism: int = 5
-) -> dict[str, bool]:
-    """Upsert a delivery into the five KPI tables under ``root``; returns
-    per dimension whether the batch was applied (False if already merged).
-
-    The tables are independent, so their merges are submitted as concurrent
-    Spark jobs from ``parallelism`` threads.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    def refresh(dimension: str) -> bool:
-        return upsert(spark, kpi_table(root, dimension), kpi_delta(purchases, dimension), batch_id)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        applied = list(pool.map(refresh, KPI_DIMENSIONS))
-    return dict(zip(KPI_DIMENSIONS, applied))
+def refresh_kpis(spark: SparkSession, root: str, purchases: DataFrame, batch_id: str) -> bool:
+    """Add a delivery to the KPI table under ``root``; False if it was merged before."""
+    table = kpi_table(root)
+    return not table.is_applied(spark, batch_id) and table.add(kpi_delta(purchases), batch_id)
 
 
 def read_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """The five KPI tables as one long table (dimension, value, revenue,
-    transactions, avg_ticket)."""
-    frames = [
-        kpi_table(root, d)
-        .read(spark)
-        .select(
-            F.lit(d).alias("dimension"),
-            "value",
-            "revenue",
-            "transactions",
-            avg_ticket("revenue", "amounts").alias("avg_ticket"),
-        )
-        for d in KPI_DIMENSIONS
-    ]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    """Totals per dimension and value over all merged deliveries."""
+    return kpi_table(root).read(spark).select(
+        "dimension", "value", "revenue", "transactions", avg_ticket("revenue", "amounts").alias("avg_ticket")
+    )

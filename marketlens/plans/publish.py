@@ -42,22 +42,12 @@ CLEAN_SCHEMA = T.StructType(
 )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the input has fewer files than
-    there are cores (a few large files, possibly of one row group each);
-    inputs with enough files are left as they are, so large inputs never pay
-    an extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df
-
-
 def store_clean_fact(purchases: DataFrame, merchants: DataFrame, path: str) -> DataFrame:
     """Write the clean fact as Parquet partitioned by month and return the
-    stored table.  Purchases arrive roughly in date order, so each task
-    writes few month folders and no shuffle is needed for a large input."""
-    write_table(clean_purchases(spread(purchases), merchants), path, partition_by=["month"])
+    stored table.  The rebalance hint sizes the files of each month by the
+    bytes Spark measures, and splits a large month over several tasks."""
+    clean = clean_purchases(purchases, merchants).hint("rebalance", "month")
+    write_table(clean, path, partition_by=["month"])
     return read_clean_fact(purchases.sparkSession, path)
 
 

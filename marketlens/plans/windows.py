@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import percent, ratio
 from marketlens.operators.cleaning import with_buckets
-from marketlens.operators.hours import broadcast_window_hours
+from marketlens.operators.hours import window_hours
 from marketlens.plans.market import hourly_revenue, hours_of_day
 from marketlens.sources.sinks import materialize
 
@@ -34,7 +34,7 @@ def operating_windows(purchases: DataFrame, windows: DataFrame) -> DataFrame:
     (null-hour rows in the total), revenue per open hour and both ranks."""
     hourly = materialize(hourly_revenue(purchases))
     total = hourly.agg(F.sum("revenue")).scalar()
-    covered = broadcast_window_hours(windows).join(_full_day(hourly), "hour")
+    covered = window_hours(windows).join(_full_day(hourly), "hour")
     per_window = covered.groupBy("window_name", "open_hour", "close_hour", "hours").agg(
         F.sum("revenue").cast("decimal(28,2)").alias("revenue")
     )
@@ -75,7 +75,7 @@ def city_operating_windows(purchases: DataFrame, windows: DataFrame) -> DataFram
         "city_id", "city_revenue", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
     )
     full = day.join(per_hour.filter(F.col("hour").isNotNull()), ["city_id", "hour"], "left")
-    covered = full.join(broadcast_window_hours(windows), "hour")
+    covered = full.join(window_hours(windows), "hour")
     per_window = covered.groupBy("city_id", "window_name", "hours").agg(
         F.coalesce(F.sum("revenue"), _zero()).cast("decimal(28,2)").alias("revenue"),
         F.first("city_revenue").alias("city_revenue"),

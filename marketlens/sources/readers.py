@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +31,20 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
 
 
-def read_purchases(spark: SparkSession, path: str) -> DataFrame:
+def read_purchases(
+    spark: SparkSession, path: str, zone: str = "UTC", columns: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read purchase Parquet files into the declared typed columns.
 
+    Files of another system can be read as they are: ``columns`` maps the
+    declared names to its own, and timestamps that carry a zone become the
+    wall-clock time in ``zone``.
+
     The Parquet footer supplies the stored schema; a missing required column
     raises :class:`~marketlens.sources.schemas.SchemaError` before any row is
     read, extra columns are ignored, and nothing is trimmed or deduplicated.
     """
-    return conform(spark.read.parquet(path), PURCHASES_SCHEMA, "purchases")
+    return conform(spark.read.parquet(path), PURCHASES_SCHEMA, "purchases", zone, columns)
 
 
 def read_merchants(spark: SparkSession, path: str) -> DataFrame:

@@ -26,7 +26,7 @@ from marketlens.operators.cleaning import (
     merchant_dimension,
     with_buckets,
 )
-from marketlens.operators.incremental import AdditiveTable, upsert
+from marketlens.operators.incremental import GroupTable, replace_groups
 from marketlens.operators.ranking import top_n_per_group
 from marketlens.plans.publish import CLEAN_SCHEMA, read_clean_fact
 from marketlens.plans.reports import with_profit
@@ -144,15 +144,15 @@ def _published(aggregate: DataFrame, output: str, finish: Callable[[DataFrame],
     """The published table, or an empty one with its columns when no batch
     has run yet (no files have arrived)."""
     spark = aggregate.sparkSession
-    if path_exists(spark, output):
-        return read_published(spark, output)
-    return finish(spark.createDataFrame([], aggregate.schema))
+    empty = finish(spark.createDataFrame([], aggregate.schema))
+    return read_published(spark, output, empty.schema) if path_exists(spark, output) else empty
 
 
-def read_published(spark: SparkSession, output: str) -> DataFrame:
+def read_published(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
     """The latest complete version of a table published by a streaming
-    query (the rows of the highest epoch)."""
-    stored = spark.read.parquet(output)
+    query (the rows of the highest epoch), read with its declared columns."""
+    versioned = T.StructType([*schema, T.StructField("_epoch", T.LongType()), T.StructField("_slot", T.IntegerType())])
+    stored = spark.read.schema(versioned).parquet(output)
     latest = stored.agg(F.max("_epoch")).scalar()
     return stored.filter(F.col("_epoch") == latest).drop("_epoch", "_slot")
 
@@ -305,14 +305,13 @@ def run_top_merchants(
     folders of the published table are overwritten.  Both steps are keyed
     by the batch id and idempotent, so a replayed batch changes nothing.
     """
-    groups = AdditiveTable(
+    groups = GroupTable(
         path=f"{output.rstrip('/')}_groups",
         schema=GROUP_SCHEMA,
         keys=("month", "city_id", "merchant_id"),
-        measures=("total_sales", "no_of_sales"),
         partition="month",
     )
-    dimension = merchant_dimension(merchants)
+    dimension = materialize(merchant_dimension(merchants))
     stream = with_buckets(purchase_stream(spark, source, max_files_per_trigger, pattern))
     aggregate = stream.groupBy("month", "city_id", "merchant_id").agg(
         F.sum("purchase_amount").alias("total_sales"), F.count(F.lit(1)).alias("no_of_sales")
@@ -320,7 +319,7 @@ def run_top_merchants(
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         changed = batch.select(GROUP_SCHEMA.fieldNames()).persist()
-        upsert(spark, groups, changed, f"epoch-{epoch_id}", replace=True)
+        replace_groups(spark, groups, changed, f"epoch-{epoch_id}")
         months = [r[0] for r in changed.select("month").distinct().collect()]
         changed.unpersist()
         if not months:
@@ -369,32 +368,33 @@ def run_late_data_watermark(
 ) -> DataFrame:
     """Monthly revenue in event time, finalised by a watermark.
 
-    The watermark trails the latest month start seen by ``delay``; a month
-    is written once, in append mode, when the watermark passes it, and rows
-    of a month already behind the watermark are dropped as too late.  With a
-    delay shorter than a month, a month is final once rows of the next month
-    arrive.
+    The watermark trails the latest purchase seen by ``delay``.  Days are
+    written once, in append mode, when the watermark passes their end; a row
+    that arrives later than that is dropped.  A month is published once its
+    last day, or any day after it, is final.
     """
     stream = purchase_stream(spark, source, max_files_per_trigger, pattern).filter(
         F.col("purchase_date").isNotNull()
     )
-    months = stream.withColumn("month_start", F.date_trunc("month", "purchase_date")).withWatermark(
-        "month_start", delay
-    )
-    aggregate = months.groupBy("month_start").agg(
-        F.sum("purchase_amount").alias("revenue"), F.count(F.lit(1)).alias("transactions")
-    )
-    final = aggregate.select(
-        F.col("month_start").cast("date").alias("month"),
-        month_label(F.col("month_start").cast("date")).alias("month_label"),
-        "revenue",
-        "transactions",
+    days = (
+        stream.withColumn("event_time", F.col("purchase_date").cast("timestamp"))
+        .withWatermark("event_time", delay)
+        .groupBy(F.window("event_time", "1 day"), F.to_date("purchase_date").alias("day"))
+        .agg(F.sum("purchase_amount").alias("revenue"), F.count(F.lit(1)).alias("transactions"))
+        .select("day", "revenue", "transactions")
     )
     _run(
-        final.writeStream.format("parquet")
+        days.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", output)
         .outputMode("append")
     )
-    return spark.read.parquet(output)
-
+    final = spark.read.schema(days.schema).parquet(output)
+    months = final.groupBy(F.trunc("day", "month").alias("month")).agg(
+        F.sum("revenue").cast(days.schema["revenue"].dataType).alias("revenue"),
+        F.sum("transactions").alias("transactions"),
+    )
+    latest = final.agg(F.max("day")).scalar()
+    return months.filter(F.last_day("month") <= latest).select(
+        "month", month_label("month").alias("month_label"), "revenue", "transactions"
+    )

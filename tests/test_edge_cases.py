@@ -179,22 +179,33 @@ def test_empty_report_still_has_header(spark, tmp_path):
     assert back.count() == 0
 
 
-def test_salted_lookup_equals_broadcast_lookup(spark):
+def test_lookup_of_hot_and_missing_merchants(spark):
     rows = [purchase(merchant_id="HOT")] * 300 + [purchase(merchant_id=f"M{i}") for i in range(40)]
-    rows += [purchase(merchant_id=None), purchase(merchant_id="UNLISTED")]
+    rows += [purchase(merchant_id=None)] * 200 + [purchase(merchant_id="UNLISTED")]
     listing = merchants(spark, [("HOT", "Hot shop"), ("HOT", "Another"), ("M1", "One"), ("M2", None)])
-    df = purchases(spark, rows)
-    broadcast = clean_purchases(df, listing)
-    salted = clean_purchases(df, listing, broadcast_max_rows=0, hot_share=0.1, salts=8)
-    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, broadcast.collect()), key=str)
-    assert salted.filter("merchant_name = 'Another'").count() == 300
-
-
-def test_hot_keys_are_bounded_by_their_share(spark):
-    from marketlens.operators.cleaning import hot_keys
-
-    rows = [purchase(merchant_id="HOT")] * 50 + [purchase(merchant_id=f"M{i}") for i in range(50)]
-    rows += [purchase(merchant_id=None)] * 60
-    df = purchases(spark, rows)
-    assert hot_keys(df, "merchant_id", 0.2) == ["HOT"]
-    assert len(hot_keys(df, "merchant_id", 0.001)) <= 1000
+    names = clean_purchases(purchases(spark, rows), listing).groupBy("merchant_name").count().collect()
+    found = {r.merchant_name: r["count"] for r in names}
+    assert found["Another"] == 300
+    assert found[None] == 200
+    assert found["One"] == found["M2"] == found["UNLISTED"] == 1
+    assert sum(found.values()) == len(rows)
+
+
+def test_zoned_timestamps_do_not_depend_on_the_session_zone(spark, tmp_path):
+    from marketlens.sources.readers import read_purchases
+
+    spark.sql(
+        "SELECT 'M1' shop, 1 city_id, 1 state_id, 'A' category, 5.0 purchase_amount, 1 installments, "
+        "timestamp '2017-12-31 23:30:00Z' sold_at"
+    ).write.parquet(str(tmp_path / "p"))
+    names = {"merchant_id": "shop", "purchase_date": "sold_at"}
+    before, hours = spark.conf.get("spark.sql.session.timeZone"), set()
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            utc = read_purchases(spark, str(tmp_path / "p"), columns=names).selectExpr("string(purchase_date) d").first().d
+            local = read_purchases(spark, str(tmp_path / "p"), "America/Sao_Paulo", names).selectExpr("string(purchase_date) d").first().d
+            hours.add((utc, local))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert hours == {("2017-12-31 23:30:00", "2017-12-31 21:30:00")}

@@ -1,5 +1,7 @@
 """Jobs that store tables or publish CSV, against DuckDB SQL and on rerun."""
 
+from decimal import Decimal
+
 import pytest
 
 from marketlens import jobs
@@ -38,16 +40,27 @@ def test_late_batch_merge_is_idempotent(spark, small_dir):
     assert_same_rows(got, sql.statement("late_batch_merge"), small_dir)
 
 
-def test_kpi_refresh_touches_only_batch_buckets(spark, small_dir):
+def test_kpi_refresh_stores_only_values_of_the_batch(spark, small_dir):
     t = load_tables(spark, small_dir)
     root = new_work_dir(spark, "test_kpis")
-    incremental.refresh_kpis(spark, root, t.purchases, "base")
-    hour_table = incremental.kpi_table(root, "hour")
-    before = {r.bucket: r.n for r in hour_table.read(spark).groupBy("bucket").count().withColumnRenamed("count", "n").collect()}
+    assert incremental.refresh_kpis(spark, root, t.purchases, "base")
     one_hour = t.late_purchases.filter("hour(purchase_date) = 3")
-    incremental.refresh_kpis(spark, root, one_hour, "hour3")
-    touched = incremental.kpi_delta(one_hour, "hour").select("bucket").distinct().collect()
-    assert len(touched) == 1
-    after = {r.bucket: r.n for r in hour_table.read(spark).groupBy("bucket").count().withColumnRenamed("count", "n").collect()}
-    assert before == after
-    assert not any(incremental.refresh_kpis(spark, root, one_hour, "hour3").values())
+    assert incremental.refresh_kpis(spark, root, one_hour, "hour 3")
+    stored = spark.read.parquet(incremental.kpi_table(root).folder("hour 3"))
+    assert [r.value for r in stored.filter("dimension = 'hour'").collect()] == ["3"]
+    assert not incremental.refresh_kpis(spark, root, one_hour, "hour 3")
+
+
+def test_batch_stopped_before_its_end_is_complete_after_a_rerun(spark, tmp_path):
+    table = incremental.kpi_table(str(tmp_path / "kpis"))
+
+    def batch(value):
+        return spark.createDataFrame([("city", "1", Decimal(value), 1, 1)], incremental.KPI_SCHEMA)
+
+    table.add(batch("1.00"), "a")
+    (tmp_path / "kpis" / "batch=a" / "_SUCCESS").unlink()  # as after a stop before the commit
+    table.add(batch("10.00"), "b")
+    assert table.add(batch("100.00"), "a")
+    assert not table.add(batch("100.00"), "a")
+    for stored in (table, table.fold(spark, str(tmp_path / "folded"))):
+        assert [(r.revenue, r.transactions) for r in stored.read(spark).collect()] == [(Decimal("110.00"), 2)]

@@ -80,6 +80,31 @@ def test_watermark_drops_rows_behind_it(spark, tmp_path):
     assert months["2017-02-01"] == 5.0
 
 
+def test_watermark_waits_for_its_delay(spark, tmp_path):
+    from datetime import datetime
+    from decimal import Decimal
+
+    from marketlens.sources.schemas import PURCHASES_SCHEMA
+
+    source, ck, out = str(tmp_path / "source"), str(tmp_path / "ck"), str(tmp_path / "out")
+    for day, amount in [((2017, 2, 1), "1.00"), ((2017, 1, 31), "10.00"), ((2017, 3, 1), "1.00"),
+                        ((2017, 1, 31), "99.00"), ((2017, 4, 20), "1.00"), ((2017, 4, 21), "1.00")]:
+        row = [("M_ID_1", 1, 1, "A", datetime(*day), Decimal(amount), 1)]
+        spark.createDataFrame(row, PURCHASES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        result = queries.run_late_data_watermark(spark, source, ck, out, "15 days")
+    assert {r.month.isoformat(): float(r.revenue) for r in result.collect()}["2017-01-01"] == 10.0
+
+
+def test_jobs_read_purchases_in_any_layout(spark, small_dir, arrivals):
+    from marketlens import streaming_jobs
+
+    folder = tempfile.mkdtemp(prefix="layout-")
+    _deliver(arrivals[0] + arrivals[1], f"{folder}/purchases.parquet")
+    shutil.copy(f"{small_dir}/merchants.parquet", folder)
+    for name in CASES:
+        assert_same_rows(getattr(streaming_jobs, name)(spark, folder), sql.statement(name), small_dir)
+
+
 REPLAYED = ["streaming_purchase_ingest", "streaming_city_kpis", "streaming_top_merchants"]
 
 
