@@ -24,7 +24,7 @@ from marketlens.llm.labelled import class_weights, fit_logistic, labelled_sample
 from marketlens.llm.words import NOT_LETTERS, mix, prefix_hashes, span_hashes, split_words, text_slices
 
 #: At most this many labelled documents of each class are used for fitting.
-PER_CLASS = 1000
+PER_CLASS = 700
 WINDOW, STRIDE = 32, 24
 #: Lengths in bytes of the character sequences of a word.
 GRAMS = (3, 4)
@@ -76,7 +76,7 @@ def read_texts(texts: pa.Array) -> Reading:
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
     return Reading(words.row, which, words.counts, (words.key[index] % np.uint64(PLACES)).astype(np.int64),
-                   np.concatenate(grams)[order].astype(np.int64), owner[order])
+                   np.concatenate(grams)[order].astype(np.int32), owner[order].astype(np.int32))
 
 
 def word_inputs(reading: Reading, words: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -270,9 +270,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
             rest = [i for i in range(FOLDS) if i != k]
             table = word_inputs(reading, _evidence(with_word[rest].sum(0), totals[rest].sum(0)), _evidence(with_gram[rest].sum(0), totals[rest].sum(0)))
             inputs.append(table[:-1])
-            places.append(np.where(place[mine] == len(table) - 1, -1, place[mine] + size))
+            places.append(np.where(place[mine] == len(table) - 1, -1, place[mine] + size).astype(np.int32))
             text.append(owner[mine] + rows.start)
             size += len(table) - 1
+    del parts, reading, table  # the driver's memory is small next to that of the tasks
     inputs = np.concatenate([*inputs, np.zeros((1, INPUTS), np.float32)])
     places, text = np.concatenate(places), np.concatenate(text)
     places[places < 0] = len(inputs) - 1
