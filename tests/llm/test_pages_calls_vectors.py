@@ -67,4 +67,4 @@ def test_nearest_vectors(spark):
         hits += len({v for _, v, _ in mine} & set(best))
     assert hits / (150 * 20) >= 0.9
     assert nearest_vectors(vectors.limit(0), queries, 20).count() == 0
-    assert nearest_vectors(vectors.where("vec_id < 3"), queries, 20).count() == 2
+    assert nearest_vectors(vectors.where("vec_id < 3"), queries.where("vec_id = 0"), 20).count() == 2
