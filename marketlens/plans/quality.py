@@ -37,26 +37,11 @@ def _fingerprint(columns: list[str]) -> Column:
     return F.xxhash64(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in columns])
 
 
-def repeated_candidates(rows: DataFrame, columns: list[str] = PURCHASE_COLUMNS) -> DataFrame:
-    """Rows whose 64-bit fingerprint of ``columns`` occurs at least twice.
-
-    Only fingerprints and counts are shuffled in this first pass, a fraction
-    of the full rows; every true repeat is kept, and a second, exact
-    grouping on the real values removes any hash collision.
-    """
-    fingerprinted = rows.withColumn("_fp", _fingerprint(columns))
-    repeated = (
-        fingerprinted.groupBy("_fp").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") >= 2).select("_fp")
-    )
-    return fingerprinted.join(repeated, "_fp", "left_semi").drop("_fp")
-
-
 def duplicate_purchase_rows(purchases: DataFrame) -> DataFrame:
     """Each combination of the seven columns occurring two or more times,
     nulls equal to nulls, with its number of copies."""
     return (
-        repeated_candidates(purchases)
-        .groupBy(*PURCHASE_COLUMNS)
+        purchases.groupBy(*PURCHASE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
@@ -199,27 +184,36 @@ def quarantine_rows(purchases: DataFrame) -> DataFrame:
 def validation_counts(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """One row per check with the failing purchase rows and their share.
 
-    Null checks share one aggregate; the unlisted check runs on per-id
-    counts after an anti-join; repeats come from the seven-column grouping.
-    The two side totals are scalar subqueries, so every check is one pass.
+    Purchases are read once: grouping on all seven columns shows the repeats,
+    the groups are summed up per merchant id, and one row per id is compared
+    with the merchant list before the last sum.
     """
-    totals = purchases.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(F.col("merchant_id").isNull()).alias("null_merchant_id"),
-        F.count_if(F.col("city_id").isNull()).alias("null_city"),
-        F.count_if(F.col("category").isNull()).alias("null_category"),
-        F.count_if(F.col("purchase_date").isNull()).alias("null_purchase_date"),
-        F.count_if(F.col("purchase_amount").isNull()).alias("null_amount"),
-    )
-    per_id = purchases.filter(F.col("merchant_id").isNotNull()).groupBy("merchant_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    unlisted = per_id.join(merchants.select("merchant_id").distinct(), "merchant_id", "left_anti")
-    unlisted_rows = unlisted.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
-    repeats = duplicate_purchase_rows(purchases).agg(
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint")
-    ).scalar()
-    wide = totals.withColumns({"unlisted_merchant_id": unlisted_rows, "repeated_row": repeats})
+    copies = F.col("copies")
+
+    def null_rows(column: str) -> Column:
+        return F.sum(F.when(F.col(column).isNull(), copies).otherwise(0))
+
+    per_id = (
+        purchases.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy("merchant_id")
+        .agg(
+            F.sum(copies).alias("_rows"),
+            null_rows("city_id").alias("null_city"),
+            null_rows("category").alias("null_category"),
+            null_rows("purchase_date").alias("null_purchase_date"),
+            null_rows("purchase_amount").alias("null_amount"),
+            F.sum(copies - 1).alias("repeated_row"),
+        )
+    )
+    listed = merchants.select("merchant_id", F.lit(True).alias("_listed")).distinct()
+    no_id = F.col("merchant_id").isNull()
+    counted = per_id.join(listed, "merchant_id", "left").withColumns(
+        {
+            "null_merchant_id": F.when(no_id, F.col("_rows")),
+            "unlisted_merchant_id": F.when(~no_id & F.col("_listed").isNull(), F.col("_rows")),
+        }
+    )
+    wide = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_rows", *CHECKS)])
     pairs = ", ".join(f"'{c}', {c}" for c in CHECKS)
     long = wide.selectExpr("_rows", f"stack({len(CHECKS)}, {pairs}) AS (check, failing_rows)")
     return long.select(

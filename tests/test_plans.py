@@ -32,9 +32,9 @@ def test_filter_reaches_the_scan(spark, small_dir):
 
 def test_names_join_aggregated_rows_not_purchases(spark, small_dir):
     plan = _plan(jobs.top_merchants(spark, small_dir))
-    join_at = plan.find("Join")
-    aggregate_at = plan.find("HashAggregate")
-    assert join_at != -1 and aggregate_at != -1
+    # A plan is printed from its last step to its first.
+    join_at, aggregate_at = plan.find("Join"), plan.find("HashAggregate")
+    assert -1 < join_at < aggregate_at < plan.find("purchases.parquet")
 
 
 def _jobs():
@@ -54,9 +54,8 @@ def test_no_pairs_or_python_rows_in_any_plan(spark, small_dir, name):
         assert operator not in plan, operator
 
 
-# Jobs allowed a second read of purchases: the fingerprint pass before the
-# exact grouping, and the overlap check that reads the small late batch twice.
-SECOND_READ = {"duplicate_purchase_rows", "late_batch_overlap"}
+# The overlap check may read twice: it reads the small late batch again.
+SECOND_READ = {"late_batch_overlap"}
 # Jobs that store or publish tables run several Spark jobs by design.
 STORING = {
     "report_run",
