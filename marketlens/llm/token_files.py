@@ -36,7 +36,8 @@ def pack(ids: np.ndarray) -> bytes:
     padded = np.concatenate([ids, np.full(blocks * BLOCK - n, ids[-1] if n else 0)]).astype(np.uint32).reshape(-1, BLOCK)
     least = padded.min(axis=1) if n else np.zeros(0, np.uint32)
     distance = padded - least[:, None]
-    typical = np.percentile(distance, PERCENTILE, axis=1, method="higher") if n else np.zeros(0)
+    place = -(-(BLOCK - 1) * PERCENTILE // 100)
+    typical = np.partition(distance, place, axis=1)[:, place]
     width = np.ceil(np.log2(typical.astype(np.float64) + 1)).astype(np.uint8)
     large = (distance >> np.minimum(width, 31)[:, None].astype(np.uint32)) > 0
     large &= (width < 32)[:, None]
@@ -46,8 +47,9 @@ def pack(ids: np.ndarray) -> bytes:
     packed = np.zeros(int(start[-1]), np.uint8)
     for w in np.unique(width[width > 0]):
         mine = np.flatnonzero(width == w)
-        bits = (distance[mine][:, :, None] >> np.arange(w, dtype=np.uint32)) & 1
-        rows = np.packbits(bits.astype(np.uint8).reshape(len(mine), -1), axis=1)
+        values = distance[mine].astype("<u2" if w <= 16 else "<u4")  # the low w bits are the same in both
+        bits = np.unpackbits(values.view(np.uint8), axis=1, bitorder="little").reshape(len(mine), BLOCK, -1)[:, :, :w]
+        rows = np.packbits(bits.reshape(len(mine), -1), axis=1)
         packed[start[mine].astype(np.int64)[:, None] + np.arange(rows.shape[1])] = rows
     exceptions = np.searchsorted(block, np.arange(blocks + 1)).astype(np.uint32)
     header = np.array([_MAGIC, n & 0xFFFFFFFF, n >> 32, len(block)], np.uint32)
@@ -82,9 +84,10 @@ def unpack(data: bytes, begin: int = 0, end: int | None = None) -> np.ndarray:
         mine = np.flatnonzero(width[first:last] == w)
         if w:
             rows = packed[start[first + mine][:, None] + np.arange(w * BLOCK // 8)]
-            bits = np.unpackbits(rows, axis=1).reshape(len(mine), BLOCK, w)
-            for i in range(w):
-                out[mine] |= bits[:, :, i].astype(np.uint32) << np.uint32(i)
+            bits = np.zeros((len(mine), BLOCK, 16 if w <= 16 else 32), np.uint8)
+            bits[:, :, :w] = np.unpackbits(rows, axis=1).reshape(len(mine), BLOCK, w)
+            values = np.packbits(bits.reshape(len(mine), -1), axis=1, bitorder="little")
+            out[mine] = values.view("<u2" if w <= 16 else "<u4")
     some = slice(int(exceptions[first]), int(exceptions[last]))
     rows = np.repeat(np.arange(last - first), np.diff(exceptions[first : last + 1]).astype(np.int64))
     out[rows, place[some]] = value[some]
