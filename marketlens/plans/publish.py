@@ -75,7 +75,7 @@ def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _top_merchants_display(fact: DataFrame, sets: dict) -> DataFrame:
-    ranked = reports.top_merchants(fact).orderBy(
+    ranked = reports.top_merchants(fact.drop("merchant_name"), sets["merchants"]).orderBy(
         F.col("month").asc_nulls_last(), F.col("city_id").asc_nulls_last(), "rank"
     )
     out = ranked.select(
@@ -89,7 +89,7 @@ def _top_merchants_display(fact: DataFrame, sets: dict) -> DataFrame:
 
 
 def _state_average_display(fact: DataFrame, sets: dict) -> DataFrame:
-    out = reports.merchant_state_average(fact).select(
+    out = reports.merchant_state_average(fact.drop("merchant_name"), sets["merchants"]).select(
         F.col("merchant").alias("Merchant"),
         F.col("state_id").alias("State_ID"),
         F.col("average_amount").alias("Average_Amount"),
@@ -186,7 +186,8 @@ def _installments_display(fact: DataFrame, sets: dict) -> DataFrame:
 
 
 # Report folder names and the display plan of each, in publishing order.
-# Each plan takes the clean fact and the shared KPI aggregates.
+# Each plan takes the clean fact, and by name the shared KPI aggregates and the
+# merchant list, whose names are attached to groups rather than grouped by.
 REPORTS: dict[str, Callable[[DataFrame, dict], DataFrame]] = {
     "q1_top_merchants": _top_merchants_display,
     "q2_avg_by_state": _state_average_display,
@@ -270,6 +271,7 @@ def publish_reports(
     kept = {r for r in names if resume and _is_complete(spark, f"{folder}/{r}")}
     todo = [r for r in names if r not in kept]
     sets = reports.kpi_sets(fact) if KPI_REPORTS.intersection(todo) else {}
+    sets = {**sets, "merchants": merchants}
     counts = {r: read_csv_report(spark, f"{folder}/{r}").count() for r in kept}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = [pool.submit(_publish_one, fact, sets, r, f"{folder}/{r}") for r in todo]

@@ -43,9 +43,24 @@ def test_backtest_scores_held_out_months(spark):
     assert all(r.abs_error == pytest.approx(0.0, abs=1e-6) for r in got)
 
 
+def test_forecast_uses_the_method_that_did_best_on_the_last_known_months(spark, large_dir):
+    from pyspark.sql import functions as F
+
+    from marketlens import jobs
+
+    scored = jobs.monthly_revenue_forecast_backtest(spark, large_dir)
+    errors = scored.agg(*[F.sum(F.abs(F.col(m) - F.col("actual_revenue"))).alias(m) for m in models.METHODS]).first().asDict()
+    used = jobs.monthly_revenue_forecast(spark, large_dir).select("method").distinct().collect()
+    assert [row.method for row in used] == [min(errors, key=errors.get)]
+
+
 def test_backtest_on_real_tables_is_better_than_nothing(spark, medium_dir):
     from marketlens import jobs
 
     scored = jobs.monthly_revenue_forecast_backtest(spark, medium_dir)
     totals = scored.agg({"abs_error": "sum", "actual_revenue": "sum"}).collect()[0]
     assert totals["sum(abs_error)"] < totals["sum(actual_revenue)"]
+
+
+def test_forecast_of_an_empty_table_is_empty(spark):
+    assert models.monthly_revenue_forecast(purchases(spark, [])).isEmpty()

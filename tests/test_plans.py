@@ -77,3 +77,17 @@ def test_purchases_are_read_once(spark, small_dir, name):
     plan = df._jdf.queryExecution().executedPlan()
     final = plan.executedPlan() if "AdaptiveSparkPlan" in plan.getClass().getName() else plan
     assert final.toString().count("purchases.parquet") <= 1
+
+
+@pytest.mark.parametrize("report", ["q1_top_merchants", "q2_avg_by_state"])
+def test_report_run_groups_by_id_before_it_names_merchants(spark, small_dir, report):
+    from marketlens.operators.cleaning import clean_purchases
+    from marketlens.plans.publish import REPORTS
+    from marketlens.sources.readers import load_tables
+    from marketlens.sources.sinks import materialize
+
+    t = load_tables(spark, small_dir)
+    fact = materialize(clean_purchases(t.purchases, t.merchants))
+    plan = _plan(REPORTS[report](fact, {"merchants": t.merchants}))
+    grouped = [line for line in plan.splitlines() if "HashAggregate" in line and "merchant_id" in line and "purchase_amount" in line]
+    assert grouped and not any("merchant_name" in line for line in grouped)
