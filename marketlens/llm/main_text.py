@@ -102,10 +102,13 @@ def pieces(page: str) -> list[tuple[str, tuple[str, ...], int]]:
 
 def fit_weights(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> dict[str, float]:
     """Weights of places from a bounded sample of pages that mark their article with an element of that name."""
-    rows = (
+    usable = (
         pages.where(F.length(html_column) <= LONGEST).where(F.lower(html_column).contains("<article"))
-        .select(id_column, html_column).orderBy(F.xxhash64(id_column), html_column).limit(SAMPLE).select(html_column).collect()
+        .select(id_column, html_column)
     )
+    # Only ids are sorted, so that no partition sends more pages than are used.
+    ids = usable.select(id_column).orderBy(F.xxhash64(id_column), id_column).limit(SAMPLE).distinct()
+    rows = usable.join(F.broadcast(ids), id_column).groupBy(id_column).agg(F.min(html_column).alias("page")).select("page").collect()
     inside, outside = Counter(), Counter()
     for row in rows:
         for text, places, _ in pieces(row[0]):
