@@ -1,10 +1,11 @@
-"""Near-duplicate documents by weighted min-hashing with exponential arrivals.
-
-Every shingle of five words sends arrivals at exponential waiting times, the
-faster the heavier it is, to random registers; a register keeps the first
-that reaches it.  Two texts agree in a register with the probability Jaccard
-similarity of their weighted shingles.  A text stops sending as soon as all
-its registers are certain.  Registers form bands, texts that share a band are
+"""Near-duplicate documents by min-hashing with exponential arrivals.
+
+Every shingle of five words sends arrivals at exponential waiting times to
+random registers; a register keeps the first that reaches it.  A shingle
+weighs the same however often its text repeats it, so two texts agree in a
+register with the probability Jaccard similarity of their sets of shingles,
+which is also what links them.  A text stops sending as soon as all its
+registers are certain.  Registers form bands, texts that share a band are
 candidates, and candidates count as linked only if the exact Jaccard
 similarity of their shingle sets reaches the threshold.
 """
@@ -68,11 +69,11 @@ def prob_min_hash(row: np.ndarray, key: np.ndarray, weight: np.ndarray, texts: i
     return (best & np.uint64(0xFFFFFFFF)).astype(np.uint32).reshape(texts, registers)
 
 
-def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text; a repeated one weighs one plus the logarithm of its count."""
+def distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text: the text and the hash of each."""
     row, key = shingles(split_words(pc.utf8_lower(texts)), WORDS)
-    _, index, count = np.unique(mix(key + row.astype(np.uint64) * _STEP), return_index=True, return_counts=True)
-    return row[index], key[index], 1 + np.log(count)
+    _, index = np.unique(mix(key + row.astype(np.uint64) * _STEP), return_index=True)
+    return row[index], key[index]
 
 
 @F.arrow_udf(StructType().add("bands", ArrayType(LongType())).add("sketch", BinaryType()))
@@ -80,8 +81,8 @@ def signature(texts: pa.Array) -> pa.Array:
     """Band keys and one byte of each register; both null for a text without words."""
     bands, sketches = [], []
     for part in text_slices(texts, SIGNED_BYTES):
-        row, key, weight = weighted_shingles(part)
-        found = prob_min_hash(row, key, weight, len(part), BANDS * ROWS)
+        row, key = distinct_shingles(part)
+        found = prob_min_hash(row, key, np.ones(len(row)), len(part), BANDS * ROWS)
         band = np.zeros((len(part), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for i in range(ROWS):
             band = mix(band * _STEP + found[:, i::ROWS])

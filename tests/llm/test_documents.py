@@ -95,6 +95,17 @@ def test_near_duplicates_equal_brute_force(spark, small_dir, odd_docs):
     assert near_duplicate_classes(odd_docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_do_not_hide_near_duplicates(spark):
+    # Made-up pairs with equal sets of shingles; the second text repeats a third of its passage a hundred times.
+    rows = []
+    for i in range(100):
+        words = [f"w{i}x{k}" for k in range(60)]
+        loop = words[:20]
+        rows += [(2 * i, " ".join(loop * 2 + words[20:])), (2 * i + 1, " ".join(loop * 100 + words[20:]))]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.class_id == r.doc_id // 2 * 2 for r in found)
+
+
 @pytest.mark.parametrize("n", [0, 1, 255, 256, 257, 3000])
 def test_packed_ids_come_back(n):
     ids = np.random.default_rng(n).integers(0, 50_257, n).astype(np.uint32)
