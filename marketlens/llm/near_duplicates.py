@@ -30,6 +30,8 @@ BANDS, ROWS = 25, 5
 #: Candidates whose registers agree less than this far below the threshold are
 #: not compared exactly; with 125 registers it is more than five standard errors.
 MARGIN = 0.2
+#: Texts of large bands are compared with one in so many of them, then with more, at last with all.
+STEPS = (256, 16, 1)
 
 #: Bytes of text that are signed at once; arrivals take many times their size.
 SIGNED_BYTES = 1 << 19
@@ -125,18 +127,55 @@ def jaccard(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(out) if out else np.zeros(0))
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of a text and the smallest and largest id in a band they share.
+def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare first, and the members of bands that these pairs leave uncompared.
 
-    Any two texts of a band are joined through these two, so the number of
-    pairs grows with the texts and not with the square of a group.
+    The pairs are of a text and the smallest and largest id in a band they
+    share.  They join most near copies, and their number grows with the texts
+    and not with the square of a group.  Of the other members every band with
+    two or more is returned, as ``band`` and ``id``.
     """
     members = texts.select("id", F.explode("bands").alias("band"))
-    ends = (
-        members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-        .select("band", F.explode(F.array("low", "high")).alias("other"))
+    ends = materialize(
+        members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("size"))
+        .where("low < high")
+    )
+    first = ends.select("band", F.explode(F.array("low", "high")).alias("other"))
+    pairs = members.join(first, "band").where("id <> other").select("id", "other").distinct()
+    rest = members.join(ends.where("size > 3"), "band").where("id <> low AND id <> high").select("band", "id")
+    return pairs, rest
+
+
+def _between_classes(rest: DataFrame, classes: DataFrame, step: int) -> DataFrame:
+    """Pairs of texts that share a band but no class, where one of the two is among one in ``step`` texts.
+
+    Two members of the class that has most texts of a band never form a pair,
+    so a large group of near copies costs no more than its strangers.
+    """
+    placed = rest.join(classes, "id")
+    most = (
+        placed.groupBy("band", "class").agg(F.count("*").alias("n"))
+        .groupBy("band").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("classes"), F.sum("n").alias("size"))
+        .where((F.col("classes") > 1) & (F.col("size") >= step)).select("band", "main")
+    )
+    placed = materialize(placed.join(most, "band"))
+    chosen = (
+        placed.where((F.col("class") != F.col("main")) & (F.pmod(F.xxhash64("id"), F.lit(step)) == 0))
+        .select("band", F.col("id").alias("other"), F.col("class").alias("other_class"))
+    )
+    return (
+        placed.join(chosen, "band").where("class <> other_class")
+        .select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
+    )
+
+
+def _alike(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose registers agree enough for a link, with their ``agreement``."""
+    return (
+        pairs.join(sketches, "id").join(sketches.toDF("other", "other_sketch"), "other")
+        .select("id", "other", agreement("sketch", "other_sketch").alias("agreement"))
+        .where(F.col("agreement") >= threshold - MARGIN)
     )
-    return members.join(ends, "band").where("id <> other").select("id", "other").distinct()
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -172,12 +211,9 @@ def near_duplicate_classes(
         known.groupBy("copy").agg(F.min(F.struct("id", "bands", "sketch")).alias("first")).select("copy", "first.*")
     )
     sketches = texts.select("id", "sketch")
-    pairs = materialize(
-        _candidates(texts).join(sketches, "id").join(sketches.toDF("other", "other_sketch"), "other")
-        .select("id", "other", agreement("sketch", "other_sketch").alias("agreement"))
-        .where(F.col("agreement") >= threshold - MARGIN)
-    )
-    compared = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct()
+    candidates, rest = _candidates(texts)
+    pairs, rest = materialize(_alike(candidates, sketches, threshold)), materialize(rest)
+    compared = pairs.select(F.explode(F.array("id", "other")).alias("id")).union(rest.select("id")).distinct()
     folder_texts = materialize(docs.join(compared, "id").dropDuplicates(["id"]).select("id", "text"))
     # The likeliest link of each text settles most classes; the others need a
     # comparison only where they would join two of these.
@@ -190,10 +226,24 @@ def near_duplicate_classes(
         .join(likely, ["id", "other"], "left_anti").select("id", "other")
     )
     labels = connected_components(links.union(_linked(joined, folder_texts, threshold)))
-    classes = (
-        texts.select("copy", "id").join(labels, "id", "left")
-        .select("copy", F.coalesce("component", "id").alias("class_id"))
+    classes = materialize(
+        texts.select("id").join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("class"))
     )
+    # Large bands first meet through a few of their texts, which joins most
+    # classes; in the end every two texts of a band are compared or share one.
+    largest = rest.groupBy("band").count().agg(F.max("count")).first()[0] or 0
+    for step in [x for x in STEPS if x == 1 or x * STEPS[-2] <= largest]:
+        open_pairs = materialize(_alike(_between_classes(rest, classes, step), sketches, threshold))
+        if open_pairs.isEmpty():
+            continue
+        found = _linked(open_pairs, folder_texts, threshold)
+        merged = connected_components(
+            found.join(classes.toDF("a", "x"), "a").join(classes.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+        )
+        classes = materialize(
+            classes.join(merged.toDF("class", "component"), "class", "left").select("id", F.coalesce("component", "class").alias("class"))
+        )
+    classes = texts.select("copy", "id").join(classes, "id").select("copy", F.col("class").alias("class_id"))
     return (
         signed.select("id", F.when(F.col("bands").isNotNull(), F.col("copy")).alias("copy")).join(classes, "copy", "left")
         .select(F.col("id").alias(id_column), F.when(F.col("id").isNotNull(), F.coalesce("class_id", "id")).alias("class_id"))

@@ -95,6 +95,20 @@ def test_near_duplicates_equal_brute_force(spark, small_dir, odd_docs):
     assert near_duplicate_classes(odd_docs.limit(0)).count() == 0
 
 
+def test_form_letters_are_linked_through_any_of_them(spark):
+    # Made-up letters from one form, each with four of its 300 words replaced.
+    rng, rows = np.random.default_rng(3), []
+    for i in range(400):
+        words = [f"w{k}" for k in range(300)]
+        for k in rng.choice(300, 4, replace=False):
+            words[k] = f"own{i}x{k}"
+        rows.append((i, " ".join(words)))
+    letters = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(letters).collect()}
+    expected = brute_force_classes(letters.collect())
+    assert found == expected
+
+
 def test_repeated_passages_do_not_hide_near_duplicates(spark):
     # Made-up pairs with equal sets of shingles; the second text repeats a third of its passage a hundred times.
     rows = []
