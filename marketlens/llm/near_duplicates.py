@@ -32,6 +32,8 @@ BANDS, ROWS = 25, 5
 MARGIN = 0.2
 #: Texts of large bands are compared with one in so many of them, then with more, at last with all.
 STEPS = (256, 16, 1)
+#: Texts, and bytes of them, in one block of such comparisons.
+BLOCK_TEXTS, BLOCK_BYTES = 1000, 1 << 22
 
 #: Bytes of text that are signed at once; arrivals take many times their size.
 SIGNED_BYTES = 1 << 19
@@ -169,15 +171,6 @@ def _between_classes(rest: DataFrame, classes: DataFrame, step: int) -> DataFram
     )
 
 
-def _alike(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose registers agree enough for a link, with their ``agreement``."""
-    return (
-        pairs.join(sketches, "id").join(sketches.toDF("other", "other_sketch"), "other")
-        .select("id", "other", agreement("sketch", "other_sketch").alias("agreement"))
-        .where(F.col("agreement") >= threshold - MARGIN)
-    )
-
-
 def _linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose texts are similar enough, compared exactly."""
     first, second = texts.toDF("id", "text"), texts.toDF("other", "other_text")
@@ -188,6 +181,43 @@ def _linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _linked_in_blocks(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The same as ``_linked`` for many pairs among few texts.
+
+    Texts are dealt into blocks, and a text travels once to each pair of
+    blocks that needs it, not once for every pair it is in.
+    """
+    ids = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct()
+    texts = materialize(texts.join(ids, "id"))
+    count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    blocks = max(16, count // BLOCK_TEXTS, (size or 0) // BLOCK_BYTES)
+    first, second = (F.pmod(F.xxhash64(x), F.lit(blocks)) for x in ("id", "other"))
+    pairs = pairs.select((first * blocks + second).alias("block"), "id", "other")
+    needed = pairs.select("block", F.explode(F.array("id", "other")).alias("id")).distinct()
+    needed = needed.join(texts, "id").select(F.col("block").alias("place"), "id", "text")
+
+    def compare(texts: pa.Table, pairs: pa.Table) -> pa.Table:
+        sets = {}
+        for batch in texts.select(["id", "text"]).to_batches():
+            row, key = distinct_shingles(batch["text"])
+            order = np.argsort(row, kind="stable")
+            ends, key = np.searchsorted(row[order], np.arange(len(batch) + 1)), key[order]
+            sets |= {name: set(key[i:j].tolist()) for name, i, j in zip(batch["id"].to_pylist(), ends, ends[1:])}
+        alike = []
+        for a, b in zip(pairs["id"].to_pylist(), pairs["other"].to_pylist()):
+            x, y = sets[a], sets[b]
+            # Sets of very different sizes can't be similar.
+            if min(len(x), len(y)) < threshold * max(len(x), len(y)):
+                alike.append(False)
+                continue
+            common = len(x & y)
+            alike.append(common / (len(x) + len(y) - common) >= threshold)
+        return pairs.select(["id", "other"]).filter(pa.array(alike, pa.bool_())).rename_columns(["a", "b"])
+
+    kind = pairs.schema["id"].dataType
+    return needed.groupBy("place").cogroup(pairs.groupBy("block")).applyInArrow(compare, StructType().add("a", kind).add("b", kind))
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = SIMILARITY
 ) -> DataFrame:
@@ -212,7 +242,11 @@ def near_duplicate_classes(
     )
     sketches = texts.select("id", "sketch")
     candidates, rest = _candidates(texts)
-    pairs, rest = materialize(_alike(candidates, sketches, threshold)), materialize(rest)
+    pairs, rest = materialize(
+        candidates.join(sketches, "id").join(sketches.toDF("other", "other_sketch"), "other")
+        .select("id", "other", agreement("sketch", "other_sketch").alias("agreement"))
+        .where(F.col("agreement") >= threshold - MARGIN)
+    ), materialize(rest)
     compared = pairs.select(F.explode(F.array("id", "other")).alias("id")).union(rest.select("id")).distinct()
     folder_texts = materialize(docs.join(compared, "id").dropDuplicates(["id"]).select("id", "text"))
     # The likeliest link of each text settles most classes; the others need a
@@ -233,10 +267,10 @@ def near_duplicate_classes(
     # classes; in the end every two texts of a band are compared or share one.
     largest = rest.groupBy("band").count().agg(F.max("count")).first()[0] or 0
     for step in [x for x in STEPS if x == 1 or x * STEPS[-2] <= largest]:
-        open_pairs = materialize(_alike(_between_classes(rest, classes, step), sketches, threshold))
+        open_pairs = materialize(_between_classes(rest, classes, step))
         if open_pairs.isEmpty():
             continue
-        found = _linked(open_pairs, folder_texts, threshold)
+        found = materialize(_linked_in_blocks(open_pairs, folder_texts, threshold))
         merged = connected_components(
             found.join(classes.toDF("a", "x"), "a").join(classes.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
         )
