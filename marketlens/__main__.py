@@ -27,6 +27,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--output", required=True, help="root folder of report runs")
     parser.add_argument("--run-id", default=None, help="YYYYMMDD_HHMMSS; default: start time")
     parser.add_argument("--resume", action="store_true", help="finish a stopped run with --run-id")
+    parser.add_argument("--release-fact", action="store_true", help="remove the run's stored clean fact once all reports are complete")
     return parser.parse_args(argv)
 
 
@@ -40,7 +41,9 @@ def main(argv: list[str] | None = None) -> None:
         merchants = read_merchants_csv(spark, args.merchants)
     else:
         merchants = read_merchants(spark, args.merchants)
-    manifest = publish_reports(purchases, merchants, args.output, args.run_id, resume=args.resume)
+    manifest = publish_reports(
+        purchases, merchants, args.output, args.run_id, resume=args.resume, keep_fact=not args.release_fact
+    )
     manifest.show(truncate=False)
 
 

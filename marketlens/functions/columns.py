@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Fill value for a missing product category.
 UNKNOWN_CATEGORY = "Unknown category"
+# City or state id of a purchase whose place is unknown.
+UNKNOWN_ID = -1
 # Labels of the two installment segments.
 WITH_INSTALLMENTS = "With Installments"
 WITHOUT_INSTALLMENTS = "Without Installments"
@@ -91,12 +93,12 @@ def avg_ticket(revenue: str | Column = "revenue", amounts: str | Column = "amoun
     return ratio(revenue, amounts)
 
 
-def format_thousands(df: DataFrame, *columns: str) -> DataFrame:
+def format_thousands(df: DataFrame, *columns: str, decimals: int = 0) -> DataFrame:
     """Replace each named numeric column with text such as ``1,234,567``.
 
-    Values are rounded to whole numbers half to even; null stays null and
-    names not in the frame are skipped.  Formatting is the last step of a
-    report, after every numeric sort.
+    Values are rounded half to even to ``decimals`` places, all of which are
+    shown; null stays null and names not in the frame are skipped.  Formatting
+    is the last step of a report, after every numeric sort.
     """
     present = [c for c in columns if c in df.columns]
-    return df.withColumns({c: F.format_number(F.col(c), 0) for c in present})
+    return df.withColumns({c: F.format_number(F.col(c), decimals) for c in present})

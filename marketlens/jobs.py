@@ -11,14 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
+    association,
+    comparison,
+    deliveries,
     estimates,
     growth,
     incremental,
     insights,
     market,
     merchants,
+    newcomers,
     publish,
     quality,
+    repair,
     reports,
     windows,
 )
@@ -373,7 +378,7 @@ def city_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the month, city and merchant sales table from purchases, then
-    add the late delivery as a batch of its own."""
+    merge the late delivery into it."""
     t = load_tables(spark, data_dir)
     path = new_work_dir(spark, "late_batch_merge") + "/sales"
     incremental.merge_sales(spark, path, t.purchases, t.merchants, "purchases")
@@ -425,3 +430,55 @@ def state_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each month's new merchants still buying 1, 3 and 6 months later."""
     return merchants.merchant_retention_cohorts(load_tables(spark, data_dir).purchases)
+
+
+def repair_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair misspelled merchant ids and wrong states, stored as a purchases table."""
+    t = load_tables(spark, data_dir)
+    return repair.repair_purchases(t.purchases, t.merchants, new_work_dir(spark, "repair_purchases") + "/repaired")
+
+
+def compare_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports before and after the late delivery and count the rows that differ."""
+    t = load_tables(spark, data_dir)
+    root = new_work_dir(spark, "compare_report_runs")
+    publish.publish_reports(t.purchases, t.merchants, root, "before", keep_fact=False)
+    publish.publish_reports(t.purchases.unionByName(t.late_purchases), t.merchants, root, "after", keep_fact=False)
+    return comparison.compare_runs(spark, publish.run_folder(root, "before"), publish.run_folder(root, "after"))
+
+
+def newcomer_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of merchants that opened during the period, by months since their start."""
+    return newcomers.newcomer_revenue_curve(load_tables(spark, data_dir).purchases)
+
+
+def city_category_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square and Cramér's V of city against category."""
+    return association.city_category_association(load_tables(spark, data_dir).purchases)
+
+
+def entry_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final advice to a new merchant with the money behind it."""
+    return insights.entry_recommendations(load_tables(spark, data_dir).purchases)
+
+
+def delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the late delivery's new rows to the history and publish the reports anew."""
+    t = load_tables(spark, data_dir)
+    root = new_work_dir(spark, "delivery_run")
+    return deliveries.take_in_delivery(t.purchases, t.late_purchases, t.merchants, f"{root}/history", f"{root}/reports")
+
+
+def replace_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a merged delivery in the sales table by its corrected version.
+
+    The first version sent old rows again and gave its times in UTC; the
+    corrected one has the new rows only, in local time.
+    """
+    t = load_tables(spark, data_dir)
+    path = new_work_dir(spark, "replace_delivery") + "/sales"
+    incremental.merge_sales(spark, path, t.purchases, t.merchants, "purchases")
+    incremental.merge_sales(spark, path, t.late_purchases, t.merchants, "delivery")
+    corrected = deliveries.new_rows(t.purchases, t.late_purchases, shift_hours=-3)
+    incremental.merge_sales(spark, path, corrected, t.merchants, "delivery, corrected", replaces="delivery")
+    return incremental.read_sales(spark, path)

@@ -9,7 +9,7 @@ from marketlens.operators.cleaning import (
     with_buckets,
 )
 from marketlens.operators.hours import covers, window_hours
-from marketlens.operators.incremental import BatchedTable, GroupTable, replace_groups
+from marketlens.operators.incremental import GroupTable, MergedTable, replace_groups
 from marketlens.operators.ranking import (
     dominant_value,
     rank_within,
@@ -19,8 +19,8 @@ from marketlens.operators.ranking import (
 )
 
 __all__ = [
-    "BatchedTable",
     "GroupTable",
+    "MergedTable",
     "attach_names",
     "clean_purchases",
     "covers",

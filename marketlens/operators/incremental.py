@@ -1,10 +1,10 @@
-"""Stored aggregates that grow by batches or take over changed groups.
+"""Stored aggregates that take over deliveries or changed groups.
 
-A :class:`BatchedTable` keeps the aggregate of every delivery in a folder of
-its own, named after the batch, and adds them up when it is read.  A batch
-writes its own groups and nothing else; running it again replaces its folder,
-so no order of stops and reruns loses or doubles it.  :meth:`BatchedTable.fold`
-combines the folders of many batches.
+A :class:`MergedTable` is brought up to date by merges.  A merge adds a
+delivery's sums to the stored ones and writes the partitions that it touches
+anew, in a folder of its own; the table is the newest complete copy of each
+partition.  Readers therefore never see half a merge, reading costs the same after any
+number of merges, and a merge that was stopped is simply run again.
 
 :func:`replace_groups` serves streaming aggregates in update mode, whose
 batches carry new absolute values: only the partitions they fall in are read,
@@ -21,44 +21,84 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.sources.storage import path_exists
+from marketlens.sources.storage import matching_paths, path_exists
 
 
 @dataclass(frozen=True)
-class BatchedTable:
-    """Additive ``measures`` per ``keys``, stored as one folder per batch."""
+class MergedTable:
+    """Sums of ``measures`` per ``keys``, in folders by ``partition``, which is one of the keys.
+
+    ``rows`` is the measure that counts rows: a group whose count falls to
+    zero is gone.  One merge runs at a time; any number of readers may.
+    Folders of partitions that later merges replaced stay until their owner
+    removes them.
+    """
 
     path: str
     schema: T.StructType
     keys: tuple[str, ...]
     measures: tuple[str, ...]
+    partition: str
+    rows: str
 
-    def folder(self, batch_id: str) -> str:
-        return f"{self.path.rstrip('/')}/batch={quote(batch_id, safe='')}"
+    def delivery_path(self, batch_id: str) -> str:
+        """Where a delivery's own sums are kept, so that it can be taken back."""
+        return f"{self.path.rstrip('/')}_deliveries/{quote(batch_id, safe='')}"
+
+    def merges(self, spark: SparkSession) -> list[tuple[str, str, str]]:
+        """Folder, batch id and replaced batch id (as quoted) of every complete merge, oldest first."""
+        done = matching_paths(spark, f"{self.path.rstrip('/')}/merge=*/_SUCCESS")
+        folders = sorted(p.rsplit("/", 1)[0] for p in done)
+        return [(f, *f.rsplit("merge=", 1)[1].split("+")[1:]) for f in folders]
 
     def is_applied(self, spark: SparkSession, batch_id: str) -> bool:
-        """True once the batch's folder is complete."""
-        return path_exists(spark, f"{self.folder(batch_id)}/_SUCCESS")
+        return quote(batch_id, safe="") in [batch for _, batch, _ in self.merges(spark)]
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        newest = {}
+        for folder, _, _ in self.merges(spark):
+            newest |= {p.rsplit("/", 1)[1]: p for p in matching_paths(spark, f"{folder}/{self.partition}=*")}
+        if not newest:
+            return spark.createDataFrame([], self.schema)
+        stored = spark.read.schema(self.schema).option("basePath", self.path).parquet(*newest.values())
+        return stored.select(self.schema.fieldNames())
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+        return sums.select([F.col(f.name).cast(f.dataType) for f in self.schema])
 
-    def add(self, delta: DataFrame, batch_id: str) -> bool:
-        """Store the aggregated ``delta`` of a batch; False if it is complete already."""
-        if self.is_applied(delta.sparkSession, batch_id):
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The groups that have rows, over all merged deliveries."""
+        return self._stored(spark).where(F.col(self.rows) > 0)
+
+    def merge(self, sums: DataFrame, batch_id: str, replaces: str | None = None) -> bool:
+        """Add a delivery's ``sums`` to the table; False if it was merged before.
+
+        With ``replaces``, the delivery merged under that id is taken back in
+        the same step.  Partitions without groups of either delivery keep
+        their files.
+        """
+        spark = sums.sparkSession
+        merges = self.merges(spark)
+        batch, old = quote(batch_id, safe=""), quote(replaces or "", safe="")
+        if batch in [b for _, b, _ in merges]:
             return False
-        delta.select(self.schema.fieldNames()).write.mode("overwrite").parquet(self.folder(batch_id))
+        if replaces and (old not in [b for _, b, _ in merges] or old in [o for _, _, o in merges]):
+            raise ValueError(f"{replaces} is not a merged delivery that can be replaced")
+        names = self.schema.fieldNames()
+        sums.select(names).write.mode("overwrite").parquet(self.delivery_path(batch_id))
+        change = spark.read.schema(self.schema).parquet(self.delivery_path(batch_id))
+        if replaces:
+            taken_back = spark.read.schema(self.schema).parquet(self.delivery_path(replaces))
+            change = change.unionByName(taken_back.withColumns({m: -F.col(m) for m in self.measures}))
+        # Groups that lost all their rows are stored with a count of zero, so
+        # that a partition left without groups still replaces its older copy.
+        touched = self._stored(spark).where(touched_partitions(change, self.partition))
+        folder = f"{self.path.rstrip('/')}/merge={len(merges):06d}+{batch}+{old}"
+        merged = self._summed(touched.unionByName(change)).hint("rebalance", self.partition)
+        merged.write.mode("overwrite").partitionBy(self.partition).parquet(folder)
         return True
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The sums over all batches; a measure is null only where every batch has null."""
-        stored = spark.read.schema(self.schema).parquet(f"{self.path.rstrip('/')}/batch=*")
-        sums = stored.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
-        return sums.select([F.col(f.name).cast(f.dataType) for f in self.schema])
-
-    def fold(self, spark: SparkSession, path: str) -> BatchedTable:
-        """The same table at a new ``path`` with all batches in one folder."""
-        folded = BatchedTable(path, self.schema, self.keys, self.measures)
-        folded.add(self.read(spark), "folded")
-        return folded
-
 
 @dataclass(frozen=True)
 class GroupTable:

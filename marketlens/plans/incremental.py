@@ -3,11 +3,11 @@
 * The (month, city, merchant) sales table keeps merchant ids; names are
   attached when it is read.
 * The KPI table holds the totals per city, category, month, hour and
-  installment type, from one aggregate over each delivery.
+  installment type in a part of its own each, from one aggregate over each
+  delivery.
 
-Both store revenue, row count and the count of non-null amounts or rows per
-batch, so every measure stays exact after any number of merges, and neither
-rescans history.
+Both store revenue, row count and the count of non-null amounts, so every
+measure stays exact after any number of merges, and neither rescans history.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from marketlens.functions.columns import installment_type
 from marketlens.operators.aggregates import avg_ticket
 from marketlens.operators.cleaning import attach_names, merchant_dimension, with_buckets
-from marketlens.operators.incremental import BatchedTable
+from marketlens.operators.incremental import MergedTable
 from marketlens.sources.sinks import write_table
 
 SALES_SCHEMA = T.StructType(
@@ -29,6 +29,7 @@ SALES_SCHEMA = T.StructType(
         T.StructField("merchant_id", T.StringType()),
         T.StructField("total_sales", T.DecimalType(28, 2)),
         T.StructField("no_of_sales", T.LongType()),
+        T.StructField("amounts", T.LongType()),
     ]
 )
 
@@ -43,35 +44,39 @@ KPI_SCHEMA = T.StructType(
 )
 
 
-def sales_table(path: str) -> BatchedTable:
-    return BatchedTable(path, SALES_SCHEMA, ("month", "city_id", "merchant_id"), ("total_sales", "no_of_sales"))
+def sales_table(path: str) -> MergedTable:
+    measures = ("total_sales", "no_of_sales", "amounts")
+    return MergedTable(path, SALES_SCHEMA, ("month", "city_id", "merchant_id"), measures, "month", "no_of_sales")
 
 
 def merge_sales(
-    spark: SparkSession, path: str, purchases: DataFrame, merchants: DataFrame, batch_id: str
+    spark: SparkSession, path: str, purchases: DataFrame, merchants: DataFrame, batch_id: str, replaces: str | None = None
 ) -> bool:
     """Add a delivery to the sales table at ``path``; False when the batch
-    was merged before.  The merchant list of the latest merge gives the names."""
+    was merged before.  With ``replaces``, it takes the place of the delivery
+    merged under that id.  The merchant list of the latest merge gives the names."""
     table = sales_table(path)
     if table.is_applied(spark, batch_id):
         return False
     write_table(merchant_dimension(merchants), f"{path.rstrip('/')}_merchants")
     groups = with_buckets(purchases).groupBy("month", "city_id", "merchant_id").agg(
-        F.sum("purchase_amount").alias("total_sales"), F.count(F.lit(1)).alias("no_of_sales")
+        F.sum("purchase_amount").alias("total_sales"), F.count(F.lit(1)).alias("no_of_sales"),
+        F.count("purchase_amount").alias("amounts"),
     )
-    return table.add(groups, batch_id)
+    return table.merge(groups, batch_id, replaces)
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
     """The sales table over all merged deliveries, with merchant names."""
     names = spark.read.parquet(f"{path.rstrip('/')}_merchants")
     return attach_names(sales_table(path).read(spark), names).select(
-        "month", "city_id", "merchant_id", "merchant_name", "total_sales", "no_of_sales"
+        "month", "city_id", "merchant_id", "merchant_name", F.when(F.col("amounts") > 0, F.col("total_sales")).alias("total_sales"), "no_of_sales"
     )
 
 
-def kpi_table(root: str) -> BatchedTable:
-    return BatchedTable(root, KPI_SCHEMA, ("dimension", "value"), ("revenue", "transactions", "amounts"))
+def kpi_table(root: str) -> MergedTable:
+    measures = ("revenue", "transactions", "amounts")
+    return MergedTable(root, KPI_SCHEMA, ("dimension", "value"), measures, "dimension", "transactions")
 
 
 def kpi_delta(purchases: DataFrame) -> DataFrame:
@@ -107,11 +112,12 @@ def kpi_delta(purchases: DataFrame) -> DataFrame:
 def refresh_kpis(spark: SparkSession, root: str, purchases: DataFrame, batch_id: str) -> bool:
     """Add a delivery to the KPI table under ``root``; False if it was merged before."""
     table = kpi_table(root)
-    return not table.is_applied(spark, batch_id) and table.add(kpi_delta(purchases), batch_id)
+    return not table.is_applied(spark, batch_id) and table.merge(kpi_delta(purchases), batch_id)
 
 
 def read_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Totals per dimension and value over all merged deliveries."""
     return kpi_table(root).read(spark).select(
-        "dimension", "value", "revenue", "transactions", avg_ticket("revenue", "amounts").alias("avg_ticket")
+        "dimension", "value", F.when(F.col("amounts") > 0, F.col("revenue")).alias("revenue"), "transactions",
+        avg_ticket("revenue", "amounts").alias("avg_ticket"),
     )

@@ -4,10 +4,14 @@ shortlist.  Each reduces a small aggregated table to a few rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+from functools import reduce
+from math import lcm
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import month_label, percent
+from marketlens.functions.columns import UNKNOWN_ID, WITH_INSTALLMENTS, format_thousands, month_label, percent
 from marketlens.operators.cleaning import with_buckets
 from marketlens.operators.ranking import top_k
 from marketlens.sources.sinks import materialize
@@ -17,8 +21,12 @@ from marketlens.plans.reports import (
     MARGIN,
     UNPAID_SHARE,
     city_category_affinity,
+    kpi_sets,
 )
 
+# Opening windows that the advice chooses from, as first hour and closing hour.
+ADVISED_WINDOWS = ((8, 22), (9, 21), (10, 20))
+
 
 def seasonal_extremes(purchases: DataFrame) -> DataFrame:
     """Peak and slowest month by revenue, ties to the earliest month, with
@@ -124,3 +132,69 @@ def market_shortlist(purchases: DataFrame, n_cities: int = 3, n_categories: int
         "transactions",
     )
     return city_picks.unionByName(category_picks)
+
+
+def _picks(candidates: DataFrame, label: Column, order: list[Column], areas: list[str]) -> DataFrame:
+    """The best candidates with an amount, one for each of ``areas`` in turn."""
+    best = top_k(candidates.where("revenue IS NOT NULL"), order, len(areas))
+    area = F.element_at(F.array(*[F.lit(a) for a in areas]), F.col("rank").cast("int"))
+    return best.select(area.alias("area"), label.alias("recommendation"), F.col("revenue").alias("amount"))
+
+
+def entry_recommendations(
+    purchases: DataFrame,
+    windows: tuple[tuple[int, int], ...] = ADVISED_WINDOWS,
+    margin: float = MARGIN,
+    default_rate: float = DEFAULT_RATE,
+    unpaid_share: float = UNPAID_SHARE,
+) -> DataFrame:
+    """The advice to a new merchant: one row per area with the pick and the money behind it.
+
+    Areas are the first and second city and category by revenue, the month
+    with most revenue, the opening window with most revenue in all and per
+    open hour, and whether installments leave a profit after expected
+    defaults.  An area without any amount keeps its row with both columns
+    null.  Ties go to the smaller id or text, the earlier month and the
+    shorter window.
+
+    All figures come from one aggregate over purchases.
+    """
+    revenue = F.col("revenue")
+    fact = purchases.where("purchase_amount IS NOT NULL").withColumn("category", F.coalesce("category", F.lit("")))
+    sets = kpi_sets(fact)
+    cities = sets["city_category"].where(F.col("city_id") != UNKNOWN_ID).groupBy("city_id").agg(F.sum("revenue").alias("revenue"))
+    # Revenue of each window and, on a common scale without fractions, per open hour.
+    scale = lcm(*(end - begin for begin, end in windows))
+    hours = sets["hour"].agg(*[
+        F.sum(F.when((F.col("hour") >= begin) & (F.col("hour") < end), revenue)).alias(f"{begin}-{end}") for begin, end in windows
+    ])
+    rows = F.array(*[
+        F.struct(
+            F.lit(f"{begin}-{end}").alias("window"), F.lit(end - begin).alias("open"), F.col(f"`{begin}-{end}`").alias("revenue"),
+            (F.col(f"`{begin}-{end}`") * F.lit(scale // (end - begin))).alias("per_hour"),
+        ) for begin, end in windows
+    ])
+    hours = hours.select(F.inline(rows))
+    kept = Decimal(str(margin)) * (1 - Decimal(str(default_rate)) * Decimal(str(unpaid_share)))
+    profit = (
+        sets["installment_type"].where(F.col("installment_type") == WITH_INSTALLMENTS)
+        .select((revenue.cast("decimal(26,2)") * F.lit(kept)).alias("revenue"))
+    )
+    found = [
+        _picks(cities, F.concat(F.lit("City "), F.col("city_id")), [revenue.desc(), F.col("city_id")], ["Primary City", "Secondary City"]),
+        _picks(
+            sets["category"].where("category <> ''"), F.concat(F.lit("Category "), F.col("category")),
+            [revenue.desc(), F.col("category")], ["Primary Category", "Secondary Category"],
+        ),
+        _picks(sets["month"].where("month IS NOT NULL"), month_label("month"), [revenue.desc(), F.col("month")], ["Seasonal Strategy"]),
+        _picks(hours, F.col("window"), [revenue.desc(), F.col("open")], ["Operating Hours (Max Revenue)"]),
+        _picks(hours, F.col("window"), [F.col("per_hour").desc(), F.col("open")], ["Operating Hours (Efficient)"]),
+        _picks(profit, F.when(revenue > 0, "Accept").otherwise("Reject"), [revenue.desc()], ["Installments"]),
+    ]
+    texts = reduce(DataFrame.unionAll, [format_thousands(f, "amount", decimals=2) for f in found])
+    areas = [
+        "Primary City", "Secondary City", "Primary Category", "Secondary Category", "Seasonal Strategy",
+        "Operating Hours (Max Revenue)", "Operating Hours (Efficient)", "Installments",
+    ]
+    every = purchases.sparkSession.createDataFrame([(a,) for a in areas], "area string")
+    return every.join(texts, "area", "left").select("area", "recommendation", "amount")

@@ -23,7 +23,7 @@ from marketlens.operators.cleaning import CLEAN_COLUMNS, clean_purchases, mercha
 from marketlens.plans import reports
 from marketlens.sources.readers import CSV_OPTIONS, CSV_READ_OPTIONS
 from marketlens.sources.sinks import write_csv_report, write_table
-from marketlens.sources.storage import path_exists
+from marketlens.sources.storage import path_exists, remove_folder
 
 CLEAN_SCHEMA = T.StructType(
     [
@@ -244,6 +244,7 @@ def publish_reports(
     resume: bool = False,
     only: list[str] | None = None,
     parallelism: int = 4,
+    keep_fact: bool = True,
 ) -> DataFrame:
     """Publish the nine reports under ``<root>/run_<run_id>`` and return the
     manifest (report, row_count).  ``only`` restricts the run to some of the
@@ -256,6 +257,10 @@ def publish_reports(
     With ``resume``, reports whose write committed are kept (and counted
     from their files) and every other report is (re)written with overwrite,
     never append.
+
+    Without ``keep_fact`` the stored clean fact is removed when all reports
+    are complete, if this call stored it.  Resuming such a run later builds the fact
+    again only if a report is missing.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -263,19 +268,23 @@ def publish_reports(
     run_id = run_id or default_run_id()
     folder = run_folder(root, run_id)
     clean_path = f"{root.rstrip('/')}/_progress/run_{run_id}/clean_fact"
-    if resume and _is_complete(spark, clean_path):
-        fact = read_clean_fact(spark, clean_path)
-    else:
-        fact = store_clean_fact(purchases, merchants, clean_path)
     names = [r for r in REPORTS if only is None or r in only]
     kept = {r for r in names if resume and _is_complete(spark, f"{folder}/{r}")}
     todo = [r for r in names if r not in kept]
-    sets = reports.kpi_sets(fact) if KPI_REPORTS.intersection(todo) else {}
-    sets = {**sets, "merchants": merchants}
     counts = {r: read_csv_report(spark, f"{folder}/{r}").count() for r in kept}
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(_publish_one, fact, sets, r, f"{folder}/{r}") for r in todo]
-        counts.update(f.result() for f in futures)
+    if todo:
+        stored_before = resume and _is_complete(spark, clean_path)
+        if stored_before:
+            fact = read_clean_fact(spark, clean_path)
+        else:
+            fact = store_clean_fact(purchases, merchants, clean_path)
+        sets = reports.kpi_sets(fact) if KPI_REPORTS.intersection(todo) else {}
+        sets = {**sets, "merchants": merchants}
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = [pool.submit(_publish_one, fact, sets, r, f"{folder}/{r}") for r in todo]
+            counts.update(f.result() for f in futures)
+        if not keep_fact and not stored_before:
+            remove_folder(spark, clean_path)
     return spark.createDataFrame([(r, counts[r]) for r in names], MANIFEST_SCHEMA)
 
 

@@ -29,11 +29,13 @@ CHECKS = (
 )
 
 
-def _null_safe_equal(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
+def same_rows(left: str, right: str, columns: list[str]) -> Column:
+    """Join condition: equal in all ``columns``, nulls equal to nulls, for frames with these aliases."""
+    return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
 
 
-def _fingerprint(columns: list[str]) -> Column:
+def row_fingerprint(columns: list[str]) -> Column:
+    """64-bit hash of a row's values; equal rows agree, nulls included."""
     return F.xxhash64(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in columns])
 
 
@@ -55,13 +57,13 @@ def late_batch_overlap(purchases: DataFrame, late: DataFrame) -> DataFrame:
     cut down to rows whose fingerprint occurs in the batch; only those are
     grouped exactly and matched with a null-safe join.
     """
-    late_prints = late.select(_fingerprint(PURCHASE_COLUMNS).alias("_fp")).distinct()
-    history = purchases.withColumn("_fp", _fingerprint(PURCHASE_COLUMNS)).join(
+    late_prints = late.select(row_fingerprint(PURCHASE_COLUMNS).alias("_fp")).distinct()
+    history = purchases.withColumn("_fp", row_fingerprint(PURCHASE_COLUMNS)).join(
         late_prints, "_fp", "left_semi"
     )
     left = history.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("purchases_copies")).alias("l")
     right = late.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("late_copies")).alias("r")
-    joined = left.join(right, _null_safe_equal(left, right, PURCHASE_COLUMNS))
+    joined = left.join(right, same_rows("l", "r", PURCHASE_COLUMNS))
     return joined.select(
         *[F.col(f"l.{c}") for c in PURCHASE_COLUMNS], "purchases_copies", "late_copies"
     )

@@ -1,6 +1,7 @@
 """Reading the input tables and writing reports and stored tables."""
 
 from marketlens.sources.readers import (
+    import_purchases,
     load_tables,
     read_hour_windows,
     read_merchants,
@@ -28,6 +29,7 @@ __all__ = [
     "PURCHASES_SCHEMA",
     "SchemaError",
     "conform",
+    "import_purchases",
     "load_tables",
     "new_work_dir",
     "read_hour_windows",

@@ -5,8 +5,8 @@ from decimal import Decimal
 import pytest
 
 from marketlens import jobs
-from marketlens.plans import incremental, sql
-from marketlens.sources.readers import load_tables
+from marketlens.plans import deliveries, incremental, publish, sql
+from marketlens.sources.readers import load_tables, read_purchases
 from marketlens.sources.sinks import new_work_dir
 from tests.oracle import assert_same_rows
 
@@ -21,6 +21,9 @@ STORED = [
     "scan_purchases",
     "scan_merchants_csv",
     "report_run",
+    "repair_purchases",
+    "delivery_run",
+    "replace_delivery",
 ]
 
 
@@ -40,27 +43,69 @@ def test_late_batch_merge_is_idempotent(spark, small_dir):
     assert_same_rows(got, sql.statement("late_batch_merge"), small_dir)
 
 
-def test_kpi_refresh_stores_only_values_of_the_batch(spark, small_dir):
+def test_kpi_refresh_changes_only_values_of_the_batch(spark, small_dir):
     t = load_tables(spark, small_dir)
     root = new_work_dir(spark, "test_kpis")
     assert incremental.refresh_kpis(spark, root, t.purchases, "base")
+    before = {(r.dimension, r.value): tuple(r) for r in incremental.read_kpis(spark, root).collect()}
     one_hour = t.late_purchases.filter("hour(purchase_date) = 3")
     assert incremental.refresh_kpis(spark, root, one_hour, "hour 3")
-    stored = spark.read.parquet(incremental.kpi_table(root).folder("hour 3"))
+    stored = spark.read.parquet(incremental.kpi_table(root).delivery_path("hour 3"))
     assert [r.value for r in stored.filter("dimension = 'hour'").collect()] == ["3"]
+    after = {(r.dimension, r.value): tuple(r) for r in incremental.read_kpis(spark, root).collect()}
+    assert [v for d, v in after if d == "hour" and after[d, v] != before[d, v]] == ["3"]
     assert not incremental.refresh_kpis(spark, root, one_hour, "hour 3")
 
 
-def test_batch_stopped_before_its_end_is_complete_after_a_rerun(spark, tmp_path):
+def _totals(spark, value, rows=1):
+    return spark.createDataFrame([("city", "1", Decimal(value), rows, rows), ("hour", None, Decimal(value), rows, rows)], incremental.KPI_SCHEMA)
+
+
+def _revenue(spark, table):
+    return {(r.dimension, r.value): (r.revenue, r.transactions) for r in table.read(spark).collect()}
+
+
+def test_readers_see_nothing_of_a_stopped_merge(spark, tmp_path):
     table = incremental.kpi_table(str(tmp_path / "kpis"))
+    assert table.merge(_totals(spark, "1.00"), "a")
+    assert table.merge(_totals(spark, "10.00"), "b/ü")
+    complete = _revenue(spark, table)
+    assert complete == {("city", "1"): (Decimal("11.00"), 2), ("hour", None): (Decimal("11.00"), 2)}
+    assert table.merge(_totals(spark, "100.00"), "c")
+    (tmp_path / "kpis" / "merge=000002+c+" / "_SUCCESS").unlink()  # as after a stop before the commit
+    assert _revenue(spark, table) == complete
+    assert table.merge(_totals(spark, "100.00"), "c")
+    assert not table.merge(_totals(spark, "100.00"), "c")
+    assert _revenue(spark, table)["city", "1"] == (Decimal("111.00"), 3)
+
 
-    def batch(value):
-        return spark.createDataFrame([("city", "1", Decimal(value), 1, 1)], incremental.KPI_SCHEMA)
+def test_a_merge_writes_only_the_partitions_it_touches(spark, tmp_path):
+    table = incremental.kpi_table(str(tmp_path / "kpis"))
+    table.merge(_totals(spark, "1.00"), "a")
+    table.merge(_totals(spark, "2.00").where("dimension = 'city'"), "b")
+    assert [p.name for p in (tmp_path / "kpis" / "merge=000001+b+").iterdir() if p.is_dir()] == ["dimension=city"]
+    assert _revenue(spark, table) == {("city", "1"): (Decimal("3.00"), 2), ("hour", None): (Decimal("1.00"), 1)}
 
-    table.add(batch("1.00"), "a")
-    (tmp_path / "kpis" / "batch=a" / "_SUCCESS").unlink()  # as after a stop before the commit
-    table.add(batch("10.00"), "b")
-    assert table.add(batch("100.00"), "a")
-    assert not table.add(batch("100.00"), "a")
-    for stored in (table, table.fold(spark, str(tmp_path / "folded"))):
-        assert [(r.revenue, r.transactions) for r in stored.read(spark).collect()] == [(Decimal("110.00"), 2)]
+
+def test_a_replaced_delivery_leaves_no_trace(spark, tmp_path):
+    table = incremental.kpi_table(str(tmp_path / "kpis"))
+    table.merge(_totals(spark, "1.00").where("dimension = 'city'"), "a")
+    table.merge(_totals(spark, "5.00"), "b")
+    assert table.merge(_totals(spark, "7.00", 2).where("dimension = 'city'"), "b2", replaces="b")
+    assert _revenue(spark, table) == {("city", "1"): (Decimal("8.00"), 3)}
+    assert not table.merge(_totals(spark, "7.00", 2), "b2", replaces="b")
+    for unknown in ("b", "never merged"):
+        with pytest.raises(ValueError):
+            table.merge(_totals(spark, "9.00"), "b3", replaces=unknown)
+
+
+def test_taking_in_a_delivery_again_adds_nothing(spark, small_dir):
+    t = load_tables(spark, small_dir)
+    root = new_work_dir(spark, "test_delivery")
+    take_in = deliveries.take_in_delivery
+    first = take_in(t.purchases, t.late_purchases, t.merchants, f"{root}/a", f"{root}/reports", "1").collect()
+    second = take_in(read_purchases(spark, f"{root}/a"), t.late_purchases, t.merchants, f"{root}/b", f"{root}/reports", "2").collect()
+    assert sum(r.added_rows for r in first) > 0 and sum(r.added_rows for r in second) == 0
+    assert {(r.month, r.revenue) for r in first} == {(r.month, r.revenue) for r in second}
+    one, two = (publish.read_csv_report(spark, f"{root}/reports/run_{n}/q5_seasonality").collect() for n in "12")
+    assert one == two
