@@ -20,6 +20,8 @@ from marketlens.llm.near_duplicates import near_duplicate_classes
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.token_files import read_token_files, write_token_files
 from marketlens.llm.toxicity import fit_toxicity_model, toxicity_score
+from marketlens.llm.vector_codes import vector_codes
+from marketlens.llm.vector_duplicates import near_duplicate_vectors
 from marketlens.llm.vector_search import nearest_vectors
 from marketlens.sources.sinks import new_work_dir
 
@@ -96,3 +98,13 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = table(spark, data_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def coded_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short code of every vector, with its error and that of all vectors with its label."""
+    return vector_codes(table(spark, data_dir, "embeddings")).withColumnRenamed("group_error", "label_error")
+
+
+def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near duplicates of every vector and whether it stays."""
+    return near_duplicate_vectors(table(spark, data_dir, "embeddings"))
