@@ -52,6 +52,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_step(df: DataFrame) -> DataFrame:
+    """Compute one step of a loop whose steps build on each other, and keep it as a stored table.
+
+    A checkpoint keeps the size that the optimizer estimated.  Joins multiply
+    these estimates, so that after some steps planning takes longer than the
+    work; a stored table has its true size.
+    """
+    path = new_work_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/marketlens/{job}/{uuid.uuid4().hex}"
