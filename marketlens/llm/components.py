@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.sources.sinks import materialize
+from marketlens.sources.sinks import materialize_step
 
 
 def _order(column):
@@ -28,11 +29,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("a <> b").select("a", "b")
     steps = []
     while True:
-        links = materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        links = materialize_step(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         if links.isEmpty():
             break
         both = links.union(links.select("b", "a"))
-        moves = materialize(
+        moves = materialize_step(
             both.groupBy("a").agg(F.min(_order(F.col("b"))).alias("first"))
             .select(F.col("a").alias("id"), F.least(_order(F.col("a")), F.col("first"))["id"].alias("to"))
         )
@@ -49,6 +50,19 @@ def connected_components(links: DataFrame) -> DataFrame:
             labels.join(moves.toDF("to", "next"), "to", "left")
             .select("id", F.coalesce("next", "to").alias("to"))
         )
-    labels = materialize(labels)
+    labels = materialize_step(labels)
     smallest = labels.groupBy("to").agg(F.min("id").alias("component"))
     return labels.join(smallest, "to").select("id", "component")
+
+
+def smallest_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``n`` places the smallest one that links lead to."""
+    label = np.arange(n)
+    while True:
+        before = label.copy()
+        low = np.minimum(label[i], label[j])
+        np.minimum.at(label, i, low)
+        np.minimum.at(label, j, low)
+        label = label[label]
+        if (label == before).all():
+            return label

@@ -8,6 +8,11 @@ which is also what links them.  A text stops sending as soon as all its
 registers are certain.  Registers form bands, texts that share a band are
 candidates, and candidates count as linked only if the exact Jaccard
 similarity of their shingle sets reaches the threshold.
+
+Large bands are not written out in pairs.  Their texts are first joined
+through a few of them; where texts of a band are then still apart, they are
+brought together in blocks and all compared inside the tasks, which return
+one link per text.
 """
 
 from __future__ import annotations
@@ -15,11 +20,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
-from marketlens.llm.components import connected_components
+from marketlens.llm.components import connected_components, smallest_reachable
 from marketlens.llm.words import mix, shingles, split_words, text_slices
 from marketlens.sources.sinks import materialize
 
@@ -30,8 +35,10 @@ BANDS, ROWS = 25, 5
 #: Candidates whose registers agree less than this far below the threshold are
 #: not compared exactly; with 125 registers it is more than five standard errors.
 MARGIN = 0.2
-#: Texts of large bands are compared with one in so many of them, then with more, at last with all.
-STEPS = (256, 16, 1)
+#: Texts, and bytes of text, that one task compares with as many others.
+BLOCK, BLOCK_BYTES = 600, 2 << 20
+#: Shingles counted at once when texts are compared in blocks.
+COLUMNS = 4096
 
 #: Bytes of text that are signed at once; arrivals take many times their size.
 SIGNED_BYTES = 1 << 19
@@ -146,26 +153,65 @@ def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, rest
 
 
-def _between_classes(rest: DataFrame, classes: DataFrame, step: int) -> DataFrame:
-    """Pairs of texts that share a band but no class, where one of the two is among one in ``step`` texts.
-
-    Two members of the class that has most texts of a band never form a pair,
-    so a large group of near copies costs no more than its strangers.
+def _common_shingles(row: np.ndarray, key: np.ndarray, texts: int) -> np.ndarray:
+    """Number of shingles that every two texts have in common."""
+    _, which, size = np.unique(key, return_inverse=True, return_counts=True)
+    shared = size > 1  # a shingle of one text is common to none
+    column = np.cumsum(shared) - 1
+    keep = shared[which]
+    row, column = row[keep], column[which[keep]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((texts, texts), np.float32)
+    for begin in range(0, int(shared.sum()), COLUMNS):
+        low, high = np.searchsorted(column, [begin, begin + COLUMNS])
+        holds = np.zeros((texts, COLUMNS), np.float32)
+        holds[row[low:high], column[low:high] - begin] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _compare_blocks(table: pa.Table, threshold: float) -> pa.Table:
+    """For texts of one task: one link to each text that similar texts of other classes lead to."""
+    rows, keys, begin = [], [], 0
+    for part in text_slices(table["text"].combine_chunks()):
+        row, key = distinct_shingles(part)
+        rows.append(row + begin)
+        keys.append(key)
+        begin += len(part)
+    row, key = np.concatenate(rows), np.concatenate(keys)
+    common = _common_shingles(row, key, begin)
+    sizes = np.bincount(row, minlength=begin)
+    alike = common / np.maximum(sizes[:, None] + sizes - common, 1).astype(np.float64) >= threshold
+    i, j = np.nonzero(np.triu(alike, 1))
+    # Texts that are in one class already need no link, but they carry others along.
+    _, kind = np.unique(table["class"].to_pylist(), return_inverse=True)
+    first = np.unique(kind, return_index=True)[1][kind]
+    label = smallest_reachable(begin, np.concatenate([i, np.arange(begin)]), np.concatenate([j, first]))
+    new = (label != np.arange(begin)) & (kind[label] != kind)
+    ids = table["id"].combine_chunks()
+    return pa.table({"a": ids.take(pa.array(np.flatnonzero(new))), "b": ids.take(pa.array(label[new]))})
+
+
+def _links_within_bands(rest: DataFrame, classes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Links between texts that share a band but no class.
+
+    Bands with several classes that have texts in common form a cluster.  It is cut into
+    blocks of a bounded size, and every two blocks meet in one task.
     """
     placed = rest.join(classes, "id")
-    most = (
-        placed.groupBy("band", "class").agg(F.count("*").alias("n"))
-        .groupBy("band").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("classes"), F.sum("n").alias("size"))
-        .where((F.col("classes") > 1) & (F.col("size") >= step)).select("band", "main")
-    )
-    placed = materialize(placed.join(most, "band"))
-    chosen = (
-        placed.where((F.col("class") != F.col("main")) & (F.pmod(F.xxhash64("id"), F.lit(step)) == 0))
-        .select("band", F.col("id").alias("other"), F.col("class").alias("other_class"))
-    )
-    return (
-        placed.join(chosen, "band").where("class <> other_class")
-        .select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
+    several = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    open_members = materialize(placed.join(several.select("band", "low"), "band").select("id", "class", "low").distinct())
+    clusters = connected_components(open_members.select(F.col("class").alias("a"), F.col("low").alias("b")))
+    members = open_members.select("id", "class").distinct().join(clusters.toDF("class", "cluster"), "class")
+    members = materialize(members.join(docs, "id").select("id", "class", "text", "cluster"))
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES)).cast("int")
+    members = members.join(members.groupBy("cluster").agg(blocks.alias("blocks")), "cluster")
+    members = members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    members = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meeting = members.select("id", "class", "text", "cluster", F.least("block", "with").alias("first"), F.greatest("block", "with").alias("second"))
+    return meeting.groupBy("cluster", "first", "second").applyInArrow(
+        lambda table: _compare_blocks(table, threshold), "a binary, b binary"
     )
 
 
@@ -188,74 +234,83 @@ def _linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def near_duplicate_classes(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = SIMILARITY
-) -> DataFrame:
-    """Class of near duplicates of every document: the id column and ``class_id``.
+def _copy(text: str) -> Column:
+    return F.unhex(F.md5(F.col(text).cast("binary")))
 
-    Two documents are linked if the Jaccard similarity of their shingles of
-    five lower-case words is at least ``threshold``; classes are the connected
-    documents, named by their smallest id.  One row comes back per input row.
-    A document without words is a class of its own, one without an id has a
-    null class.  Other columns are ignored.
-    """
-    spark = docs.sparkSession
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+
+def _classified(docs: DataFrame, threshold: float) -> DataFrame:
+    """``id``, ``copy`` (digest of the text) and ``class_id`` for every row of ``id`` and ``text``."""
     signed = materialize(
-        docs.select("id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("copy"), signature("text").alias("s"))
-        .select("id", "copy", "s.bands", "s.sketch")
+        docs.select("id", _copy("text").alias("copy"), signature("text").alias("s")).select("id", "copy", "s.bands", "s.sketch")
     )
     known = signed.where("id IS NOT NULL AND bands IS NOT NULL")
-    # Exact copies are compared once, through the copy with the smallest id.
+    # Exact copies are compared once; from here on a text is known by its digest.
     texts = materialize(
-        known.groupBy("copy").agg(F.min(F.struct("id", "bands", "sketch")).alias("first")).select("copy", "first.*")
+        known.groupBy("copy").agg(F.min(F.struct("id", "bands", "sketch")).alias("first"))
+        .select(F.col("copy").alias("id"), F.col("first.id").alias("doc"), "first.bands", "first.sketch")
     )
     sketches = texts.select("id", "sketch")
     candidates, rest = _candidates(texts)
     pairs, rest = materialize(_alike(candidates, sketches, threshold)), materialize(rest)
     compared = pairs.select(F.explode(F.array("id", "other")).alias("id")).union(rest.select("id")).distinct()
-    folder_texts = materialize(docs.join(compared, "id").dropDuplicates(["id"]).select("id", "text"))
+    wanted = compared.join(texts.select("id", "doc"), "id").select(F.col("id").alias("copy"), "doc")
+    found_texts = materialize(
+        docs.join(wanted, (F.col("id") == F.col("doc")) & (_copy("text") == F.col("copy"))).dropDuplicates(["copy"])
+        .select(F.col("copy").alias("id"), "text")
+    )
     # The likeliest link of each text settles most classes; the others need a
     # comparison only where they would join two of these.
     likely = pairs.groupBy("id").agg(F.max_by("other", F.struct("agreement", "other")).alias("other"))
-    links = materialize(_linked(likely, folder_texts, threshold))
+    links = materialize(_linked(likely, found_texts, threshold))
     labels = materialize(connected_components(links))
     joined = (
         pairs.join(labels.toDF("id", "x"), "id", "left").join(labels.toDF("other", "y"), "other", "left")
         .where(F.coalesce("x", "id") != F.coalesce("y", "other"))
         .join(likely, ["id", "other"], "left_anti").select("id", "other")
     )
-    labels = connected_components(links.union(_linked(joined, folder_texts, threshold)))
+    labels = connected_components(links.union(_linked(joined, found_texts, threshold)))
     classes = materialize(
-        texts.select("id").join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("class"))
+        texts.select("id", "doc").join(labels, "id", "left").select("id", "doc", F.coalesce("component", "id").alias("class"))
     )
-    # Large bands first meet through a few of their texts, which joins most
-    # classes; in the end every two texts of a band are compared or share one.
-    largest = rest.groupBy("band").count().agg(F.max("count")).first()[0] or 0
-    for step in [x for x in STEPS if x == 1 or x * STEPS[-2] <= largest]:
-        open_pairs = materialize(_alike(_between_classes(rest, classes, step), sketches, threshold))
-        if open_pairs.isEmpty():
-            continue
-        found = _linked(open_pairs, folder_texts, threshold)
-        merged = connected_components(
-            found.join(classes.toDF("a", "x"), "a").join(classes.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
-        )
-        classes = materialize(
-            classes.join(merged.toDF("class", "component"), "class", "left").select("id", F.coalesce("component", "class").alias("class"))
-        )
-    classes = texts.select("copy", "id").join(classes, "id").select("copy", F.col("class").alias("class_id"))
+    more = _links_within_bands(rest, classes.select("id", "class"), found_texts, threshold)
+    merged = connected_components(
+        more.join(classes.select(F.col("id").alias("a"), F.col("class").alias("x")), "a")
+        .join(classes.select(F.col("id").alias("b"), F.col("class").alias("y")), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    )
+    classes = materialize(
+        classes.join(merged.toDF("class", "component"), "class", "left").select("id", "doc", F.coalesce("component", "class").alias("class"))
+    )
+    named = classes.join(classes.groupBy("class").agg(F.min("doc").alias("class_id")), "class").select(F.col("id").alias("copy"), "class_id")
     return (
-        signed.select("id", F.when(F.col("bands").isNotNull(), F.col("copy")).alias("copy")).join(classes, "copy", "left")
-        .select(F.col("id").alias(id_column), F.when(F.col("id").isNotNull(), F.coalesce("class_id", "id")).alias("class_id"))
+        signed.select("id", "copy", F.when(F.col("bands").isNotNull(), F.col("copy")).alias("text")).join(named.withColumnRenamed("copy", "text"), "text", "left")
+        .select("id", "copy", F.when(F.col("id").isNotNull(), F.coalesce("class_id", "id")).alias("class_id"))
     )
 
 
-def keep_one_of_each_class(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = SIMILARITY
+) -> DataFrame:
+    """Class of near duplicates of every document: the id column and ``class_id``.
+
+    Two documents are linked if the Jaccard similarity of their shingles of
+    five lower-case words is at least ``threshold``; classes are the connected
+    documents, named by their smallest id.  One row comes back per input row,
+    also where rows with different texts share an id.
+    A document without words is a class of its own, one without an id has a
+    null class.  Other columns are ignored.
+    """
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return _classified(rows, threshold).select(F.col("id").alias(id_column), "class_id")
+
+
+def keep_one_of_each_class(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = SIMILARITY
+) -> DataFrame:
     """The documents without those that repeat another; the smallest id of a class stays.
 
-    All columns are kept.  Rows without an id stay, and of rows that share an
-    id with their texts' class all stay.
+    All columns are kept.  Rows without an id stay, and so do all rows that have both the
+    id and the text of one that stays.
     """
-    classes = near_duplicate_classes(docs, id_column, text_column)
-    repeats = classes.where(F.col("class_id") != F.col(id_column)).select(id_column).distinct()
-    return docs.join(repeats, id_column, "left_anti")
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    repeats = _classified(rows, threshold).where("class_id <> id").select(F.col("id").alias("_id"), F.col("copy").alias("_copy")).distinct()
+    return docs.join(repeats, (F.col(id_column) == F.col("_id")) & (_copy(text_column) == F.col("_copy")), "left_anti")

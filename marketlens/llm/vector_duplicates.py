@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.components import connected_components
+from marketlens.llm.components import connected_components, smallest_reachable
 from marketlens.llm.vector_search import usable
 from marketlens.sources.sinks import materialize
 
@@ -100,19 +100,6 @@ def _links(plan: Plan, deal: int, a: np.ndarray, b: np.ndarray, threshold: float
             yield x[near], y[near]
 
 
-def _smallest_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """For each of ``n`` places the smallest one that links lead to."""
-    label = np.arange(n)
-    while True:
-        before = label.copy()
-        low = np.minimum(label[i], label[j])
-        np.minimum.at(label, i, low)
-        np.minimum.at(label, j, low)
-        label = label[label]
-        if (label == before).all():
-            return label
-
-
 def _compared(plan: Plan, table: pa.Table, threshold: float) -> pa.Table:
     """Links of each vector among those of one task, and one link that joins it to the others it reaches."""
     ids, copies = np.asarray(table["id"]), np.asarray(table["copies"])
@@ -128,7 +115,7 @@ def _compared(plan: Plan, table: pa.Table, threshold: float) -> pa.Table:
         np.add.at(links, j, copies[i])
         # Only what a vector reaches is kept of earlier pairs, not the pairs.
         here = np.arange(len(ids))
-        label = _smallest_reachable(len(ids), np.concatenate([i, here]), np.concatenate([j, label]))
+        label = smallest_reachable(len(ids), np.concatenate([i, here]), np.concatenate([j, label]))
     found = links > 0
     return pa.table({"id": ids[found], "links": links[found], "other": ids[label[found]]})
 

@@ -11,11 +11,12 @@ from tokenizers import Tokenizer
 from marketlens.llm.compression_quality import fit_quality_model, quality_score
 from marketlens.llm.fertility import fertility_verdicts
 from marketlens.llm.labelled import is_held_out
-from marketlens.llm.mixing import sample_mixture
+from marketlens.llm.mixing import keep_chances, rake, reached_shares, sample_mixture
 from marketlens.llm.near_duplicates import keep_one_of_each_class, near_duplicate_classes
 from marketlens.llm.packing import SEQUENCE, pack_documents, plan_packing
 from marketlens.llm.token_files import pack, read_token_files, unpack, write_token_files
 from marketlens.llm.toxicity import fit_toxicity_model, toxicity_score
+from tests.llm.conftest import PROSE
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -109,6 +110,16 @@ def test_form_letters_are_linked_through_any_of_them(spark):
     assert found == expected
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    # Made-up rows: id 8 stands for two different texts, one of which repeats document 3.
+    other = " ".join(f"own{i}" for i in range(30))
+    rows = [(3, PROSE), (8, PROSE + " "), (8, other), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(tuple(r) for r in near_duplicate_classes(docs).collect())
+    assert found == [(3, 3), (8, 3), (8, 8), (9, 9)]
+    assert sorted((r.doc_id, r.text or "") for r in keep_one_of_each_class(docs).collect()) == [(3, PROSE), (8, other), (9, "")]
+
+
 def test_repeated_passages_do_not_hide_near_duplicates(spark):
     # Made-up pairs with equal sets of shingles; the second text repeats a third of its passage a hundred times.
     rows = []
@@ -165,15 +176,56 @@ def test_plan_uses_few_sequences():
     assert plan.sequence.max() + 1 <= 600
 
 
-def test_mixture_moves_shares_towards_targets(spark, medium_dir, odd_docs):
+def fitted_by_hand(words, targets):
+    """Plain iterative proportional fitting of a three-way table."""
+    weight = words.astype(float)
+    for _ in range(200):
+        for axis, target in enumerate(targets):
+            others = tuple(a for a in range(3) if a != axis)
+            present = weight.sum(axis=others)
+            factor = np.where(present > 0, target * words.sum() / np.maximum(present, 1e-12), 0)
+            weight = weight * np.expand_dims(factor, others)
+    return weight
+
+
+def test_raking_equals_plain_fitting(spark):
+    rng = np.random.default_rng(2)
+    words = rng.integers(1, 1000, (4, 3, 2)) * (rng.random((4, 3, 2)) > 0.2)
+    names = [None if i == 0 else f"s{i}" for i in range(4)]
+    rows = [(names[i], f"l{j}", k, int(words[i, j, k])) for i in range(4) for j in range(3) for k in range(2)]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic int, words long")
+    tempered = np.where(words > 0, np.maximum(words, 1) ** 0.9, 0)
+    targets = [tempered.sum(axis=a) / tempered.sum() for a in ((1, 2), (0, 2), (0, 1))]
+    expected = fitted_by_hand(words, targets)
+    fitted = rake(cells)
+    found = {(r.source, r.lang, r.topic): r.weight for r in fitted.collect()}
+    for i in range(4):
+        for j in range(3):
+            for k in range(2):
+                assert found[names[i], f"l{j}", k] == pytest.approx(expected[i, j, k], rel=0.03, abs=1)
+    shares = reached_shares(keep_chances(fitted)).collect()
+    assert all(r.expected == pytest.approx(r.target, rel=0.02) for r in shares)
+
+
+def test_balanced_documents_are_all_kept(spark):
+    # Made-up documents with equally many words in every source and language.
+    rows = [(i, f"{PROSE} {i % 4}", "ab"[i % 2], "xy"[i // 2 % 2], "kept") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, mix string")
+    found = sample_mixture(docs).toPandas()
+    assert found["mix_kept"].mean() > 0.97 and set(found["mix"]) == {"kept"}
+
+
+def test_mixture_reaches_its_targets(spark, medium_dir, odd_docs):
     found = sample_mixture(load(spark, medium_dir, "documents")).drop("text").toPandas()
-    present = found.groupby("lang")["mix_words"].sum() / found["mix_words"].sum()
-    weight = found["mix_words"] * found["mix_probability"]
-    expected = weight.groupby(found["lang"]).sum() / weight.sum()
-    target = present**0.7 / (present**0.7).sum()
-    assert (abs(expected - target) <= abs(present - target) + 1e-9).all()
-    assert found["mix_probability"].between(0, 1).all()
+    words = found[found["mix_words"] > 0]
+    cells = words.groupby(["source", "lang", "mix_topic"])["mix_words"].sum()
+    weight = words["mix_words"] * words["mix_probability"]
+    for margin in ("source", "lang", "mix_topic"):
+        target = (cells**0.9).groupby(margin).sum() / (cells**0.9).sum()
+        expected = weight.groupby(words[margin]).sum() / weight.sum()
+        assert (abs(expected - target) <= 0.03 * target).all()
+    assert found["mix_probability"].between(0, 1).all() and weight.sum() > 0.5 * words["mix_words"].sum()
     odd = sample_mixture(odd_docs)
-    assert odd.count() == odd_docs.count()
+    assert odd.count() == odd_docs.count() and set(odd_docs.columns) < set(odd.columns)
     assert odd.where("mix_words = 0 AND NOT mix_kept").count() == 0
     assert sample_mixture(odd_docs.limit(0)).count() == 0
