@@ -6,6 +6,8 @@ separators are given.  Null texts count as empty and have no words.
 
 from __future__ import annotations
 
+import ctypes
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -52,8 +54,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+@functools.lru_cache(1)
+def _trim():
+    """The C library's function that returns free memory to the system, or one that does nothing."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def release_memory() -> None:
+    """Give memory that is free back to the system; Python workers live on after their task."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Cut a text column into consecutive slices; a longer text is a slice of its own."""
+    """Cut a text column into consecutive slices; a longer text is a slice of its own.
+
+    Memory that work on the slices has left free is released at the end.
+    """
     sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
     ends = np.cumsum(sizes)
     begin = 0
@@ -62,6 +79,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
         end = max(begin + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield texts.slice(begin, end - begin)
         begin = end
+    release_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
