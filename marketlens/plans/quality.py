@@ -75,7 +75,11 @@ def _normalized(column: Column) -> Column:
 
 def unmatched_merchant_ids(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """Non-null purchase ids equal to no listed id, with their volume and
-    whether a trimmed, upper-cased form matches a listed id."""
+    whether a trimmed, upper-cased form matches a listed id.
+
+    Listed ids are marked and then left out, because Spark moves an anti join
+    below the aggregate, where all rows of a hot merchant meet in one task.
+    """
     per_id = (
         purchases.filter(F.col("merchant_id").isNotNull())
         .groupBy("merchant_id")
@@ -87,7 +91,7 @@ def unmatched_merchant_ids(purchases: DataFrame, merchants: DataFrame) -> DataFr
         )
     )
     listed = merchants.select("merchant_id").distinct()
-    unmatched = per_id.join(listed, "merchant_id", "left_anti")
+    unmatched = per_id.join(listed.withColumn("_listed", F.lit(True)), "merchant_id", "left").where("_listed IS NULL")
     normal = listed.select(_normalized(F.col("merchant_id")).alias("_key")).distinct()
     flagged = unmatched.withColumn("_key", _normalized(F.col("merchant_id"))).join(
         normal.withColumn("normalized_match", F.lit(True)), "_key", "left"

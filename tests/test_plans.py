@@ -91,3 +91,11 @@ def test_report_run_groups_by_id_before_it_names_merchants(spark, small_dir, rep
     plan = _plan(REPORTS[report](fact, {"merchants": t.merchants}))
     grouped = [line for line in plan.splitlines() if "HashAggregate" in line and "merchant_id" in line and "purchase_amount" in line]
     assert grouped and not any("merchant_name" in line for line in grouped)
+
+
+def test_unmatched_ids_join_the_merchant_list_after_grouping(spark, small_dir):
+    # A plan is printed from its last step to its first.
+    lines = _plan(jobs.unmatched_merchant_ids(spark, small_dir)).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "purchases.parquet" in line)
+    grouped = max(i for i, line in enumerate(lines[:scan]) if "HashAggregate" in line)
+    assert not any("Join" in line for line in lines[grouped:scan])
