@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import money, month_start
+from marketlens.operators.matching import possible_matches
 from marketlens.plans.publish import publish_reports
-from marketlens.plans.quality import row_fingerprint, same_rows
+from marketlens.plans.quality import same_rows
 from marketlens.sources.readers import read_purchases
 from marketlens.sources.schemas import PURCHASE_COLUMNS
 from marketlens.sources.sinks import materialize, write_table
@@ -21,14 +22,11 @@ from marketlens.sources.sinks import materialize, write_table
 def with_resent(history: DataFrame, delivery: DataFrame) -> DataFrame:
     """The delivery with the column ``resent``: whether the history holds an equal row.
 
-    The history is first cut down to rows with the fingerprint of a delivered
-    one, so only about as many of its rows as were sent again are shuffled.
+    The history is first cut down to rows that may equal a delivered one, so
+    that only a small part of it is shuffled.
     """
-    prints = delivery.select(row_fingerprint(PURCHASE_COLUMNS).alias("_fp")).distinct()
-    known = (
-        history.withColumn("_fp", row_fingerprint(PURCHASE_COLUMNS)).join(prints, "_fp", "left_semi")
-        .select(PURCHASE_COLUMNS).distinct().withColumn("_known", F.lit(True)).alias("h")
-    )
+    candidates = possible_matches(history, delivery, PURCHASE_COLUMNS)
+    known = candidates.select(PURCHASE_COLUMNS).distinct().withColumn("_known", F.lit(True)).alias("h")
     marked = delivery.alias("d").join(known, same_rows("d", "h", PURCHASE_COLUMNS), "left")
     return marked.select("d.*", F.col("_known").isNotNull().alias("resent"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import money, percent
 from marketlens.operators.cleaning import merchant_dimension
+from marketlens.operators.matching import possible_matches
 from marketlens.sources.schemas import PURCHASE_COLUMNS
 
 # Validation checks, in report order.
@@ -34,11 +35,6 @@ def same_rows(left: str, right: str, columns: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
 
 
-def row_fingerprint(columns: list[str]) -> Column:
-    """64-bit hash of a row's values; equal rows agree, nulls included."""
-    return F.xxhash64(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in columns])
-
-
 def duplicate_purchase_rows(purchases: DataFrame) -> DataFrame:
     """Each combination of the seven columns occurring two or more times,
     nulls equal to nulls, with its number of copies."""
@@ -54,13 +50,10 @@ def late_batch_overlap(purchases: DataFrame, late: DataFrame) -> DataFrame:
     copies in each.
 
     The late batch is small next to the history, so the history is first
-    cut down to rows whose fingerprint occurs in the batch; only those are
-    grouped exactly and matched with a null-safe join.
+    cut down to rows that may occur in the batch, without a shuffle; only
+    those are grouped exactly and matched with a null-safe join.
     """
-    late_prints = late.select(row_fingerprint(PURCHASE_COLUMNS).alias("_fp")).distinct()
-    history = purchases.withColumn("_fp", row_fingerprint(PURCHASE_COLUMNS)).join(
-        late_prints, "_fp", "left_semi"
-    )
+    history = possible_matches(purchases, late, PURCHASE_COLUMNS)
     left = history.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("purchases_copies")).alias("l")
     right = late.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("late_copies")).alias("r")
     joined = left.join(right, same_rows("l", "r", PURCHASE_COLUMNS))
