@@ -56,8 +56,9 @@ def repaired_purchases(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
 
     One pass over purchases gathers their distinct ids and pairs of city and
     state.  The rows are then joined only with the few misspelled ids and the
-    main state per city; rows without an id get keys of their own, so that
-    they do not meet in one task.
+    main state per city.  Both are looked up in hash tables, so that no task
+    sorts the rows of a hot merchant or city; rows without an id get keys of
+    their own, so that they do not meet in one task.
     """
     seen = materialize(
         purchases.groupingSets([["merchant_id"], ["city_id", "state_id"]], "merchant_id", "city_id", "state_id")
@@ -68,8 +69,8 @@ def repaired_purchases(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     spread = F.concat(F.lit("\0"), F.pmod(F.xxhash64(*purchases.columns), F.lit(NULL_KEYS)).cast("string"))
     return (
         purchases.withColumn("_key", F.coalesce("merchant_id", spread))
-        .join(corrections.select(F.col("merchant_id").alias("_key"), "listed_id"), "_key", "left")
-        .join(states, "city_id", "left")
+        .join(corrections.select(F.col("merchant_id").alias("_key"), "listed_id").hint("shuffle_hash"), "_key", "left")
+        .join(F.broadcast(states), "city_id", "left")
         .withColumn("merchant_id", F.coalesce("listed_id", "merchant_id"))
         .withColumn("state_id", F.coalesce("main_state", "state_id"))
         .select(PURCHASE_COLUMNS)

@@ -133,3 +133,16 @@ def test_thousands_with_decimals(spark):
     frame = purchases(spark, [purchase(amount="1234567.80"), purchase(amount=None)]).select("purchase_amount")
     assert {r[0] for r in format_thousands(frame, "purchase_amount", decimals=2).collect()} == {"1,234,567.80", None}
     assert {r[0] for r in format_thousands(frame, "purchase_amount").collect()} == {"1,234,568", None}
+
+
+def test_repair_never_sorts_the_purchases_of_a_hot_merchant_or_city(spark):
+    rows = purchases(spark, [purchase("m_a"), purchase("M_a"), purchase(None)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with a long list of merchants
+    try:
+        found = repair.repaired_purchases(rows, merchants(spark, [("M_a", "A")]))
+        # A plan is printed from its last step to its first: these come after purchases are shuffled.
+        last_steps = found._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+        assert "ShuffledHashJoin" in last_steps and "SortMergeJoin" not in last_steps
+        assert [r.merchant_id for r in found.collect()].count("M_a") == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
