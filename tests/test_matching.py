@@ -3,6 +3,7 @@
 import pytest
 
 from marketlens.operators.matching import possible_matches
+from marketlens.plans.deliveries import with_resent
 from marketlens.plans.quality import late_batch_overlap
 from tests.frames import purchase, purchases
 
@@ -25,3 +26,10 @@ def test_overlap_shuffles_only_rows_that_may_be_in_the_batch(spark):
     assert sorted((r.purchases_copies, r.late_copies) for r in found.collect()) == [(1, 1), (2, 1)]
     # A semi join would shuffle the whole history once the batch is too large to be sent to every task.
     assert "LeftSemi" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_delivery_is_compared_without_shuffling_the_history(spark):
+    history = purchases(spark, [purchase(), purchase(), purchase(city_id=2)])
+    marked = with_resent(history, purchases(spark, [purchase(), purchase(city_id=3), purchase(city_id=3)]))
+    assert sorted((r.city_id, r.resent) for r in marked.collect()) == [(1, True), (3, False), (3, False)]
+    assert "LeftSemi" not in marked._jdf.queryExecution().executedPlan().toString()
