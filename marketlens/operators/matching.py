@@ -23,10 +23,17 @@ def row_fingerprint(columns: list[str]) -> Column:
     return F.xxhash64(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in columns])
 
 
+def word_and_bits(blocks: int) -> list[Column]:
+    """The ``word`` of the bitmap that belongs to the hash ``_print``, and its two ``bits`` there."""
+    word = F.expr(f"pmod(_print, {blocks * BLOCK_WORDS}L)").alias("word")
+    # The word is taken from the hash's low end, so the bits come from its high end.
+    bits = F.expr("shiftleft(1L, CAST(shiftrightunsigned(_print, 58) AS INT)) | shiftleft(1L, CAST(shiftrightunsigned(_print, 52) & 63 AS INT))")
+    return [word, bits.alias("bits")]
+
+
 def bitmap(rows: DataFrame, columns: list[str], blocks: int) -> DataFrame:
-    """One row per block: ``_block`` and its ``_words``, with a bit set for each of the ``rows``."""
-    place = F.pmod(row_fingerprint(columns), F.lit(blocks * BLOCK_WORDS * 64)).alias("place")
-    marks = rows.select(place).selectExpr("place div 64 AS word", "shiftleft(1L, CAST(place % 64 AS INT)) AS bits")
+    """One row per block: ``_block`` and its ``_words``, with two bits of a word set for each of the ``rows``."""
+    marks = rows.select(row_fingerprint(columns).alias("_print")).select(*word_and_bits(blocks))
     empty = rows.sparkSession.range(blocks * BLOCK_WORDS).selectExpr("id AS word", "0L AS bits")
     words = marks.unionAll(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     ordered = F.array_sort(F.collect_list(F.struct("word", "bits")))
@@ -34,14 +41,20 @@ def bitmap(rows: DataFrame, columns: list[str], blocks: int) -> DataFrame:
 
 
 def possible_matches(rows: DataFrame, others: DataFrame, columns: list[str], most_blocks: int = MOST_BLOCKS) -> DataFrame:
-    """The ``rows`` that may equal one of the ``others`` in ``columns``, nulls equal to nulls.
+    """The ``rows`` that :func:`with_possible_match` marks."""
+    return with_possible_match(rows, others, columns, most_blocks).where("may_match").select(rows.columns)
+
+
+def with_possible_match(rows: DataFrame, others: DataFrame, columns: list[str], most_blocks: int = MOST_BLOCKS) -> DataFrame:
+    """All ``rows`` with the column ``may_match``: whether they may equal one of the ``others`` in ``columns``, nulls equal to nulls.
 
-    None that does is lost, and few that do not are kept: about one in
-    sixteen, or more once the bitmap has reached its largest size.
+    All that do are marked, and few that do not: about one in
+    sixty, or more once the bitmap has reached its largest size.
     """
     needed = others.count() * BITS_PER_ROW // (BLOCK_WORDS * 64) + 1
     blocks = min(most_blocks, needed)
-    placed = rows.withColumn("_place", F.pmod(row_fingerprint(columns), F.lit(blocks * BLOCK_WORDS * 64)))
-    is_set = F.expr(f"getbit(_words[CAST(_place div 64 % {BLOCK_WORDS} AS INT)], CAST(_place % 64 AS INT)) = 1")
-    same_block = F.expr(f"_place div {BLOCK_WORDS * 64} = _block")
-    return placed.join(F.broadcast(bitmap(others, columns, blocks)), same_block & is_set).select(rows.columns)
+    word, bits = word_and_bits(blocks)
+    placed = rows.withColumn("_print", row_fingerprint(columns)).withColumns({"_word": word, "_bits": bits})
+    is_set = F.expr(f"_words[CAST(_word % {BLOCK_WORDS} AS INT)] & _bits = _bits")
+    same_block = F.expr(f"_word div {BLOCK_WORDS} = _block")
+    return placed.join(F.broadcast(bitmap(others, columns, blocks)), same_block).select(*rows.columns, is_set.alias("may_match"))

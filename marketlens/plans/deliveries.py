@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import money, month_start
+from marketlens.operators.cleaning import clean_purchases
 from marketlens.operators.matching import possible_matches
 from marketlens.plans.publish import publish_reports
 from marketlens.plans.quality import same_rows
@@ -53,7 +54,8 @@ def take_in_delivery(
     marked = materialize(with_resent(history, delivery))
     write_table(history.unionByName(marked.where("NOT resent").drop("resent")), path)
     extended = read_purchases(spark, path)
-    publish_reports(extended, merchants, reports_root, run_id, keep_fact=False)
+    # Cleaning keeps each row in its place, so the reports read the stored history itself.
+    publish_reports(extended, merchants, reports_root, run_id, fact=clean_purchases(extended, merchants))
     month = month_start("purchase_date").alias("month")
     stored = extended.groupBy(month).agg(F.count(F.lit(1)).alias("rows"), F.sum("purchase_amount").alias("revenue"))
     delivered = marked.groupBy(month).agg(F.count_if("resent").alias("resent"), F.count_if(~F.col("resent")).alias("added"))

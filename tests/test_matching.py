@@ -33,3 +33,9 @@ def test_a_delivery_is_compared_without_shuffling_the_history(spark):
     marked = with_resent(history, purchases(spark, [purchase(), purchase(city_id=3), purchase(city_id=3)]))
     assert sorted((r.city_id, r.resent) for r in marked.collect()) == [(1, True), (3, False), (3, False)]
     assert "LeftSemi" not in marked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_unlike_the_others_are_rarely_kept(spark):
+    rows = spark.range(200_000).selectExpr("id AS number")
+    # A single bit for each row would keep about 11,000 more.
+    assert 10_000 <= possible_matches(rows, rows.where("number % 20 = 0"), ["number"]).count() < 14_000
