@@ -21,8 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.operators.matching import with_possible_match
 from marketlens.sources.storage import matching_paths, path_exists
 
+# The groups of one partition are merged by at most this many tasks.
+SHARES = 16
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -63,16 +67,26 @@ class MergedTable:
         stored = spark.read.schema(self.schema).option("basePath", self.path).parquet(*newest.values())
         return stored.select(self.schema.fieldNames())
 
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+    def _summed(self, rows: DataFrame, *more_keys: str) -> DataFrame:
+        sums = rows.groupBy(*self.keys, *more_keys).agg(*[F.sum(m).alias(m) for m in self.measures])
         return sums.select([F.col(f.name).cast(f.dataType) for f in self.schema])
 
+    def _added(self, stored: DataFrame, change: DataFrame) -> DataFrame:
+        """The stored groups with the change added.  Groups that it cannot contain are passed on without a shuffle."""
+        marked = with_possible_match(stored, change, list(self.keys))
+        names = self.schema.fieldNames()
+        # Each partition's groups are dealt to some tasks, which both add up and write them: one shuffle.
+        share = F.pmod(F.xxhash64(*self.keys), F.lit(SHARES))
+        affected = marked.where("may_match").select(names).unionByName(change)
+        dealt = affected.withColumn("_share", share).repartition(self.partition, "_share")
+        return self._summed(dealt, "_share").unionByName(marked.where("NOT may_match").select(names))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The groups that have rows, over all merged deliveries."""
         return self._stored(spark).where(F.col(self.rows) > 0)
 
     def merge(self, sums: DataFrame, batch_id: str, replaces: str | None = None) -> bool:
-        """Add a delivery's ``sums`` to the table; False if it was merged before.
+        """Add a delivery's ``sums``, one row per group, to the table; False if it was merged before.
 
         With ``replaces``, the delivery merged under that id is taken back in
         the same step.  Partitions without groups of either delivery keep
@@ -95,7 +109,7 @@ class MergedTable:
         # that a partition left without groups still replaces its older copy.
         touched = self._stored(spark).where(touched_partitions(change, self.partition))
         folder = f"{self.path.rstrip('/')}/merge={len(merges):06d}+{batch}+{old}"
-        merged = self._summed(touched.unionByName(change)).hint("rebalance", self.partition)
+        merged = self._added(touched, change) if merges or replaces else change
         merged.write.mode("overwrite").partitionBy(self.partition).parquet(folder)
         return True
 

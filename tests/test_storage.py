@@ -109,3 +109,16 @@ def test_taking_in_a_delivery_again_adds_nothing(spark, small_dir):
     assert {(r.month, r.revenue) for r in first} == {(r.month, r.revenue) for r in second}
     one, two = (publish.read_csv_report(spark, f"{root}/reports/run_{n}/q5_seasonality").collect() for n in "12")
     assert one == two
+
+
+def test_groups_that_a_merge_cannot_change_are_not_shuffled(spark, tmp_path):
+    table = incremental.kpi_table(str(tmp_path / "kpis"))
+    value = "IF(id = 0, NULL, CAST(id AS STRING)) AS value"
+    sums = spark.range(1000).selectExpr("'city' AS dimension", value, "CAST(1 AS DECIMAL(28,2)) AS revenue", "1L AS transactions", "1L AS amounts")
+    table.merge(sums, "a")
+    change = sums.where("value IS NULL OR value = '7'")
+    plan = table._added(table.read(spark), change)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and plan.splitlines()[0].startswith("Union")
+    table.merge(change, "b")
+    merged = {r.value: r.transactions for r in table.read(spark).collect()}
+    assert len(merged) == 1000 and {v for v, n in merged.items() if n == 2} == {None, "7"} and sum(merged.values()) == 1002
