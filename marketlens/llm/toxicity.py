@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from marketlens.llm.labelled import class_weights, fit_logistic, labelled_sample, sigmoid
-from marketlens.llm.words import NOT_LETTERS, mix, prefix_hashes, span_hashes, split_words, text_slices
+from marketlens.llm.words import NOT_LETTERS, mix, prefix_hashes, release_memory, span_hashes, split_words, text_slices
 
 #: At most this many labelled documents of each class are used for fitting.
 PER_CLASS = 700
@@ -117,6 +117,21 @@ def _logits(weights: dict, inputs: np.ndarray, places: np.ndarray) -> np.ndarray
     return np.concatenate([np.zeros(0), *[_forward(weights, tables, places[i : i + 4096]) for i in range(0, len(places), 4096)]])
 
 
+def _sample_logits(weights: dict, inputs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Logits of the sample's windows.
+
+    Neighbouring windows share a short range of the inputs, so the products of few
+    inputs with the weights are in memory at a time.
+    """
+    beyond, out = len(inputs) - 1, [np.zeros(0)]
+    for i in range(0, len(places), 4096):
+        some = places[i : i + 4096]
+        first, end = some.min(), np.where(some == beyond, 0, some).max() + 1
+        local = np.where(some == beyond, end - first, some - first)
+        out.append(_logits(weights, np.concatenate([inputs[first:end], inputs[-1:]]), local))
+    return np.concatenate(out)
+
+
 def _tables(weights: dict, inputs: np.ndarray) -> list[np.ndarray]:
     """Products of the inputs with the weights of each direction, taken once per distinct word."""
     return [inputs @ weights["x"][d] + weights["b"][d] for d in range(2)]
@@ -197,7 +212,7 @@ def _train(inputs: np.ndarray, places: np.ndarray, text: np.ndarray, labels: np.
     worst, step = inputs[:, :2].sum(axis=1)[places].max(axis=1), 0
     for epoch in range(EPOCHS):
         if epoch in RESCORED:
-            worst = _logits(weights, inputs, places)
+            worst = _sample_logits(weights, inputs, places)
         order = np.lexsort((-worst, text))
         top = order[np.unique(text[order], return_index=True)[1]]
         clean = np.flatnonzero(labels[text] == 0)
@@ -278,7 +293,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     places, text = np.concatenate(places), np.concatenate(text)
     places[places < 0] = len(inputs) - 1
     weights = _train(inputs, places, text, y)
-    logit = _logits(weights, inputs, places)
+    logit = _sample_logits(weights, inputs, places)
+    release_memory()
     best = np.clip(_most_toxic(logit, text, len(y)), -20, 20)
     beta = fit_logistic(np.stack([np.ones(len(y)), best], axis=1), y, class_weights(y, share), 0.1)
     return ToxicityModel(_evidence(with_word.sum(0), totals.sum(0)), _evidence(with_gram.sum(0), totals.sum(0)), weights, beta)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from marketlens.llm import toxicity
 from marketlens.llm.compression_quality import fit_quality_model, quality_score
 from marketlens.llm.fertility import fertility_verdicts
 from marketlens.llm.labelled import is_held_out
@@ -229,3 +230,18 @@ def test_mixture_reaches_its_targets(spark, medium_dir, odd_docs):
     assert odd.count() == odd_docs.count() and set(odd_docs.columns) < set(odd.columns)
     assert odd.where("mix_words = 0 AND NOT mix_kept").count() == 0
     assert sample_mixture(odd_docs.limit(0)).count() == 0
+
+
+def test_windows_of_a_sample_are_scored_with_few_inputs_in_memory(monkeypatch):
+    random = np.random.default_rng(1)
+    size, h = 60_000, toxicity.HIDDEN
+    shapes = {"x": (2, toxicity.INPUTS, 3 * h), "h": (2, h, 3 * h), "b": (2, 3 * h), "attend": 2 * h, "out": 2 * h, "bias": 1}
+    weights = {k: random.normal(0, 0.3, shape).astype(np.float32) for k, shape in shapes.items()}
+    inputs = np.concatenate([random.normal(0, 1, (size, toxicity.INPUTS)), np.zeros((1, toxicity.INPUTS))]).astype(np.float32)
+    places = np.sort(random.integers(0, size, 9000))[:, None] + np.arange(toxicity.WINDOW)
+    places = np.where(places < size, places, size)
+    places[5, 3:] = places[8999] = size  # a short window, and one without words
+    whole, most, tables = toxicity._logits(weights, inputs, places), [], toxicity._tables
+    monkeypatch.setattr(toxicity, "_tables", lambda w, some: most.append(len(some)) or tables(w, some))
+    assert np.allclose(toxicity._sample_logits(weights, inputs, places), whole, atol=1e-5)
+    assert max(most) < 0.6 * size
