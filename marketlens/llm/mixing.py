@@ -60,7 +60,8 @@ def _stored_vectors(docs: DataFrame, text_column: str) -> DataFrame:
         return pa.array(found, pa.binary())
 
     text = F.col(text_column)
-    return materialize(docs.select(vector(text).alias("vector"), F.xxhash64(text).alias("text")).where("vector IS NOT NULL"))
+    once = vector.asNondeterministic()  # else Spark runs it once for the filter and once for the column
+    return materialize(docs.select(once(text).alias("vector"), F.xxhash64(text).alias("text")).where("vector IS NOT NULL"))
 
 
 def _vectors(batch: pa.RecordBatch) -> np.ndarray:
@@ -150,7 +151,8 @@ def topic_and_words(text: Column | str, topics: np.ndarray) -> Column:
             [pa.array(np.concatenate(topic), pa.int32()), pa.array(np.concatenate(size), pa.int64())], ["topic", "words"]
         )
 
-    return describe(text)
+    # Without this Spark runs it a second time where rows are filtered by what it returns.
+    return describe.asNondeterministic()(text)
 
 
 def _with_value(cells: DataFrame, values: DataFrame, margin: str) -> DataFrame:

@@ -217,9 +217,10 @@ def _links_within_bands(rest: DataFrame, classes: DataFrame, docs: DataFrame, th
 
 def _alike(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose registers agree enough for a link, with their ``agreement``."""
+    share = agreement.asNondeterministic()  # else Spark runs it once for the filter and once for the column
     return (
         pairs.join(sketches, "id").join(sketches.toDF("other", "other_sketch"), "other")
-        .select("id", "other", agreement("sketch", "other_sketch").alias("agreement"))
+        .select("id", "other", share("sketch", "other_sketch").alias("agreement"))
         .where(F.col("agreement") >= threshold - MARGIN)
     )
 

@@ -13,7 +13,7 @@ from marketlens.llm.compression_quality import fit_quality_model, quality_score
 from marketlens.llm.fertility import fertility_verdicts
 from marketlens.llm.labelled import is_held_out
 from marketlens.llm.mixing import keep_chances, rake, reached_shares, sample_mixture
-from marketlens.llm.near_duplicates import keep_one_of_each_class, near_duplicate_classes
+from marketlens.llm.near_duplicates import BANDS, ROWS, _alike, keep_one_of_each_class, near_duplicate_classes
 from marketlens.llm.packing import SEQUENCE, pack_documents, plan_packing
 from marketlens.llm.token_files import pack, read_token_files, unpack, write_token_files
 from marketlens.llm.toxicity import fit_toxicity_model, toxicity_score
@@ -232,6 +232,17 @@ def test_mixture_reaches_its_targets(spark, medium_dir, odd_docs):
     assert sample_mixture(odd_docs.limit(0)).count() == 0
 
 
+def test_texts_are_read_once_where_rows_are_filtered_by_the_result(spark):
+    # Made-up documents and sketches; a plan names a Python step once for every time it runs.
+    docs = spark.createDataFrame([(i, f"{PROSE} {i % 4}", "a", "x") for i in range(8)], "doc_id long, text string, source string, lang string")
+    sketches = spark.createDataFrame([(i, bytes(BANDS * ROWS)) for i in range(3)], "id long, sketch binary")
+    pairs = spark.createDataFrame([(0, 1), (1, 2)], "id long, other long")
+    found = _alike(pairs, sketches, 0.8)
+    for frame in (found, sample_mixture(docs).where("mix_kept")):
+        assert frame._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert found.count() == 2
+
+
 def test_windows_of_a_sample_are_scored_with_few_inputs_in_memory(monkeypatch):
     random = np.random.default_rng(1)
     size, h = 60_000, toxicity.HIDDEN
